@@ -564,7 +564,7 @@ def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
-def star_join_batch_default(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_join_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch Silver rows for the next batch above the committed cursor."""
     from saleslake.operators.cursor import between, next_batch
 
@@ -596,7 +596,7 @@ LEFT JOIN products p ON d.product_id = p.product_id
 
 def check_dimension_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL product and customer names after the batch joins."""
-    return quality.dimension_match_report(star_join_batch_default(spark, source_dir))
+    return quality.dimension_match_report(star_join_batch(spark, source_dir))
 
 
 CHECK_DIMENSION_MATCHES_SQL = "WITH j AS (" + STAR_JOIN_BATCH_SQL + """)
