@@ -215,24 +215,25 @@ def run_cycle(spark: SparkSession, src: Sources, lake: lk.Lake) -> tuple:
 def incremental_catch_up(spark: SparkSession, source_dir: str, max_ids: int = 5000) -> DataFrame:
     """Bounded steps above the cursor until the newest order or the first failure.
 
-    Every step is checked in one distributed pass; the passing steps are
-    merged into Silver and committed in order, one control entry per step.
+    Every step is checked in one distributed pass; the passing steps (all
+    of them precede the first failure) are merged into Silver as one key
+    range, then committed together, one control entry per step and table.
+    The step list stays distributed: only its highest passing end key
+    reaches the driver.
     """
     src = Sources(spark, source_dir)
     lake = _lake(spark, "catch-up")
     src.load_batches.write.mode("overwrite").parquet(lake.control)
     w = read_cursor(inc.read_control(spark, lake))
     steps = inc.plan_steps(spark, src.orders, src.order_details, src.customers, src.products, w,
-                           max_ids).cache()
-    rows = steps.collect()
-    passing = [r for r in rows if r["passed"]]
-    if passing:
-        high = passing[-1]["end_key"]
+                           max_ids).checkpoint(eager=True)
+    passing = steps.where(F.col("passed"))
+    high = passing.agg(F.max("end_key")).first()[0]
+    if high is not None:
         merged = joins.silver_lines(in_range(src.order_details, w, high), src.orders, src.customers,
                                     src.products)
         inc.merge_range(spark, lake, merged, w, high)
-        for r in passing:
-            inc.append_commit(spark, lake, Batch(w, r["start_key"], r["end_key"]))
+        inc.append_commits(lake, passing)
     return steps
 
 

@@ -34,6 +34,10 @@ def bronze_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return full_load.bronze_full_load(spark, Sources(spark, source_dir), lake)
 
 
+# A snapshot holds exactly the source table's rows, however often it is landed.
+BRONZE_SNAPSHOT_SINK_SQL = "SELECT * FROM customers"
+
+
 def bronze_snapshot_sink(spark: SparkSession, source_dir: str, table: str = "customers") -> DataFrame:
     """Land one table twice under its Bronze name and read the snapshot back."""
     lake = _lake(spark, "bronze-snapshot")
@@ -44,6 +48,10 @@ def bronze_snapshot_sink(spark: SparkSession, source_dir: str, table: str = "cus
     return lk.read_snapshot(spark, lake, name)
 
 
+# A Bronze table read back by name equals the source table it snapshots.
+BRONZE_TABLE_SCAN_SQL = "SELECT * FROM customers"
+
+
 def bronze_table_scan(spark: SparkSession, source_dir: str, table: str = "customers") -> DataFrame:
     """Read one Bronze table, as the full load wrote it, by name."""
     lake = _lake(spark, "bronze-scan")

@@ -17,6 +17,10 @@ from saleslake.sources.jdbc import read_source_table, run_source_query
 SALES_JOIN_TABLES = ("sales_orders", "customers", "employees", "order_details", "products")
 
 
+# The whole default table, every row and column as stored.
+JDBC_TABLE_EXTRACT_SQL = "SELECT * FROM sales_orders"
+
+
 def jdbc_table_extract(spark: SparkSession, source_dir: str, table: str = "sales_orders") -> DataFrame:
     """Every row and column of one named source table, as stored."""
     return read_source_table(spark, source_dir, table)

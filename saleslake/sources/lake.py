@@ -106,9 +106,15 @@ def write_batch(lake: Lake, table: str, batch_id: str, df: DataFrame) -> str:
 
 
 def write_silver(lake: Lake, silver: DataFrame) -> str:
-    """Replace the whole Silver fact, partitioned into order-number blocks."""
+    """Replace the whole Silver fact, partitioned into order-number blocks.
+
+    The rows are rebalanced by block rather than hash-partitioned: each
+    block lands in few files, yet adaptive execution splits a block too
+    large for one task across several, so a hot block never becomes a
+    single straggler.
+    """
     blocked = silver.withColumn("key_block", F.floor(F.col("order_id") / lake.key_block))
-    blocked.repartition("key_block").write.mode("overwrite").partitionBy("key_block").parquet(
+    blocked.hint("rebalance", "key_block").write.mode("overwrite").partitionBy("key_block").parquet(
         lake.silver)
     return lake.silver
 

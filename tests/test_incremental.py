@@ -72,6 +72,18 @@ def test_catch_up_in_bounded_steps(spark, mini):
         (1, 1021, 1035, 15, True), (2, 1036, 1050, 15, True), (3, 1051, 1060, 10, True)]
 
 
+def test_steps_commit_together_and_move_cursor(spark, tmp_path):
+    lake = lk.Lake(str(tmp_path))
+    steps = spark.createDataFrame([("1021_1035", 1021, 1035), ("1036_1050", 1036, 1050)],
+                                  "batch_id string, start_key bigint, end_key bigint")
+    inc.append_commits(lake, steps)
+    control = inc.read_control(spark, lake)
+    assert sorted((r["batch_id"], r["source_table"]) for r in control.collect()) == [
+        ("1021_1035", "order_details"), ("1021_1035", "orders"),
+        ("1036_1050", "order_details"), ("1036_1050", "orders")]
+    assert read_cursor(control) == 1050
+
+
 def test_batch_with_orphan_line_fails(spark, mini, tmp_path):
     src = Sources(spark, mini)
     extra = spark.createDataFrame([(1059, 9, 1.0, 1, 0.0)], fixtures.LINES_SCHEMA)
