@@ -122,33 +122,31 @@ def silver_batch_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     src = Sources(spark, source_dir)
     lake = _lake(spark, "silver-batch-sink")
-    ranges = (src.load_batches.where((F.col("source_table") == "orders") & (F.col("status") == "committed"))
-              .groupBy("batch_id").agg(F.min("start_key").alias("s"), F.max("end_key").alias("e"))
-              .orderBy("e", "batch_id").collect())
-    if not ranges:
+    bounds = (src.load_batches.where((F.col("source_table") == "orders") & (F.col("status") == "committed"))
+              .groupBy("batch_id").agg(F.min("start_key").alias("start_key"),
+                                       F.max("end_key").alias("end_key"))
+              .checkpoint(eager=True))
+    last = bounds.orderBy(F.desc("end_key"), F.desc("batch_id")).select("batch_id").first()
+    if last is None:
         return spark.createDataFrame([], "batch_id string, rows bigint")
     # Rows of every batch come from one join: each order and line is tagged
     # with every batch range that covers it, so overlapping batches each
     # keep their own rows, and one partitioned write gives each batch its
-    # own folder.
+    # own folder.  The batch list itself stays distributed.
     from saleslake.operators.cursor import covering_batches
 
-    bounds = spark.createDataFrame([(r["batch_id"], r["s"], r["e"]) for r in ranges],
-                                   "batch_id string, start_key bigint, end_key bigint")
     orders = covering_batches(src.orders, bounds).drop("start_key", "end_key")
     lines = covering_batches(src.order_details, bounds).drop("start_key", "end_key")
     tagged = joins.batch_silver_lines(orders, lines, src.customers, src.products, tag="batch_id")
     staged = tagged.checkpoint(eager=True)
     root = f"{lake.root}/silver_batches"
     staged.write.mode("overwrite").partitionBy("batch_id").parquet(root)
-    last = ranges[-1]["batch_id"]
-    again = staged.where(F.col("batch_id") == last)
+    again = staged.where(F.col("batch_id") == last["batch_id"])
     again.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "batch_id").parquet(root)
     back = spark.read.parquet(root)
     counted = back.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    all_ids = spark.createDataFrame([(r["batch_id"],) for r in ranges], "batch_id string")
-    return all_ids.join(counted, "batch_id", "left").select(
+    return bounds.select("batch_id").join(counted, "batch_id", "left").select(
         "batch_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
