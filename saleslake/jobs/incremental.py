@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saleslake.operators import joins
 from saleslake.operators import versions as ver
-from saleslake.operators.cursor import Batch, between, in_range, next_batch, read_cursor
+from saleslake.operators.cursor import between, bounded_batches, in_range, next_batch, read_cursor
 from saleslake.plans import incremental as inc
 from saleslake.plans import publish
 from saleslake.session import new_run_folder
@@ -168,6 +168,55 @@ def silver_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return lk.read_silver(spark, lake).select(*joins.SILVER_COLUMNS)
 
 
+def incremental_equals_full(spark: SparkSession, source_dir: str, max_ids: int = 5000) -> DataFrame:
+    """Silver caught up batch by batch, compared row for row with a full rebuild.
+
+    Silver is first loaded up to the committed cursor; then every step of
+    ``max_ids`` order ids above it is merged on its own, in key order, by
+    the same range replacement the incremental cycle uses.  The result is
+    compared with the full Silver build as multisets (every distinct row
+    counted on both sides), so a lost, doubled or changed line shows up.  Lines whose order number lies above the newest order are
+    never reached by a key cursor and count as only in the full build.
+
+    One row: ``batches, full_rows, incremental_rows, only_in_full,
+    only_in_incremental, equal``.
+    """
+    src = Sources(spark, source_dir)
+    lake = _lake(spark, "incremental-vs-full")
+    w = read_cursor(src.load_batches)
+    full = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+    if w is not None:
+        lk.write_silver(lake, full.where(F.col("order_id") <= F.lit(w)))
+    # One small row per step; the merges are sequential by nature, each
+    # rewriting only the key blocks its range touches.
+    steps = bounded_batches(src.orders, w, max_ids).orderBy("step").select("end_key").collect()
+    low = w
+    for row in steps:
+        rows = joins.silver_lines(in_range(src.order_details, low, row["end_key"]), src.orders,
+                                  src.customers, src.products)
+        inc.merge_range(spark, lake, rows, low, row["end_key"])
+        low = row["end_key"]
+    cols = list(joins.SILVER_COLUMNS)
+    if lk.path_exists(spark, lake.silver):
+        built = lk.read_silver(spark, lake).select(*cols)
+    else:
+        built = full.where(F.lit(False)).select(*cols)
+    # Both sides are counted per distinct row in one aggregation: a single
+    # scan of each and one shuffle, with repeated rows combined map-side.
+    tagged = (full.select(*cols, F.lit(1).alias("__f"), F.lit(0).alias("__b"))
+              .unionByName(built.select(*cols, F.lit(0).alias("__f"), F.lit(1).alias("__b"))))
+    per_row = tagged.groupBy(*cols).agg(F.sum("__f").alias("f"), F.sum("__b").alias("b"))
+    return per_row.agg(
+        F.lit(len(steps)).cast("bigint").alias("batches"),
+        F.coalesce(F.sum("f"), F.lit(0)).cast("bigint").alias("full_rows"),
+        F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("incremental_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("f") - F.col("b"), F.lit(0))), F.lit(0))
+        .cast("bigint").alias("only_in_full"),
+        F.coalesce(F.sum(F.greatest(F.col("b") - F.col("f"), F.lit(0))), F.lit(0))
+        .cast("bigint").alias("only_in_incremental"),
+    ).withColumn("equal", (F.col("only_in_full") == 0) & (F.col("only_in_incremental") == 0))
+
+
 def incremental_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cycle against a lake holding Silver up to the committed cursor."""
     src = Sources(spark, source_dir)

@@ -84,6 +84,27 @@ def test_steps_commit_together_and_move_cursor(spark, tmp_path):
     assert read_cursor(control) == 1050
 
 
+def test_batches_add_up_to_full_build(spark, mini):
+    r = incremental.incremental_equals_full(spark, mini, max_ids=15).first()
+    full_rows = reports.star_join_left(spark, mini).count()
+    # Cursor 1020, then 40 orders above it in steps of 15: three batches.
+    assert (r["batches"], r["full_rows"], r["incremental_rows"]) == (3, full_rows, full_rows)
+    assert (r["only_in_full"], r["only_in_incremental"], r["equal"]) == (0, 0, True)
+
+
+def test_line_above_newest_order_is_only_in_full_build(spark, mini, tmp_path):
+    src = Sources(spark, mini)
+    copy = str(tmp_path / "src")
+    for name in ("sales_orders", "customers", "products", "employees", "load_batches"):
+        src.table(name).write.parquet(f"{copy}/{name}.parquet")
+    # An orphan line whose order number lies above every order: no cursor reaches it.
+    extra = spark.createDataFrame([(2000, 1, 1.0, 1, 0.0)], fixtures.LINES_SCHEMA)
+    src.order_details.unionByName(extra).write.parquet(f"{copy}/order_details.parquet")
+    r = incremental.incremental_equals_full(spark, copy, max_ids=15).first()
+    assert (r["only_in_full"], r["only_in_incremental"], r["equal"]) == (1, 0, False)
+    assert r["full_rows"] == r["incremental_rows"] + 1
+
+
 def test_batch_with_orphan_line_fails(spark, mini, tmp_path):
     src = Sources(spark, mini)
     extra = spark.createDataFrame([(1059, 9, 1.0, 1, 0.0)], fixtures.LINES_SCHEMA)
