@@ -7,6 +7,7 @@ layer and a lost executor only recomputes work of the current stage.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,15 @@ def bronze_full_load(spark: SparkSession, sources: Sources, lake: lk.Lake,
     for source_name, bronze_name in tables.items():
         check_identifier(source_name)
         check_identifier(bronze_name)
-        df = sources.table(source_name)
-        lk.write_snapshot(lake, bronze_name, df)
         rows.append((bronze_name, source_name))
+    # The snapshots are independent: they run as concurrent Spark jobs, so
+    # the small dimension tables share the cluster with the large line
+    # table instead of waiting for it.  Any failed write fails the load.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(rows), 4))) as pool:
+        futures = [pool.submit(lk.write_snapshot, lake, bronze_name, sources.table(source_name))
+                   for bronze_name, source_name in rows]
+        for f in futures:
+            f.result()
     parts = []
     for bronze_name, source_name in rows:
         src = sources.table(source_name).agg(F.count(F.lit(1)).alias("source_rows"))
