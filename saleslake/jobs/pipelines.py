@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.money import sum_amounts
 from saleslake.jobs.reports import flat_sales_rows
+from saleslake.jobs.sql import SILVER_CTE
 from saleslake.operators import joins, marts
 from saleslake.operators.relational import _union_all
 from saleslake.plans import full_load, publish
@@ -110,6 +111,35 @@ def _silver_in_lake(spark: SparkSession, source_dir: str, lake: lk.Lake) -> Data
                                       src.products, lake, report=False).silver
 
 
+def silver_key_block_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, exact sales and the order-number span of each stored Silver block.
+
+    Silver is stored in blocks of order numbers so that a merge rewrites
+    only the blocks it touches; this report, read from the written fact,
+    shows how the blocks grow and whether one holds a disproportionate
+    share of the lines.  The grouping runs on the stored block column:
+    one small partial row per block and task reaches the shuffle.
+    """
+    lake = _lake(spark, "silver-blocks")
+    _silver_in_lake(spark, source_dir, lake)
+    stored = spark.read.parquet(lake.silver)
+    return stored.groupBy(F.col("key_block").cast("bigint").alias("key_block")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        sum_amounts("line_total").alias("total_sales"),
+        F.min("order_id").alias("first_order_id"),
+        F.max("order_id").alias("last_order_id"),
+    )
+
+
+# Blocks of 100000 order numbers, as the lake stores Silver by default.
+SILVER_KEY_BLOCK_SIZES_SQL = "WITH " + SILVER_CTE + """
+SELECT CAST(floor(order_id / 100000) AS BIGINT) AS key_block, count(*) AS rows,
+       CAST(round(sum(line_cents), 2) AS DOUBLE) AS total_sales,
+       min(order_id) AS first_order_id, max(order_id) AS last_order_id
+FROM silver GROUP BY 1
+"""
+
+
 def silver_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, reconcile and write the three marts; the reconciliation report."""
     lake = _lake(spark, "silver-to-gold")

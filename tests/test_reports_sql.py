@@ -5,13 +5,11 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from saleslake.jobs import files, reports, sources
+from saleslake.jobs import files, pipelines, reports, sources
 
 CASES = sorted(
-    [(reports, n[:-4].lower()) for n in dir(reports)
-     if n.endswith("_SQL") and callable(getattr(reports, n[:-4].lower(), None))]
-    + [(files, n[:-4].lower()) for n in dir(files) if n.endswith("_SQL")]
-    + [(sources, "jdbc_query_extract")],
+    [(m, n[:-4].lower()) for m in (reports, files, pipelines, sources) for n in dir(m)
+     if n.endswith("_SQL") and callable(getattr(m, n[:-4].lower(), None))],
     key=lambda c: c[1],
 )
 
