@@ -640,7 +640,10 @@ SELECT 'line_without_order', order_id FROM (SELECT order_id FROM bl EXCEPT SELEC
 # ------------------------------------------------------------ mart checks
 
 def _marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return marts.build_marts(_silver(Sources(spark, source_dir)))
+    # The reports read several marts, some twice; the one grouping-sets
+    # aggregate behind them (one row per country, month and product) is
+    # cached so the Silver join and the aggregate run once per report.
+    return marts.build_marts(_silver(Sources(spark, source_dir)), persist=True)
 
 
 def check_not_empty(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from saleslake.functions.text import is_blank
-from saleslake.operators.relational import duplicate_groups, key_health, orphan_count
+from saleslake.operators.relational import key_health, orphan_count
 
 
 class QualityError(RuntimeError):
@@ -141,41 +141,69 @@ def month_range_violation() -> Column:
     return (F.col("month") < 1) | (F.col("month") > 12)
 
 
-def mart_rule_counts(mart: str, df: DataFrame) -> DataFrame:
-    """One row per rule of one mart: ``(mart, rule, violations)``.
+def _mart_flags(mart: str, df: DataFrame) -> DataFrame:
+    """Each mart row as ``(mart, key, w, rv, nn, mr)``: its unique key as one
+    string, weight 1 and its row-rule violations as 0/1 flags."""
+    def flag(c: Column) -> Column:
+        return F.when(c, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+
+    month = flag(month_range_violation()) if mart == "sales_by_month" else F.lit(0).cast("bigint")
+    # to_json of the key struct is one string per distinct key tuple (a
+    # NULL field is left out, which no non-NULL value can imitate).
+    return df.select(
+        F.lit(mart).alias("mart"),
+        F.to_json(F.struct(*UNIQUE_KEYS[mart])).alias("key"),
+        F.lit(1).cast("bigint").alias("w"),
+        flag(required_values_violation(mart)).alias("rv"),
+        flag(non_negative_violation(mart)).alias("nn"),
+        month.alias("mr"),
+    )
+
+
+def mart_rule_counts(marts: dict[str, DataFrame]) -> DataFrame:
+    """One row per rule of each given mart: ``(mart, rule, violations)``.
 
-    Row rules share one aggregate; uniqueness counts repeated key groups.
+    The marts are tagged and unioned, then two aggregates cover every rule
+    of every mart: rows are summed per (mart, key), and those sums per
+    mart, where keys seen more than once give the ``unique`` violations.
+    One zero-weight row per mart keeps an empty mart in the result.
     """
-    aggs = [
-        F.count(F.lit(1)).cast("bigint").alias("__rows"),
-        count_if(required_values_violation(mart)).alias("required_values"),
-        count_if(non_negative_violation(mart)).alias("non_negative"),
-    ]
-    if mart == "sales_by_month":
-        aggs.append(count_if(month_range_violation()).alias("month_range"))
-    row_rules = df.agg(*aggs).withColumn(
-        "not_empty", F.when(F.col("__rows") == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
-    unique = duplicate_groups(df, UNIQUE_KEYS[mart]).agg(
-        F.count(F.lit(1)).cast("bigint").alias("unique"))
-    rules = [r for m, r in GATE_RULES if m == mart]
-    wide = row_rules.withColumn("__k", F.lit(1)).join(
-        F.broadcast(unique.withColumn("__k", F.lit(1))), "__k")
-    stacked = wide.select(F.explode(F.array(*[
+    spark = next(iter(marts.values())).sparkSession
+    names = list(marts)
+    tagged = _union([_mart_flags(m, marts[m]) for m in names])
+    present = spark.createDataFrame([(m, None, 0, 0, 0, 0) for m in names],
+                                    "mart string, key string, w bigint, rv bigint, nn bigint, mr bigint")
+    keyed = tagged.unionByName(present).groupBy("mart", "key").agg(
+        F.sum("w").alias("n"), F.sum("rv").alias("rv"), F.sum("nn").alias("nn"),
+        F.sum("mr").alias("mr"))
+    wide = keyed.groupBy("mart").agg(
+        F.when(F.sum("n") == 0, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("not_empty"),
+        F.sum("rv").cast("bigint").alias("required_values"),
+        count_if(F.col("n") > 1).alias("unique"),
+        F.sum("nn").cast("bigint").alias("non_negative"),
+        F.sum("mr").cast("bigint").alias("month_range"),
+    )
+    rules = ["not_empty", "required_values", "unique", "month_range", "non_negative"]
+    stacked = wide.select("mart", F.explode(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in rules
-    ])).alias("r")).select("r.*")
-    return stacked.select(F.lit(mart).alias("mart"), "rule", "violations")
+    ])).alias("r")).select("mart", "r.*")
+    applicable = F.lit(False)
+    for m, r in GATE_RULES:
+        applicable = applicable | ((F.col("mart") == m) & (F.col("rule") == r))
+    return stacked.where(applicable)
 
 
 def gate_report(marts: dict[str, DataFrame]) -> DataFrame:
     """The gate's rows, in rule order, up to and including the first failure.
 
-    ``(mart, rule, violations, passed)``.  The thirteen rule rows are tiny;
-    the cut after the first failure is a window over them.
+    ``(mart, rule, violations, passed)``.  The rule counts hold exactly
+    thirteen rows, so they are gathered into one partition, where the cut
+    after the first failure and the rule order need no further shuffle.
     """
     order = {rule: i for i, rule in enumerate(GATE_RULES)}
-    parts = [mart_rule_counts(m, marts[m]) for m in ("sales_by_country", "sales_by_month",
-                                                        "sales_by_product")]
-    allrules = _union(parts)
+    allrules = mart_rule_counts(
+        {m: marts[m] for m in ("sales_by_country", "sales_by_month", "sales_by_product")}
+    ).coalesce(1)
     ordinal = F.lit(None).cast("int")
     for (m, r), i in order.items():
         ordinal = F.when((F.col("mart") == m) & (F.col("rule") == r), F.lit(i)).otherwise(ordinal)
@@ -184,7 +212,7 @@ def gate_report(marts: dict[str, DataFrame]) -> DataFrame:
         F.min(F.when(F.col("violations") > 0, F.col("__ord"))).over(Window.partitionBy(F.lit(1))),
     )
     kept = ranked.where(F.col("__first_fail").isNull() | (F.col("__ord") <= F.col("__first_fail")))
-    return kept.orderBy("__ord").select(
+    return kept.sortWithinPartitions("__ord").select(
         "mart", "rule", "violations", (F.col("violations") == 0).alias("passed"))
 
 
