@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from saleslake.functions.text import is_blank
+from saleslake.session import checkpoint_root
 
 
 def row_count_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -109,30 +110,31 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """Number rows from 1 in the given order, which must be total.
 
     A ``row_number`` over an unpartitioned window would pull every row into
-    one task.  Here a global sort range-partitions the rows; inside each
-    partition ``monotonically_increasing_id`` counts rows in sorted order,
-    and a per-partition row count (one small row per partition, broadcast
-    back) gives each partition its offset.
+    one task.  Here a global sort range-partitions the rows, and the sorted
+    rows are stored once with their place (partition and row in it).  Offsets
+    and positions both come from that stored result: a second run of the sort
+    could cut the ranges elsewhere.  The offsets have one row per partition.
     """
-    pid, mid = "__pid", "__mid"
-    tagged = (
+    place, part = "__place", "__part"
+    checkpoint_root(df.sparkSession)
+    stored = (
         df.orderBy(*order)
-        .withColumn(pid, F.spark_partition_id())
-        .withColumn(mid, F.monotonically_increasing_id())
+        .withColumn(place, F.monotonically_increasing_id())
+        .checkpoint()
+        .withColumn(part, F.shiftright(F.col(place), 33))
     )
-    from pyspark.sql.window import Window
-
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
-        .withColumn("__offset", F.coalesce(
-            F.sum("__n").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0)))
-        .select(pid, "__offset")
+        stored.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
+        .select(part, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    )
+    in_part = F.col(place) - F.shiftleft(F.col(part), 33)
+    return (
+        stored.join(F.broadcast(offsets), part)
+        .withColumn(name, (F.col("__offset") + in_part + 1).cast("bigint"))
+        .select(name, *df.columns)
+        .orderBy(name)
     )
-    local = F.col(mid) - F.shiftleft(F.col(pid).cast("bigint"), 33)
-    out = tagged.join(F.broadcast(offsets), pid).withColumn(
-        name, (F.col("__offset") + local + F.lit(1)).cast("bigint"))
-    return out.select(name, *df.columns).orderBy(name)
 
 
 def head_by_position(df: DataFrame, n: int, name: str = "position") -> DataFrame:
