@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,13 @@ from pyspark.sql.types import StructType
 from saleslake.llm.common import stage_table
 from saleslake.session import new_run_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep streaming state on disk.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+#: Leading bits of a digest's checksum by which rows are picked for the comparison of bytes.
+MARK_BITS = 26
 
 
 def lower_ascii(text: str | None) -> bytes:
@@ -26,18 +33,41 @@ def sha256(content: bytes) -> bytes:
     return hashlib.sha256(content).digest()
 
 
+def _marks(hits: DataFrame) -> np.ndarray:
+    """One bit for each value of the first 26 bits of a digest's CRC-32: whether a hit has it.
+
+    The marks have 8 MB however many hits there are.  With more hits than bits
+    they let other rows pass too, which costs time and changes no result.
+    """
+    place = F.shiftright(F.crc32("digest"), 32 - MARK_BITS)
+    words = (
+        hits.groupBy(F.shiftright(place, 5).alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toPandas())
+    marks = np.zeros(1 << MARK_BITS - 5, np.uint32)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return marks
+
+
 def _digests(docs: DataFrame, id_col: str, text_col: str, digest: Callable[[bytes], bytes],
-             with_content: bool) -> DataFrame:
+             marks: np.ndarray | None = None) -> DataFrame:
+    """id and digest of every row; with ``marks`` only of marked digests, and the content too."""
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    shared = None if marks is None else docs.sparkSession.sparkContext.broadcast(marks)
     out = StructType([rows.schema["id"], *StructType.fromDDL(
-        "digest binary" + ", content binary" * with_content).fields])
+        "digest binary" if shared is None else "digest binary, content binary").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents = [lower_ascii(t) for t in batch.column(1).to_pylist()]
-            columns = [batch.column(0), pa.array(map(digest, contents), pa.binary())]
+            digests = [digest(c) for c in contents]
+            if shared is None:
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary())], out.names)
+                continue
+            place = np.array([zlib.crc32(d) for d in digests], np.int64) >> 32 - MARK_BITS
+            marked = (shared.value[place >> 5] >> (place % 32).astype(np.uint32)) & 1
             yield pa.RecordBatch.from_arrays(
-                columns + [pa.array(contents, pa.binary())] * with_content, out.names)
+                [batch.column(0), pa.array(digests, pa.binary()), pa.array(contents, pa.binary())], out.names,
+            ).filter(pa.array(marked == 1))
 
     return rows.mapInArrow(run, out)
 
@@ -60,22 +90,21 @@ def remember(spark: SparkSession, arrivals: str, schema: StructType, state_dir:
     reads only new files.  Rows of one digest are combined before the shuffle,
     so a text that fills a third of the table sends one row per task.
     """
-    before = spark.conf.get(STATE_STORE, None)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
     known = _groups(spark.readStream.schema(schema).parquet(arrivals), "digest")
 
     def save(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{state_dir}/known/batch={batch}")
 
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         (known.writeStream.outputMode("update").foreachBatch(save)
          .option("checkpointLocation", f"{state_dir}/state").trigger(availableNow=True).start()
          .awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     changes = spark.read.schema(known.schema.add("batch", "long")).parquet(f"{state_dir}/known")
     if changes.agg(F.count_distinct("batch")).first()[0] < 2:
         return changes.drop("batch")
@@ -110,21 +139,16 @@ def deduplicate(
     """
     spark = docs.sparkSession
     path = new_run_folder(spark, "dedup-arrivals")
-    found = _digests(docs, id_col, text_col, digest, False).withColumn("locator", F.monotonically_increasing_id())
+    found = _digests(docs, id_col, text_col, digest).withColumn("locator", F.monotonically_increasing_id())
     found.write.parquet(path)
     arrivals = spark.read.schema(found.schema).parquet(path)
     known = remember(spark, path, found.schema, new_run_folder(spark, "dedup-state"))
     judged = _judge(arrivals, known, "digest")
 
-    hits = stage_table(
-        judged.where("group_size > 1").select(F.col("id").alias("hit_id"), F.col("digest").alias("hit")).distinct(),
-        "dedup-hits")
-    contents = _digests(docs, id_col, text_col, digest, True)
-    texts = (
-        contents.join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("digest") == F.col("hit")), "left_semi")
-        .groupBy("digest", "content").agg(F.count(F.lit(1)).alias("rows")))
+    contents = _digests(docs, id_col, text_col, digest, _marks(known.where("group_size > 1")))
     mixed = stage_table(
-        texts.groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest"),
+        contents.select("digest", "content").distinct()
+        .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest"),
         "dedup-mixed")
     if not mixed.isEmpty():
         rows = stage_table(
