@@ -15,10 +15,11 @@ from pyspark.sql.types import StructType
 from saleslake.llm.common import stage_table
 from saleslake.session import new_run_folder
 
-#: Keep streaming state on disk.
+#: Keep streaming state on disk, without reserving space ahead in every partition's store.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 #: Leading bits of a digest's checksum by which rows are picked for the comparison of bytes.
 MARK_BITS = 26
