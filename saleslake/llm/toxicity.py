@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,10 @@ _words = re.compile(r"\w+").findall
 
 
 def word_parts(word: str) -> list[int]:
-    """Buckets of a word and of its runs of 3, 5 and 7 characters, with marks at both ends."""
-    marked = f"<{word}>"
-    parts = {marked, *(marked[i:i + n] for n in (3, 5, 7) for i in range(len(marked) - n + 1))}
-    return [zlib.crc32(p.encode()) & (BUCKETS - 1) for p in parts]
+    """Buckets of a word and of its runs of 3, 5 and 7 bytes, with marks at both ends."""
+    marked = f"<{word}>".encode()
+    parts = [marked[i:i + n] for n in (3, 5, 7) for i in range(len(marked) - n + 1)]
+    return [x & (BUCKETS - 1) for x in map(zlib.crc32, [marked, *parts])]
 
 
 class _Batch:
@@ -115,13 +116,16 @@ def text_scorer(logits: np.ndarray, bias: float) -> Callable[[str], float]:
         words = _words(text.lower())
         if len(known) > CACHE:
             known.clear()
-        for w in words:
-            if w not in known:
-                known[w] = float(logits[word_parts(w)].mean())
+        new = list(set(words).difference(known))
+        if new:
+            parts = [word_parts(w) for w in new]
+            sizes = np.fromiter(map(len, parts), int, len(parts))
+            flat = np.fromiter(chain.from_iterable(parts), int, sizes.sum())
+            known.update(zip(new, (np.add.reduceat(logits[flat], np.cumsum(sizes) - sizes) / sizes).tolist()))
         at = np.arange(0, len(words), WINDOW)
         top = bias
         if words:
-            total = np.add.reduceat(np.fromiter((known[w] for w in words), float, len(words)), at)
+            total = np.add.reduceat(np.fromiter(map(known.__getitem__, words), float, len(words)), at)
             top += (total / np.diff([*at, len(words)])).max()
         return float(1 / (1 + np.exp(-np.clip(top, -60, 60))))
 
