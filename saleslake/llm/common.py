@@ -55,6 +55,13 @@ def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_texts(
     docs: DataFrame,
     id_col: str,
@@ -74,7 +81,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [x or "" for x in batch.column(1).to_pylist()]
             columns = [x if isinstance(x, pa.Array) else pa.array(x, kind)
                        for x, kind in zip(compute(texts), kinds, strict=True)]

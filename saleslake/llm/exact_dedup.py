@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleslake.llm.common import stage_table
+from saleslake.llm.common import small_batches, stage_table
 from saleslake.session import new_run_folder
 
 #: Keep streaming state on disk, without reserving space ahead in every partition's store.
@@ -58,7 +58,7 @@ def _digests(docs: DataFrame, id_col: str, text_col: str, digest: Callable[[byte
         "digest binary" if shared is None else "digest binary, content binary").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             contents = [lower_ascii(t) for t in batch.column(1).to_pylist()]
             digests = [digest(c) for c in contents]
             if shared is None:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,19 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: Pieces never go on from a word into the spaces after it, so these parts are encoded one by one.
-_chunks = re.compile(r" *[^ ]+| +").findall
-_MASK = (1 << 64) - 1
-#: Encoded chunks that a task keeps; beyond that it starts again.
-CACHE = 300_000
+from saleslake.llm.common import small_batches
+
+_LATIN = "A-Za-z\u00C0-\u024F"
+#: Ways to cut a text into chunks that are encoded one by one, each with the places where it cuts:
+#: before spaces and between Latin letters and other characters, or only before spaces.
+CUTS = (
+    (re.compile(f" *[{_LATIN}]+| *[^ {_LATIN}]+| +"), re.compile(f"[^ ] |[{_LATIN}][^ {_LATIN}]|[^ {_LATIN}][{_LATIN}]")),
+    (re.compile(" *[^ ]+| +"), re.compile("[^ ] ")),
+)
+_NEVER = float("inf")
+#: Chunks of up to so many characters are merged without a heap.
+SHORT = 48
+#: Encoded chunks that a worker keeps for each variant.
+CACHE = 150_000
 
 
 class PieceEncoder:
     """Encodes with the pieces and merge order of a SentencePiece model of merge (BPE) type.
 
     Candidate merges wait in an agenda by rank.  With ``dropout`` above 0 each
-    one is skipped, when its turn comes, if a hash of the seed, the text around
-    it and its place says so.  Characters without a piece become byte pieces, so
+    one is skipped, when its turn comes, if the byte for its place in a keyed hash
+    of the word is below 256 times ``dropout``.  Characters without a piece become byte pieces, so
     every segmentation decodes to the same text.
     """
 
@@ -37,8 +49,9 @@ class PieceEncoder:
         import sentencepiece
 
         m = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.limit, self.seed = int(dropout * 2**32), seed
-        self.rank: dict[str, tuple[float, int]] = {}
+        self.limit, self.seed = round(dropout * 256), seed
+        self.rank: dict[str, float] = {}
+        self.ids: dict[str, int] = {}
         self.bytes: list[bytes] = []
         self.byte_ids = [0] * 256
         for i in range(len(m)):
@@ -49,14 +62,35 @@ class PieceEncoder:
             elif m.is_control(i) or m.is_unknown(i) or m.is_unused(i):
                 self.bytes.append(b"")
             else:
-                self.rank[piece.replace("▁", " ")] = (-m.get_score(i), i)
+                self.rank[piece.replace("▁", " ")] = -m.get_score(i)
+                self.ids[piece.replace("▁", " ")] = i
                 self.bytes.append(piece.replace("▁", " ").encode())
-        if any(re.search("[^ ] ", piece) for piece in self.rank):
+        whole = [chunk for chunk, cut in CUTS if not any(map(cut.search, self.rank))]
+        if not whole:
             raise ValueError("the model has pieces that go on after a word's end")
-        self.known: dict[tuple[str, int], array] = {}
-
-    def _segment(self, chunk: str, variant: int) -> array:
-        """Piece ids of one chunk."""
+        self.chunks = whole[0].findall
+        self.known: defaultdict[int, dict[str, bytes]] = defaultdict(dict)
+
+    def _merge_short(self, chunk: str, noise: bytes) -> list[str]:
+        """The pieces of a short chunk; its agenda is a list with the rank of each pair of neighbours."""
+        rank, limit = self.rank.get, self.limit
+        parts, starts = list(chunk), list(range(len(chunk) + 1))
+        agenda = [rank(a + b, _NEVER) for a, b in pairwise(parts)]
+        while agenda and (least := min(agenda)) < _NEVER:
+            i = agenda.index(least)
+            if noise[5 * starts[i] + starts[i + 2] & 63] < limit:
+                agenda[i] = _NEVER
+                continue
+            parts[i] += parts.pop(i + 1)
+            del starts[i + 1], agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(parts[i] + parts[i + 1], _NEVER)
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + parts[i], _NEVER)
+        return parts
+
+    def _merge_long(self, chunk: str, noise: bytes) -> list[str]:
+        """The same pieces with a heap as agenda, for chunks of any length."""
         rank, end = self.rank, len(chunk)
         size = [1] * end  # characters of the symbol that starts here; 0: merged into one before
         before = list(range(-1, end - 1))
@@ -67,52 +101,49 @@ class PieceEncoder:
             if right < end:
                 stop = right + size[right]
                 found = rank.get(chunk[left:stop])
-                if found:
-                    heapq.heappush(agenda, (found[0], left, right, stop))
+                if found is not None:
+                    heapq.heappush(agenda, (found, left, right, stop))
 
         for i in range(end - 1):
             propose(i)
-        key = xxhash.xxh64_intdigest(chunk, self.seed * 1_000_003 + variant) if self.limit else 0
         while agenda:
-            score, left, right, stop = heapq.heappop(agenda)
-            if left + size[left] != right or not size[left] or right + size[right] != stop or not size[right]:
+            _, left, right, stop = heapq.heappop(agenda)
+            if left + size[left] != right or not size[right] or right + size[right] != stop:
                 continue  # one of the two has changed since
-            if self.limit:
-                mixed = ((key ^ (left << 32 | stop)) * 0x9E3779B97F4A7C15) & _MASK
-                mixed = ((mixed ^ mixed >> 29) * 0xBF58476D1CE4E5B9) & _MASK
-                if mixed >> 32 < self.limit:
-                    continue
+            if noise[5 * left + stop & 63] < self.limit:
+                continue
             size[left], size[right] = stop - left, 0
             if stop < end:
                 before[stop] = left
             propose(left)
             if before[left] >= 0:
                 propose(before[left])
-        ids, at = array("i"), 0
-        while at < end:
-            piece = chunk[at:at + size[at]]
-            if piece in rank:
-                ids.append(rank[piece][1])
-            else:
+        return [chunk[i:i + n] for i, n in enumerate(size) if n]
+
+    def _segment(self, chunk: str, variant: int) -> bytes:
+        """Piece ids of one chunk."""
+        noise = hashlib.blake2b(chunk.encode(), key=b"%d %d" % (self.seed, variant)).digest()
+        merge = self._merge_short if len(chunk) <= SHORT else self._merge_long
+        ids: list[int] = []
+        for piece in merge(chunk, noise):
+            found = self.ids.get(piece)
+            if found is None:
                 ids.extend(self.byte_ids[b] for b in piece.encode())
-            at += size[at]
-        return ids
+            else:
+                ids.append(found)
+        return array("i", ids).tobytes()
 
-    def encode(self, text: str, variant: int = 0) -> array:
+    def encode(self, text: str, variant: int = 0) -> np.ndarray:
         """Piece ids of a text.  Texts with different variants drop different merges."""
-        ids = array("i")
-        if text:
-            known = self.known
-            if len(known) > CACHE:
-                known.clear()
-            for chunk in _chunks(" " + text):
-                found = known.get((chunk, variant))
-                if found is None:
-                    found = known[chunk, variant] = self._segment(chunk, variant)
-                ids.extend(found)
-        return ids
-
-    def decode(self, ids) -> str:
+        chunks = self.chunks(" " + text) if text else []
+        known = self.known[variant]
+        new = {chunk: self._segment(chunk, variant) for chunk in set(chunks).difference(known)}
+        if len(known) < CACHE:  # frequent chunks come early, so those that come later are encoded each time
+            known.update(new)
+            new = known
+        return np.frombuffer(b"".join([known.get(c) or new[c] for c in chunks]), np.int32)
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -134,7 +165,7 @@ def encode_pieces(
     model_path: str,
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 4,
+    variants: int = 2,
     verify: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -154,17 +185,14 @@ def encode_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _load(name, dropout, seed)
-        for batch in batches:
-            ids, ends, lossless = array("i"), [0], []
-            for text in batch.column(1).to_pylist():
-                own = encoder.encode(text, xxhash.xxh32_intdigest(text) % variants)
-                ids.extend(own)
-                ends.append(len(ids))
-                if verify:
-                    lossless.append(encoder.decode(own) == text)
-            pieces = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pieces, *[pa.array(lossless, pa.bool_())] * verify], out.names)
+        for batch in small_batches(batches):
+            texts = batch.column(1).to_pylist()
+            pieces = [encoder.encode(t, xxhash.xxh32_intdigest(t) % variants) for t in texts]
+            ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
+            columns = [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(pieces))]
+            if verify:
+                columns.append(pa.array([encoder.decode(p) == t for p, t in zip(pieces, texts)], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(columns, out.names)
 
     return rows.mapInArrow(run, out).withColumnRenamed("id", id_col)
 
@@ -177,7 +205,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, id_col: str = "doc_id") -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _load(name)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [encoder.decode(ids or ()) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], out.names)
 
