@@ -24,12 +24,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-# Decimal types of the operands.  Quantities are whole numbers (any long
-# fits); prices and discounts carry at most a few decimals.  The product
-# keeps six decimals, more than the operands can produce.
-QUANTITY_DECIMAL = DecimalType(19, 0)
-PRICE_DECIMAL = DecimalType(18, 4)
-RATE_DECIMAL = DecimalType(6, 4)
+# Decimal types of the operands.  Their product has 38 digits, 12 of them
+# decimals, so it is exact; operands with more digits raise an error.
+QUANTITY_DECIMAL = DecimalType(12, 0)
+PRICE_DECIMAL = DecimalType(16, 6)
+RATE_DECIMAL = DecimalType(7, 6)
 # Cents, wide enough for any sum of line amounts.
 CENTS_DECIMAL = DecimalType(38, 2)
 
@@ -38,15 +37,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _exact(c: Column | str, kind: DecimalType) -> Column:
+    """A number as a decimal of the given type; an error if it doesn't fit without rounding."""
+    value = _col(c).try_cast(kind)
+    fits = value.cast(DoubleType()) == _col(c).cast(DoubleType())
+    problem = F.concat(F.lit(f"{kind.simpleString()} can't hold "), _col(c).cast("string"))
+    return F.when(_col(c).isNull() | fits, value).otherwise(F.raise_error(problem).cast(kind))
+
+
 def exact_line_amount(quantity: Column | str, unit_price: Column | str,
                       discount: Column | str) -> Column:
     """``quantity * unit_price * (1 - discount)`` in exact decimal.
 
-    NULL when any operand is NULL.
+    NULL when any operand is NULL.  An operand with more digits than its
+    decimal type holds stops the job instead of being rounded.
     """
-    q = _col(quantity).cast(QUANTITY_DECIMAL)
-    p = _col(unit_price).cast(PRICE_DECIMAL)
-    d = _col(discount).cast(RATE_DECIMAL)
+    q = _exact(quantity, QUANTITY_DECIMAL)
+    p = _exact(unit_price, PRICE_DECIMAL)
+    d = _exact(discount, RATE_DECIMAL)
     return q * p * (F.lit(Decimal("1")) - d)
 
 

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslake.operators import files
 from saleslake.operators.marts import MARTS
+from saleslake.operators.quality import QualityError
 from saleslake.sources.tables import Sources
 
 
-def audit_dataset_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Audit every dataset folder in the listing: parts, none empty, a marker."""
-    return files.audit(Sources(spark, source_dir).lake_files)
+def audit_dataset_files(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Audit every dataset folder in the listing: parts, none empty, a marker.
+
+    ``strict`` stops the job if any folder is not 'ok'.
+    """
+    report = files.audit(Sources(spark, source_dir).lake_files)
+    if strict and (bad := report.where("verdict != 'ok'").groupBy("verdict").count().collect()):
+        raise QualityError("the file audit failed: " + ", ".join(f"{r['count']} folders {r.verdict}" for r in bad))
+    return report
 
 
 AUDIT_DATASET_FILES_SQL = """

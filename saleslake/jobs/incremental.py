@@ -8,12 +8,14 @@ that copy, leaving the source untouched.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators import joins
 from saleslake.operators import versions as ver
-from saleslake.operators.cursor import between, bounded_batches, in_range, next_batch, read_cursor
+from saleslake.operators.cursor import between, bounded_batches, chosen_batch, in_range, next_batch, read_cursor
 from saleslake.plans import incremental as inc
 from saleslake.plans import publish
 from saleslake.session import new_run_folder
@@ -69,11 +71,12 @@ def _latest_committed_orders_range(load_batches: DataFrame) -> tuple[int, int] |
     return int(row["b"]["start_key"]), int(row["b"]["end_key"])
 
 
-def bronze_batch_scan(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the latest committed range as a batch, then read it back by its range."""
+def bronze_batch_scan(spark: SparkSession, source_dir: str, start: int | None = None,
+                      end: int | None = None) -> DataFrame:
+    """Land order numbers ``start`` to ``end``, or the latest committed range, and read the batch back by its range."""
     src = Sources(spark, source_dir)
     lake = _lake(spark, "bronze-batch-scan")
-    rng = _latest_committed_orders_range(src.load_batches)
+    rng = (start, end) if start is not None else _latest_committed_orders_range(src.load_batches)
     schema = ("source_table string, rows bigint, distinct_order_ids bigint, min_order_id bigint, "
               "max_order_id bigint")
     if rng is None:
@@ -95,14 +98,17 @@ def bronze_batch_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def silver_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check the next batch's range and names; write its unrounded candidate.
+def silver_incremental_load(spark: SparkSession, source_dir: str, start: int | None = None,
+                            end: int | None = None) -> DataFrame:
+    """Check a batch's range and names; write its unrounded candidate.
+
+    The batch has order numbers ``start`` to ``end``, or is the next one.
 
     A failing check returns no rows and writes nothing.
     """
     src = Sources(spark, source_dir)
     lake = _lake(spark, "silver-incremental")
-    batch = next_batch(src.orders, read_cursor(src.load_batches))
+    batch = chosen_batch(src.orders, src.load_batches, start, end)
     empty = joins.batch_silver_lines(src.orders.where(F.lit(False)), src.order_details.where(F.lit(False)),
                                      src.customers, src.products)
     if batch is None:
@@ -284,13 +290,11 @@ def incremental_catch_up(spark: SparkSession, source_dir: str, max_ids: int = 50
     return steps
 
 
-def bronze_orders_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert changes after 2025-01-01 UTC into a Bronze orders snapshot, twice."""
-    import datetime as dt
-
+def bronze_orders_upsert(spark: SparkSession, source_dir: str,
+                         t: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Upsert the changes written after ``t`` into a Bronze orders snapshot, twice."""
     src = Sources(spark, source_dir)
     lake = _lake(spark, "orders-upsert")
-    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     orders = src.orders
     snapshot = ver.latest_versions(orders.where(F.col("modified_at") <= F.lit(t)))
     lk.write_snapshot(lake, "orders", snapshot)

@@ -122,7 +122,7 @@ def silver_key_block_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lake = _lake(spark, "silver-blocks")
     _silver_in_lake(spark, source_dir, lake)
-    stored = spark.read.parquet(lake.silver)
+    stored = lk.read_silver_blocks(spark, lake)
     return stored.groupBy(F.col("key_block").cast("bigint").alias("key_block")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         sum_amounts("line_total").alias("total_sales"),

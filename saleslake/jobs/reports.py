@@ -564,12 +564,13 @@ def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
-def star_join_batch(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Batch Silver rows for the next batch above the committed cursor."""
-    from saleslake.operators.cursor import between, next_batch
+def star_join_batch(spark: SparkSession, source_dir: str, start: int | None = None,
+                    end: int | None = None) -> DataFrame:
+    """Batch Silver rows for order numbers ``start`` to ``end``, or for the next batch above the cursor."""
+    from saleslake.operators.cursor import between, chosen_batch
 
     src = Sources(spark, source_dir)
-    batch = next_batch(src.orders, read_cursor(src.load_batches))
+    batch = chosen_batch(src.orders, src.load_batches, start, end)
     if batch is None:
         empty = joins.batch_silver_lines(src.orders.where(F.lit(False)),
                                          src.order_details.where(F.lit(False)),
@@ -752,9 +753,12 @@ SELECT mart, (SELECT s FROM t) AS silver_total, gt AS gold_total,
 """
 
 
-def gold_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The thirteen content rules in order, up to the first failure."""
-    return quality.gate_report(_marts(spark, source_dir))
+def gold_quality_gate(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """The thirteen content rules in order, up to the first failure; ``strict`` stops the job there."""
+    report = quality.gate_report(_marts(spark, source_dir))
+    if strict:
+        quality.enforce(report, "the quality gate")
+    return report
 
 
 def sort_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:

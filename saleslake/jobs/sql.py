@@ -7,14 +7,14 @@ same exact-decimal rules as the jobs.
 
 # Exact line amount, rounded half-up to cents (full Silver, every Gold sum).
 LINE_CENTS_SQL = (
-    "round(CAST(d.quantity AS DECIMAL(18,0)) * CAST(d.unit_price AS DECIMAL(18,4))"
-    " * (1 - CAST(d.discount AS DECIMAL(18,4))), 2)"
+    "round(CAST(d.quantity AS DECIMAL(12,0)) * CAST(d.unit_price AS DECIMAL(16,6))"
+    " * (1 - CAST(d.discount AS DECIMAL(7,6))), 2)"
 )
 
 # Exact line amount, unrounded.
 LINE_EXACT_SQL = (
-    "CAST(d.quantity AS DECIMAL(18,0)) * CAST(d.unit_price AS DECIMAL(18,4))"
-    " * (1 - CAST(d.discount AS DECIMAL(18,4)))"
+    "CAST(d.quantity AS DECIMAL(12,0)) * CAST(d.unit_price AS DECIMAL(16,6))"
+    " * (1 - CAST(d.discount AS DECIMAL(7,6)))"
 )
 
 SILVER_CTE = f"""

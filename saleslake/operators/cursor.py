@@ -125,6 +125,15 @@ def next_batch(orders: DataFrame, cursor: int | None) -> Batch | None:
     return Batch(cursor, int(row["s"]), int(row["e"]))
 
 
+def chosen_batch(orders: DataFrame, load_batches: DataFrame, start: int | None, end: int | None) -> Batch | None:
+    """The batch of order numbers ``start`` to ``end``, or the next one above the committed cursor."""
+    if (start is None) != (end is None):
+        raise ValueError("a batch needs both start and end")
+    if start is None:
+        return next_batch(orders, read_cursor(load_batches))
+    return Batch(start - 1, start, end)
+
+
 def bounded_batches(orders: DataFrame, cursor: int | None, max_ids: int) -> DataFrame:
     """Split the order ids above the cursor into steps of ``max_ids`` ids.
 

@@ -31,6 +31,13 @@ from saleslake.sources.tables import check_identifier
 
 DEFAULT_KEY_BLOCK = 100_000
 
+#: Columns of the stored Silver fact.
+SILVER_SCHEMA = """
+    order_id long, product_id long, customer_id string, employee_id long, order_date date,
+    customer_name string, customer_country string, product_name string, category_id long, supplier_id long,
+    quantity long, unit_price double, discount double, line_total double, key_block long
+"""
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -144,9 +151,14 @@ def read_batch(spark: SparkSession, lake: Lake, table: str, start: int, end: int
     return read_parquet(spark, lake.bronze_batch(table, f"{start}_{end}"))
 
 
+def read_silver_blocks(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The Silver fact with its block column, by its declared schema: an empty fact has no file to take it from."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(lake.silver)
+
+
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The Silver fact (without its block column)."""
-    return spark.read.parquet(lake.silver).drop("key_block")
+    return read_silver_blocks(spark, lake).drop("key_block")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
