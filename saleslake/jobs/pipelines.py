@@ -14,6 +14,7 @@ from saleslake.functions.money import sum_amounts
 from saleslake.jobs.reports import flat_sales_rows
 from saleslake.jobs.sql import SILVER_CTE
 from saleslake.operators import joins, marts
+from saleslake.operators.cursor import read_cursor
 from saleslake.operators.relational import _union_all
 from saleslake.plans import full_load, publish
 from saleslake.session import new_run_folder
@@ -169,6 +170,21 @@ def gold_refresh_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish.gold_refresh_publish(spark, silver, lake)
 
 
+def published_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What readers find published after a refresh, next to the Silver total.
+
+    An earlier publication holds the marts of the orders up to the committed
+    cursor.  The refresh replaces it only if all its checks pass.
+    """
+    lake = _lake(spark, "published-totals")
+    silver = _silver_in_lake(spark, source_dir, lake)
+    cursor = read_cursor(Sources(spark, source_dir).load_batches)
+    earlier = silver.where(F.lit(False) if cursor is None else F.col("order_id") <= cursor)
+    full_load.silver_to_gold(spark, earlier, lake, "earlier", lake.published)
+    publish.gold_refresh_publish(spark, silver, lake)
+    return publish.published_totals(spark, silver, lake)
+
+
 def versioned_publish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the marts as a new version and make it current only if all pass."""
     lake = _lake(spark, "versioned-publish")

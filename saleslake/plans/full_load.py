@@ -133,6 +133,6 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, lake: lk.Lake, run: s
     written = {}
     for name in marts.MARTS:
         path = folder_of(name)
-        lk.write_replace(marts.sorted_for_write(name, built[name]).coalesce(1), path)
+        lk.write_replace(marts.sorted_for_write(name, built[name]), path)
         written[name] = path
     return GoldBuild(run, {m: built[m] for m in marts.MARTS}, rows, written)

@@ -14,10 +14,12 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.functions.money import sum_amounts
 from saleslake.operators import files, quality
 from saleslake.operators.marts import MARTS
 from saleslake.plans.full_load import silver_to_gold
@@ -84,7 +86,7 @@ def publish_marts(spark: SparkSession, lake: lk.Lake, checks: MartChecks) -> boo
         return False
     staged = {m: lk.read_parquet(spark, p) for m, p in checks.written.items()}
     for m in MARTS:
-        lk.write_replace(staged[m].coalesce(1), lake.published(m))
+        lk.write_replace(staged[m], lake.published(m))
     return True
 
 
@@ -139,10 +141,9 @@ def read_current_mart(spark: SparkSession, lake: lk.Lake, mart: str) -> DataFram
     return None if v is None else lk.read_parquet(spark, lake.version(v, mart))
 
 
-def published_totals(spark: SparkSession, lake: lk.Lake) -> DataFrame:
-    parts = [lk.read_parquet(spark, lake.published(m)).agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(m).alias("mart"), "rows") for m in MARTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def published_totals(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> DataFrame:
+    """The exact total of each published mart beside the total of Silver."""
+    total = silver.agg(sum_amounts("line_total").alias("silver_total"))
+    parts = [lk.read_parquet(spark, lake.published(m)).agg(sum_amounts("total_sales").alias("published_total"))
+             .select(F.lit(m).alias("mart"), "published_total") for m in MARTS]
+    return reduce(DataFrame.unionByName, parts).join(F.broadcast(total))

@@ -22,6 +22,7 @@ merging a key range rewrites only the blocks it touches.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -170,20 +171,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def write_text_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file that must not exist yet; False if it already does.
 
-    File creation without overwrite is a single atomic step on HDFS and
-    object stores with conditional puts, which makes it usable as a commit.
+    The text is written in full under a name of its own, which is then renamed:
+    a reader never finds the file without its text.
     """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p):
         return False
-    out = fs.create(p, False)
+    draft = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    return fs.rename(draft, p)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import fixtures
 from conftest import data_dir
 from saleslake.functions.money import exact_line_amount, line_total_cents
-from saleslake.jobs import files, incremental, reports
+from saleslake.jobs import files, incremental, pipelines, reports
 from saleslake.operators import joins
 from saleslake.operators.quality import QualityError
 from saleslake.operators.relational import with_position
@@ -88,3 +88,20 @@ def test_a_batch_can_be_chosen_by_its_range(spark, mini):
     assert scanned == {"orders": (1005, 1012), "order_details": (1005, 1012)}
     with pytest.raises(ValueError):
         reports.star_join_batch(spark, mini, start=1005)
+
+
+def test_a_failed_refresh_leaves_the_earlier_publication(spark):
+    source = data_dir("sf0.001")  # its country mart has blank names, so the gate fails
+    total = reports.grand_total(spark, source).first()[0]
+    rows = pipelines.published_totals(spark, source).collect()
+    assert len(rows) == 3 and {r.silver_total for r in rows} == {total}
+    assert len({r.published_total for r in rows}) == 1 and 0 < rows[0].published_total < total
+
+
+def test_a_passing_refresh_shows_the_whole_silver(spark, tmp_path):
+    source = fixtures.build(spark, str(tmp_path))
+    customers = spark.read.parquet(f"{source}/customers.parquet").fillna("Chile", ["country"])
+    spark.createDataFrame(customers.collect(), customers.schema).write.mode("overwrite").parquet(
+        f"{source}/customers.parquet")
+    rows = pipelines.published_totals(spark, source).collect()
+    assert len(rows) == 3 and all(r.published_total == r.silver_total > 0 for r in rows)
