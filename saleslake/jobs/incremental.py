@@ -9,6 +9,8 @@ that copy, leaving the source untouched.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,15 @@ from pyspark.sql import functions as F
 from saleslake.operators import joins
 from saleslake.operators import versions as ver
 from saleslake.operators.cursor import between, bounded_batches, chosen_batch, in_range, next_batch, read_cursor
+from saleslake.operators.marts import MARTS
 from saleslake.plans import incremental as inc
 from saleslake.plans import publish
 from saleslake.session import new_run_folder
 from saleslake.sources import lake as lk
 from saleslake.sources.tables import Sources
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = ("batch_id string, start_key bigint, end_key bigint, order_rows bigint, "
                  "line_rows bigint, orders_without_lines bigint, lines_without_order bigint, "
                  "passed boolean")
@@ -169,8 +174,6 @@ def silver_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
         batch_rows = joins.silver_lines(in_range(src.order_details, w, batch.end_key), src.orders,
                                         src.customers, src.products)
         inc.merge_range(spark, lake, batch_rows, w, batch.end_key)
-    if not lk.path_exists(spark, lake.silver):
-        return full.where(F.lit(False))
     return lk.read_silver(spark, lake).select(*joins.SILVER_COLUMNS)
 
 
@@ -203,10 +206,7 @@ def incremental_equals_full(spark: SparkSession, source_dir: str, max_ids: int =
         inc.merge_range(spark, lake, rows, low, row["end_key"])
         low = row["end_key"]
     cols = list(joins.SILVER_COLUMNS)
-    if lk.path_exists(spark, lake.silver):
-        built = lk.read_silver(spark, lake).select(*cols)
-    else:
-        built = full.where(F.lit(False)).select(*cols)
+    built = lk.read_silver(spark, lake).select(*cols)
     # Both sides are counted per distinct row in one aggregation: a single
     # scan of each and one shuffle, with repeated rows combined map-side.
     tagged = (full.select(*cols, F.lit(1).alias("__f"), F.lit(0).alias("__b"))
@@ -239,16 +239,24 @@ def incremental_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_cycle(spark: SparkSession, src: Sources, lake: lk.Lake) -> tuple:
-    """Refresh dimensions, land, check, merge, publish, then commit the cursor."""
+    """Refresh dimensions, land, check, merge, publish, then commit the cursor.
+
+    The merged Silver and the marts built from it are written beside the
+    current ones, and readers see both from one step on.  A failure before it
+    changes neither Silver, the published marts nor the cursor; a stop between it
+    and the cursor's commit makes the next cycle merge the same range again.
+    Marts that fail their gate or audit are withheld: the earlier ones stay
+    published while Silver moves on.  Nothing is written when no order is new.
+    """
+    control = inc.read_control(spark, lake)
+    w = read_cursor(control)
+    if next_batch(src.orders, w) is None:
+        return (w, None, None, None, True, w)
     lk.write_snapshot(lake, "customers", src.customers)
     lk.write_snapshot(lake, "products", src.products)
     customers = lk.read_snapshot(spark, lake, "customers")
     products = lk.read_snapshot(spark, lake, "products")
-    control = inc.read_control(spark, lake)
-    w = read_cursor(control)
     landed = inc.land_batch(spark, src.orders, src.order_details, control, lake, raise_on_failure=False)
-    if landed is None:
-        return (w, None, None, None, True, w)
     b = landed.batch
     if not landed.passed:
         return (w, b.batch_id, b.start_key, b.end_key, False, w)
@@ -259,35 +267,23 @@ def run_cycle(spark: SparkSession, src: Sources, lake: lk.Lake) -> tuple:
     if cand is None:
         return (w, b.batch_id, b.start_key, b.end_key, False, w)
     rows = joins.silver_lines(bl, src.orders, customers, products)
-    inc.merge_range(spark, lake, rows, w, b.end_key)
-    publish.gold_refresh_publish(spark, lk.read_silver(spark, lake), lake)
+    new = inc.merged_blocks(spark, lake, lk.read_current(spark, lake), rows, w, b.end_key)
+    checks = publish.build_and_check(spark, lk.read_blocks(spark, lake, new.silver), lake)
+    if checks.all_passed:
+        new = replace(new, marts=dict.fromkeys(MARTS, checks.run))
+    else:
+        log.warning("batch %s: the marts of run %s failed their checks and are withheld", b.batch_id, checks.run)
+    lk.switch_current(spark, lake, new)
     inc.append_commit(spark, lake, b)
     return (w, b.batch_id, b.start_key, b.end_key, True, b.end_key)
 
 
 def incremental_catch_up(spark: SparkSession, source_dir: str, max_ids: int = 5000) -> DataFrame:
-    """Bounded steps above the cursor until the newest order or the first failure.
-
-    Every step is checked in one distributed pass; the passing steps (all
-    of them precede the first failure) are merged into Silver as one key
-    range, then committed together, one control entry per step and table.
-    The step list stays distributed: only its highest passing end key
-    reaches the driver.
-    """
+    """Bounded steps above the cursor until the newest order or the first failure."""
     src = Sources(spark, source_dir)
     lake = _lake(spark, "catch-up")
     src.load_batches.write.mode("overwrite").parquet(lake.control)
-    w = read_cursor(inc.read_control(spark, lake))
-    steps = inc.plan_steps(spark, src.orders, src.order_details, src.customers, src.products, w,
-                           max_ids).checkpoint(eager=True)
-    passing = steps.where(F.col("passed"))
-    high = passing.agg(F.max("end_key")).first()[0]
-    if high is not None:
-        merged = joins.silver_lines(in_range(src.order_details, w, high), src.orders, src.customers,
-                                    src.products)
-        inc.merge_range(spark, lake, merged, w, high)
-        inc.append_commits(lake, passing)
-    return steps
+    return inc.catch_up(spark, src.orders, src.order_details, src.customers, src.products, lake, max_ids)
 
 
 def bronze_orders_upsert(spark: SparkSession, source_dir: str,

@@ -7,6 +7,8 @@ lake then sees, so reruns and replacements are observable.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,7 +182,8 @@ def published_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = _silver_in_lake(spark, source_dir, lake)
     cursor = read_cursor(Sources(spark, source_dir).load_batches)
     earlier = silver.where(F.lit(False) if cursor is None else F.col("order_id") <= cursor)
-    full_load.silver_to_gold(spark, earlier, lake, "earlier", lake.published)
+    full_load.silver_to_gold(spark, earlier, lake, "earlier")
+    lk.switch_current(spark, lake, replace(lk.read_current(spark, lake), marts=dict.fromkeys(marts.MARTS, "earlier")))
     publish.gold_refresh_publish(spark, silver, lake)
     return publish.published_totals(spark, silver, lake)
 
@@ -207,8 +210,7 @@ def lake_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = full_load.bronze_to_silver(spark, b["orders"], b["order_details"], b["customers"],
                                         b["products"], lake).silver
     status["bronze_to_silver"] = "passed"
-    run = publish.new_run_id()
-    checks = publish.build_and_check(spark, silver, lake, lambda m: lake.gold_run(run, m))
+    checks = publish.build_and_check(spark, silver, lake)
     status["silver_to_gold"] = "passed" if all(checks.reconciled.values()) else "failed"
     status["gold_quality_gate"] = "passed" if all(checks.gate_passed.values()) else "failed"
     status["audit_dataset_files"] = "passed" if all(checks.audit_ok.values()) else "failed"

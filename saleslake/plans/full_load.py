@@ -114,8 +114,7 @@ class GoldBuild:
     written: dict[str, str] = field(default_factory=dict)
 
 
-def silver_to_gold(spark: SparkSession, silver: DataFrame, lake: lk.Lake, run: str,
-                   folder_of=None) -> GoldBuild:
+def silver_to_gold(spark: SparkSession, silver: DataFrame, lake: lk.Lake, run: str) -> GoldBuild:
     """Build the three marts, reconcile each with Silver, then write them.
 
     The marts and the Silver total come from one grouping-sets aggregate
@@ -129,10 +128,9 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, lake: lk.Lake, run: s
     if bad:
         raise quality.QualityError(
             "marts do not reconcile with Silver: " + "; ".join(str(r.asDict()) for r in bad))
-    folder_of = folder_of or (lambda mart: lake.gold_run(run, mart))
     written = {}
     for name in marts.MARTS:
-        path = folder_of(name)
+        path = lake.gold_run(run, name)
         lk.write_replace(marts.sorted_for_write(name, built[name]), path)
         written[name] = path
     return GoldBuild(run, {m: built[m] for m in marts.MARTS}, rows, written)

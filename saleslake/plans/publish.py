@@ -1,19 +1,15 @@
 """Gold publication: gate, file audit, then publish all marts or none.
 
-Two ways to publish exist:
-
-* ``publish_marts`` replaces each published mart folder with its checked
-  run, only after every mart reconciled, passed the gate and its written
-  files passed the audit;
-* ``publish_version`` writes all marts under a new version folder and makes
-  that version current with one atomic file creation in the version log,
-  so readers of the current version never see marts of two versions.
+Marts are written as runs that no reader sees.  A run is published by naming it
+in the lake's current entry, which is one step for all three marts: readers
+never meet marts of two runs, and a failure at any point leaves the earlier
+marts published.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +24,12 @@ from saleslake.sources import lake as lk
 
 @dataclass
 class MartChecks:
+    run: str
     mart_rows: dict[str, int]
     reconciled: dict[str, bool]
     gate_rows: list
     gate_passed: dict[str, bool]
     audit_ok: dict[str, bool]
-    written: dict[str, str]
 
     @property
     def all_passed(self) -> bool:
@@ -58,18 +54,19 @@ def gate_marts(marts: dict[str, DataFrame]) -> tuple[list, dict[str, bool]]:
     return rows, passed
 
 
-def build_and_check(spark: SparkSession, silver: DataFrame, lake: lk.Lake, folder_of) -> MartChecks:
+def build_and_check(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> MartChecks:
     """Build, reconcile and write the marts, then gate and audit what was written."""
+    run = new_run_id()
     try:
-        gold = silver_to_gold(spark, silver, lake, new_run_id(), folder_of)
+        gold = silver_to_gold(spark, silver, lake, run)
     except quality.QualityError:
         from saleslake.operators import marts as mt
 
         built = mt.build_marts(silver)
         recon = mt.reconcile(built["__total"], built).collect()
-        return MartChecks({r["mart"]: r["mart_rows"] for r in recon},
+        return MartChecks(run, {r["mart"]: r["mart_rows"] for r in recon},
                           {r["mart"]: bool(r["ok"]) for r in recon}, [],
-                          {m: False for m in MARTS}, {m: False for m in MARTS}, {})
+                          {m: False for m in MARTS}, {m: False for m in MARTS})
     recon = {r["mart"]: bool(r["ok"]) for r in gold.reconciliation}
     rows = {r["mart"]: r["mart_rows"] for r in gold.reconciliation}
     written = {m: lk.read_parquet(spark, p) for m, p in gold.written.items()}
@@ -77,17 +74,30 @@ def build_and_check(spark: SparkSession, silver: DataFrame, lake: lk.Lake, folde
     verdicts = files.audit_folders(spark, list(gold.written.values())).collect()
     by_path = {r["dataset"]: r["verdict"] == "ok" for r in verdicts}
     audit_ok = {m: by_path.get(p.rstrip("/"), False) for m, p in gold.written.items()}
-    return MartChecks(rows, recon, gate_rows, gate_passed, audit_ok, gold.written)
+    return MartChecks(run, rows, recon, gate_rows, gate_passed, audit_ok)
 
 
 def publish_marts(spark: SparkSession, lake: lk.Lake, checks: MartChecks) -> bool:
-    """Replace every published mart with its checked run, or publish none."""
-    if not checks.all_passed:
-        return False
-    staged = {m: lk.read_parquet(spark, p) for m, p in checks.written.items()}
-    for m in MARTS:
-        lk.write_replace(staged[m], lake.published(m))
-    return True
+    """Publish the checked run of every mart in one step, or publish none."""
+    if checks.all_passed:
+        lk.switch_current(spark, lake, replace(lk.read_current(spark, lake), marts={m: checks.run for m in MARTS}))
+    return checks.all_passed
+
+
+def promote_audited_runs(spark: SparkSession, lake: lk.Lake) -> DataFrame:
+    """Publish, per mart, the newest written run whose files pass the audit.
+
+    All marts are audited before any is published.  A mart without a passing
+    run keeps its published one.  Returns the chosen runs, as
+    ``files.publish_candidates`` reports them.
+    """
+    folders = [lake.gold_run(n.removeprefix("run="), m) for m in MARTS
+               for n in lk.list_names(spark, f"{lake.root.rstrip('/')}/gold/{m}")]
+    chosen = files.publish_candidates(files.list_folders(spark, folders), MARTS).checkpoint()
+    runs = {r.mart: r.dataset.rpartition("run=")[2] for r in chosen.collect()}
+    current = lk.read_current(spark, lake)
+    lk.switch_current(spark, lake, replace(current, marts=current.marts | runs))
+    return chosen
 
 
 def refresh_report(spark: SparkSession, checks: MartChecks, published: bool) -> DataFrame:
@@ -99,51 +109,27 @@ def refresh_report(spark: SparkSession, checks: MartChecks, published: bool) ->
 
 def gold_refresh_publish(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> DataFrame:
     """Rebuild Gold from Silver, gate and audit it, publish all marts or none."""
-    run = new_run_id()
-    checks = build_and_check(spark, silver, lake, lambda m: lake.gold_run(run, m))
+    checks = build_and_check(spark, silver, lake)
     published = publish_marts(spark, lake, checks)
     return refresh_report(spark, checks, published)
 
 
-def current_version(spark: SparkSession, lake: lk.Lake) -> str | None:
-    """The version named by the last entry of the version log."""
-    entries = [n for n in lk.list_names(spark, lake.version_log) if n.isdigit()]
-    if not entries:
-        return None
-    return lk.read_text(spark, f"{lake.version_log}/{max(entries)}").strip()
-
-
-def _commit_version(spark: SparkSession, lake: lk.Lake, version: str) -> None:
-    entries = [int(n) for n in lk.list_names(spark, lake.version_log) if n.isdigit()]
-    seq = (max(entries) + 1) if entries else 1
-    if not lk.write_text_once(spark, f"{lake.version_log}/{seq:020d}", version):
-        raise RuntimeError("another publisher committed a version concurrently")
-
-
 def publish_version(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> DataFrame:
-    """Write all marts under a new version; make it current only if all pass."""
-    version = new_run_id()
-    checks = build_and_check(spark, silver, lake, lambda m: lake.version(version, m))
-    current = checks.all_passed
-    if current:
-        _commit_version(spark, lake, version)
+    """Write all marts as one new version (a run); make it current only if all pass."""
+    checks = build_and_check(spark, silver, lake)
+    current = publish_marts(spark, lake, checks)
     rows = []
     for m in MARTS:
         ok = (checks.reconciled.get(m, False) and checks.gate_passed.get(m, False)
               and checks.audit_ok.get(m, False))
-        rows.append((version, m, checks.mart_rows.get(m), ok, current))
+        rows.append((checks.run, m, checks.mart_rows.get(m), ok, current))
     return spark.createDataFrame(
         rows, "version string, mart string, mart_rows bigint, passed boolean, current boolean")
 
 
-def read_current_mart(spark: SparkSession, lake: lk.Lake, mart: str) -> DataFrame | None:
-    v = current_version(spark, lake)
-    return None if v is None else lk.read_parquet(spark, lake.version(v, mart))
-
-
 def published_totals(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> DataFrame:
     """The exact total of each published mart beside the total of Silver."""
     total = silver.agg(sum_amounts("line_total").alias("silver_total"))
-    parts = [lk.read_parquet(spark, lake.published(m)).agg(sum_amounts("total_sales").alias("published_total"))
+    parts = [lk.read_mart(spark, lake, m).agg(sum_amounts("total_sales").alias("published_total"))
              .select(F.lit(m).alias("mart"), "published_total") for m in MARTS]
     return reduce(DataFrame.unionByName, parts).join(F.broadcast(total))

@@ -2,36 +2,44 @@
 
 ::
 
-    {root}/bronze/{table}/                          full snapshots
-    {root}/bronze_batches/{table}/batch_id={s_e}/   incremental batches
-    {root}/silver/sales_fact/key_block={n}/         the Silver fact
-    {root}/silver_batches/batch_id={s_e}/           batch Silver candidates
-    {root}/gold/runs/{run}/{mart}/                  written Gold runs
-    {root}/gold/published/{mart}/                   published marts
-    {root}/gold/versions/{version}/{mart}/          versioned marts
-    {root}/gold/current/{seq}                       version log (last entry is current)
-    {root}/control/load_batches/                    appended cursor commits
+    {root}/bronze/{table}/                                full snapshots
+    {root}/bronze_batches/{table}/batch_id={s_e}/         incremental batches
+    {root}/silver/sales_fact/version={v}/key_block={n}/   blocks of the Silver fact
+    {root}/silver_batches/batch_id={s_e}/                 batch Silver candidates
+    {root}/gold/{mart}/run={run}/                         written Gold runs
+    {root}/current/{seq}                                  what readers see; the last entry counts
+    {root}/control/load_batches/                          appended cursor commits
 
 Snapshots and batches live under separate roots, so a scan of a snapshot
-never picks up a batch.  Every replace is a Spark overwrite of exactly the
-folder being replaced; a folder that the same plan reads is never
-overwritten in place (the rows are checkpointed to the shared checkpoint
-folder first).  Silver is partitioned into blocks of order numbers so that
-merging a key range rewrites only the blocks it touches.
+never picks up a batch.
+
+Silver and the marts are never changed in place.  New Silver blocks and new
+mart runs are written beside the old ones, and one small file, renamed into
+``current`` once it is complete, makes them what readers see.  A job that stops
+midway leaves readers with the earlier Silver and the earlier marts.  Replaced
+folders stay until a clean-up removes them.
+
+Silver is stored in blocks of order numbers, so that merging a key range
+rewrites only the blocks it touches.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.sources.tables import check_identifier
 
+#: Order numbers in one Silver block, at least.
 DEFAULT_KEY_BLOCK = 100_000
 
+#: Blocks that a full build of Silver has at most, give or take one.
+MAX_BLOCKS = 1_000
+
 #: Columns of the stored Silver fact.
 SILVER_SCHEMA = """
     order_id long, product_id long, customer_id string, employee_id long, order_date date,
@@ -65,23 +73,45 @@ class Lake:
         return self._p("silver_batches", f"batch_id={batch_id}")
 
     def gold_run(self, run: str, mart: str) -> str:
-        return self._p("gold", "runs", run, mart)
-
-    def published(self, mart: str) -> str:
-        return self._p("gold", "published", mart)
-
-    def version(self, version: str, mart: str) -> str:
-        return self._p("gold", "versions", version, mart)
+        return self._p("gold", mart, f"run={run}")
 
     @property
-    def version_log(self) -> str:
-        return self._p("gold", "current")
+    def current(self) -> str:
+        return self._p("current")
 
     @property
     def control(self) -> str:
         return self._p("control", "load_batches")
 
 
+@dataclass(frozen=True)
+class Current:
+    """What readers of a lake see: Silver's block folders and one run of each published mart.
+
+    ``key_block`` is the width that Silver's blocks were written with (None
+    before the first build) and ``seq`` the number of the entry.
+    """
+
+    seq: int = 0
+    key_block: int | None = None
+    silver: list[str] = field(default_factory=list)
+    marts: dict[str, str] = field(default_factory=dict)
+
+
+def read_current(spark: SparkSession, lake: Lake) -> Current:
+    entries = [n for n in list_names(spark, lake.current) if n.isdigit()]
+    if not entries:
+        return Current()
+    return Current(**json.loads(read_text(spark, f"{lake.current}/{max(entries)}")))
+
+
+def switch_current(spark: SparkSession, lake: Lake, new: Current) -> None:
+    """Make ``new``, derived from the entry it names, what readers see, in one step."""
+    new = replace(new, seq=new.seq + 1)
+    if not write_text_once(spark, f"{lake.current}/{new.seq:020d}", json.dumps(asdict(new))):
+        raise RuntimeError("another job changed the lake at the same time; run this one again")
+
+
 # ------------------------------------------------------------------ sinks
 
 def write_replace(df: DataFrame, path: str) -> None:
@@ -113,18 +143,33 @@ def write_batch(lake: Lake, table: str, batch_id: str, df: DataFrame) -> str:
     return path
 
 
-def write_silver(lake: Lake, silver: DataFrame) -> str:
-    """Replace the whole Silver fact, partitioned into order-number blocks.
+def fit_key_block(lake: Lake, silver: DataFrame) -> int:
+    """A block width that gives the order numbers of ``silver`` a bounded number of blocks."""
+    low, high = silver.agg(F.min("order_id"), F.max("order_id")).first()
+    return lake.key_block if low is None else max(lake.key_block, -(-(high - low + 1) // MAX_BLOCKS))
+
+
+def write_blocks(lake: Lake, silver: DataFrame, key_block: int) -> list[str]:
+    """Write Silver rows in new block folders, which no reader sees yet, and name them.
 
     The rows are rebalanced by block rather than hash-partitioned: each
     block lands in few files, yet adaptive execution splits a block too
     large for one task across several, so a hot block never becomes a
     single straggler.
     """
-    blocked = silver.withColumn("key_block", F.floor(F.col("order_id") / lake.key_block))
-    blocked.hint("rebalance", "key_block").write.mode("overwrite").partitionBy("key_block").parquet(
-        lake.silver)
-    return lake.silver
+    version = f"version=v{uuid.uuid4().hex[:12]}"
+    (silver.withColumn("key_block", F.floor(F.col("order_id") / key_block)).hint("rebalance", "key_block")
+     .write.partitionBy("key_block").parquet(f"{lake.silver}/{version}"))
+    names = list_names(silver.sparkSession, f"{lake.silver}/{version}")
+    return [f"{version}/{n}" for n in names if n.startswith("key_block=")]
+
+
+def write_silver(lake: Lake, silver: DataFrame) -> None:
+    """Replace the whole Silver fact, in blocks as wide as its order numbers need."""
+    spark = silver.sparkSession
+    width = fit_key_block(lake, silver)
+    folders = write_blocks(lake, silver, width)
+    switch_current(spark, lake, replace(read_current(spark, lake), key_block=width, silver=folders))
 
 
 def write_silver_batch(lake: Lake, batch_id: str, df: DataFrame) -> str:
@@ -152,20 +197,27 @@ def read_batch(spark: SparkSession, lake: Lake, table: str, start: int, end: int
     return read_parquet(spark, lake.bronze_batch(table, f"{start}_{end}"))
 
 
+def read_blocks(spark: SparkSession, lake: Lake, folders: list[str]) -> DataFrame:
+    """The Silver rows of some block folders, with their block column."""
+    if not folders:
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return (spark.read.schema(SILVER_SCHEMA).option("basePath", lake.silver)
+            .parquet(*[f"{lake.silver}/{f}" for f in folders]).drop("version"))
+
+
 def read_silver_blocks(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The Silver fact with its block column, by its declared schema: an empty fact has no file to take it from."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(lake.silver)
+    """The current Silver fact with its block column."""
+    return read_blocks(spark, lake, read_current(spark, lake).silver)
 
 
 def read_silver(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The Silver fact (without its block column)."""
+    """The current Silver fact (without its block column)."""
     return read_silver_blocks(spark, lake).drop("key_block")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def read_mart(spark: SparkSession, lake: Lake, mart: str) -> DataFrame:
+    """A mart as published."""
+    return read_parquet(spark, lake.gold_run(read_current(spark, lake).marts[mart], mart))
 
 
 def write_text_once(spark: SparkSession, path: str, text: str) -> bool:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 import fixtures
 from conftest import rows_of_spark
 from saleslake.jobs import incremental, reports
-from saleslake.operators import joins
-from saleslake.operators.cursor import read_cursor
+from saleslake.operators import joins, marts
+from saleslake.operators.cursor import Batch, read_cursor
+from saleslake.plans import full_load, publish
 from saleslake.plans import incremental as inc
 from saleslake.sources import lake as lk
 from saleslake.sources.tables import Sources
@@ -72,16 +75,80 @@ def test_catch_up_in_bounded_steps(spark, mini):
         (1, 1021, 1035, 15, True), (2, 1036, 1050, 15, True), (3, 1051, 1060, 10, True)]
 
 
-def test_steps_commit_together_and_move_cursor(spark, tmp_path):
-    lake = lk.Lake(str(tmp_path))
-    steps = spark.createDataFrame([("1021_1035", 1021, 1035), ("1036_1050", 1036, 1050)],
-                                  "batch_id string, start_key bigint, end_key bigint")
-    inc.append_commits(lake, steps)
-    control = inc.read_control(spark, lake)
-    assert sorted((r["batch_id"], r["source_table"]) for r in control.collect()) == [
-        ("1021_1035", "order_details"), ("1021_1035", "orders"),
-        ("1036_1050", "order_details"), ("1036_1050", "orders")]
-    assert read_cursor(control) == 1050
+def _loaded_lake(spark, src, root):
+    """A lake with Silver up to the committed cursor, 1020, and marts built from it."""
+    lake = lk.Lake(root, key_block=10)
+    src.load_batches.write.parquet(lake.control)
+    silver = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+    lk.write_silver(lake, silver.where("order_id <= 1020"))
+    full_load.silver_to_gold(spark, lk.read_silver(spark, lake), lake, "first")
+    lk.switch_current(spark, lake, replace(lk.read_current(spark, lake), marts=dict.fromkeys(marts.MARTS, "first")))
+    return lake
+
+
+def _stop(*args, **kwargs):
+    raise OSError("the job stops here")
+
+
+def test_a_cycle_that_stops_in_gold_changes_nothing(spark, mini, tmp_path, monkeypatch):
+    src = Sources(spark, mini)
+    lake = _loaded_lake(spark, src, str(tmp_path))
+    before = lk.read_current(spark, lake)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(publish, "silver_to_gold", _stop)
+        incremental.run_cycle(spark, src, lake)
+    assert lk.read_current(spark, lake) == before
+    assert lk.read_silver(spark, lake).where("order_id > 1020").count() == 0
+    assert read_cursor(inc.read_control(spark, lake)) == 1020
+    assert incremental.run_cycle(spark, src, lake)[-1] == 1060
+    full = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+    assert _sorted(lk.read_silver(spark, lake).select(*joins.SILVER_COLUMNS)) == _sorted(full)
+
+
+def test_a_cycle_without_new_orders_writes_nothing(spark, mini, tmp_path):
+    src = Sources(spark, mini)
+    lake = _loaded_lake(spark, src, str(tmp_path))
+    inc.append_commit(spark, lake, Batch(1020, 1021, 1060))
+    before = sorted(tmp_path.rglob("*"))
+    assert incremental.run_cycle(spark, src, lake) == (1060, None, None, None, True, 1060)
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_catch_up_resumes_after_its_last_committed_step(spark, mini, tmp_path, monkeypatch):
+    src = Sources(spark, mini)
+    lake = _loaded_lake(spark, src, str(tmp_path))
+    tables = (src.orders, src.order_details, src.customers, src.products)
+    merge = inc.merge_range
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(inc, "merge_range", lambda *a: merge(*a) if a[-1] == 1035 else _stop())
+        inc.catch_up(spark, *tables, lake, 15)
+    assert read_cursor(inc.read_control(spark, lake)) == 1035
+    assert lk.read_silver(spark, lake).agg(F.max("order_id")).first()[0] == 1035
+    steps = inc.catch_up(spark, *tables, lake, 15).collect()
+    assert [(r.start_key, r.end_key) for r in steps] == [(1036, 1050), (1051, 1060)]
+    full = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+    assert _sorted(lk.read_silver(spark, lake).select(*joins.SILVER_COLUMNS)) == _sorted(full)
+
+
+def test_catch_up_ends_with_the_first_failing_step(spark, mini, tmp_path):
+    src = Sources(spark, mini)
+    lake = _loaded_lake(spark, src, str(tmp_path))
+    lines = src.order_details.where("order_id != 1040")
+    steps = inc.catch_up(spark, src.orders, lines, src.customers, src.products, lake, 15).collect()
+    assert [(r.end_key, r.passed) for r in steps] == [(1035, True), (1050, False)]
+    assert read_cursor(inc.read_control(spark, lake)) == 1035
+
+
+def test_blocks_widen_with_the_order_numbers(spark, mini, tmp_path):
+    src = Sources(spark, mini)
+    silver = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+    lake = lk.Lake(str(tmp_path), key_block=10)
+    wide = silver.withColumn("order_id", F.col("order_id") * 1000)
+    assert lk.fit_key_block(lake, silver) == 10
+    assert (1060 - 1001) * 1000 / lk.fit_key_block(lake, wide) <= lk.MAX_BLOCKS
+    lk.write_silver(lake, wide)
+    inc.merge_range(spark, lake, wide, 1_020_000, 1_030_000)
+    assert _sorted(lk.read_silver(spark, lake)) == _sorted(wide)
 
 
 def test_batches_add_up_to_full_build(spark, mini):

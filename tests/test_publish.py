@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import fixtures
 from saleslake.operators import marts, quality
-from saleslake.plans import publish
+from saleslake.plans import full_load, publish
 from saleslake.sources import lake as lk
 from saleslake.sources.tables import Sources
 from saleslake.operators import joins
@@ -31,25 +31,55 @@ def test_gate_passes_clean_marts_and_stops_at_first_failure(spark, silver):
     assert [(r["mart"], r["rule"], r["passed"]) for r in rows][-1] == (
         "sales_by_product", "non_negative", False)
     assert len(rows) == 13
+    early = dict(built)
+    early["sales_by_country"] = built["sales_by_country"].withColumn("total_sales", F.lit(None).cast("double"))
+    rows = quality.gate_report(early).collect()
+    assert len(rows) < 13 and [r["passed"] for r in rows] == [True] * (len(rows) - 1) + [False]
 
 
 def test_publish_all_or_nothing(spark, silver, tmp_path):
     lake = lk.Lake(str(tmp_path))
     ok = publish.gold_refresh_publish(spark, silver, lake).collect()
     assert all(r["published"] for r in ok)
-    before = lk.read_parquet(spark, lake.published("sales_by_country")).count()
+    before = lk.read_mart(spark, lake, "sales_by_country").count()
     dirty = silver.unionByName(silver.limit(1).withColumn("customer_country", F.lit(None).cast("string")))
     failed = publish.gold_refresh_publish(spark, dirty, lake).collect()
     assert not any(r["published"] for r in failed)
-    assert lk.read_parquet(spark, lake.published("sales_by_country")).count() == before
+    assert lk.read_mart(spark, lake, "sales_by_country").count() == before
 
 
 def test_version_switch_is_one_step(spark, silver, tmp_path):
     lake = lk.Lake(str(tmp_path))
     first = publish.publish_version(spark, silver, lake).collect()
     assert all(r["current"] for r in first)
-    v1 = publish.current_version(spark, lake)
+    published = lk.read_current(spark, lake).marts
+    assert published == {r["mart"]: r["version"] for r in first}
     dirty = silver.withColumn("quantity", F.lit(-1).cast("bigint"))
     second = publish.publish_version(spark, dirty, lake).collect()
     assert not any(r["current"] for r in second)
-    assert publish.current_version(spark, lake) == v1
+    assert lk.read_current(spark, lake).marts == published
+
+
+def test_a_stop_before_the_switch_leaves_all_earlier_marts(spark, silver, tmp_path, monkeypatch):
+    lake = lk.Lake(str(tmp_path))
+    publish.gold_refresh_publish(spark, silver, lake)
+    before = {m: sorted(lk.read_mart(spark, lake, m).collect()) for m in ("sales_by_month", "sales_by_product")}
+
+    def stop(*args):
+        raise OSError("the job stops here")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(lk, "write_text_once", stop)
+        publish.gold_refresh_publish(spark, silver.where("order_id < 1010"), lake)
+    assert before == {m: sorted(lk.read_mart(spark, lake, m).collect()) for m in before}
+
+
+def test_the_newest_audited_run_is_promoted(spark, silver, tmp_path):
+    lake = lk.Lake(str(tmp_path))
+    for run, top in (("a", 1010), ("b", 1020), ("c", 1030)):
+        full_load.silver_to_gold(spark, silver.where(F.col("order_id") < top), lake, run)
+    (tmp_path / "gold" / "sales_by_month" / "run=c" / "_SUCCESS").unlink()
+    chosen = publish.promote_audited_runs(spark, lake).collect()
+    assert len(chosen) == 3
+    assert lk.read_current(spark, lake).marts == {
+        "sales_by_country": "c", "sales_by_month": "b", "sales_by_product": "c"}
