@@ -73,3 +73,20 @@ SELECT ch.mart, ch.dataset, count(DISTINCT r.file_path)::BIGINT AS parts,
        coalesce(sum(r.size_bytes), 0)::BIGINT AS bytes
 FROM ch LEFT JOIN r ON ch.dataset = r.dataset WHERE rn = 1 GROUP BY ch.mart, ch.dataset
 """
+
+
+def lake_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lake folders that a newer complete run has replaced and that can be removed."""
+    return files.replaced_runs(Sources(spark, source_dir).lake_files, keep=("incremental", "sales_batches"))
+
+
+LAKE_CLEANUP_SQL = "WITH audit AS (" + AUDIT_DATASET_FILES_SQL + """),
+f AS (SELECT dataset, file_path, max(size_bytes) AS size, max(modified_at) AS latest
+      FROM lake_files WHERE contains(dataset, '/run=') GROUP BY ALL),
+d AS (SELECT dataset, split_part(dataset, '/run=', 1) AS series, count(*) AS files,
+             sum(size)::BIGINT AS bytes, max(latest) AS latest FROM f GROUP BY ALL)
+SELECT dataset, files, bytes FROM d
+WHERE NOT ends_with(series, '/incremental') AND NOT ends_with(series, '/sales_batches')
+  AND EXISTS (SELECT 1 FROM d n JOIN audit a ON a.dataset = n.dataset AND a.verdict = 'ok'
+              WHERE n.series = d.series AND (n.latest, n.dataset) > (d.latest, d.dataset))
+"""

@@ -15,6 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.jobs.sql import LINE_CENTS_SQL
 from saleslake.operators import joins
 from saleslake.operators import versions as ver
 from saleslake.operators.cursor import between, bounded_batches, chosen_batch, in_range, next_batch, read_cursor
@@ -300,3 +301,38 @@ def bronze_orders_upsert(spark: SparkSession, source_dir: str,
         merged = ver.upsert(current, changes).checkpoint(eager=True)
         lk.write_snapshot(lake, "orders", merged)
     return lk.read_snapshot(spark, lake, "orders").select(*orders.columns)
+
+
+def missed_changes_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restate Silver for orders changed after their batch was committed; their new rows.
+
+    Each line of such an order takes customer, employee and date from the order's
+    newest version.  The marts are built again from the restated Silver.
+    """
+    src = Sources(spark, source_dir)
+    lake = _lake(spark, "repair")
+    lk.write_silver(lake, joins.silver_lines(src.order_details, src.orders, src.customers, src.products))
+    newest = ver.current_orders(src.orders, src.table("order_changes"))
+    changed = newest.join(ver.missed_changes(newest, src.load_batches), "order_id", "left_semi").checkpoint()
+    lines = src.order_details.join(changed, "order_id", "left_semi")
+    inc.restate_orders(spark, lake, changed, joins.silver_lines(lines, changed, src.customers, src.products))
+    silver = lk.read_silver(spark, lake)
+    publish.gold_refresh_publish(spark, silver, lake)
+    return silver.join(changed, "order_id", "left_semi").select(*joins.SILVER_COLUMNS)
+
+
+MISSED_CHANGES_REPAIR_SQL = f"""
+WITH v AS (SELECT *, 0 AS later FROM sales_orders UNION ALL SELECT *, 1 FROM order_changes),
+o AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC, later DESC) = 1),
+b AS (SELECT o.order_id, arg_max(recorded_at, (recorded_at, batch_id)) AS committed_at
+      FROM o JOIN load_batches l ON o.order_id BETWEEN start_key AND end_key
+      WHERE source_table = 'orders' AND status = 'committed' GROUP BY 1)
+SELECT d.order_id, d.product_id, o.customer_id, o.employee_id, o.order_date, c.company_name AS customer_name,
+       c.country AS customer_country, p.product_name, p.category_id, p.supplier_id, d.quantity, d.unit_price,
+       d.discount, CAST({LINE_CENTS_SQL} AS DOUBLE) AS line_total
+FROM order_details d
+JOIN o ON d.order_id = o.order_id
+JOIN b ON b.order_id = o.order_id AND o.modified_at > b.committed_at
+LEFT JOIN customers c ON o.customer_id = c.customer_id
+LEFT JOIN products p ON d.product_id = p.product_id
+"""

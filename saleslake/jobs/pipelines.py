@@ -18,6 +18,7 @@ from saleslake.jobs.sql import SILVER_CTE
 from saleslake.operators import joins, marts
 from saleslake.operators.cursor import read_cursor
 from saleslake.operators.relational import _union_all
+from saleslake.operators.versions import classify_lines
 from saleslake.plans import full_load, publish
 from saleslake.session import new_run_folder
 from saleslake.sources import lake as lk
@@ -247,15 +248,32 @@ def flat_parquet_sink(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split lines into valid and quarantined; write both; the quarantine as written."""
-    from saleslake.operators.versions import classify_lines
-
+    """Build Silver from the fit order lines; the others, as quarantined, with their first failing reason."""
     src = Sources(spark, source_dir)
     lake = _lake(spark, "quarantine")
-    classified = classify_lines(src.order_details, src.orders, src.products).checkpoint(eager=True)
-    valid = classified.where(F.col("reason").isNull()).drop("reason")
-    bad = classified.where(F.col("reason").isNotNull())
-    lk.write_replace(valid, f"{lake.root}/silver/order_lines_valid")
-    path = f"{lake.root}/quarantine/order_lines"
-    lk.write_replace(bad, path)
-    return lk.read_parquet(spark, path)
+    split_lines(src, lake)
+    return lk.read_parquet(spark, f"{lake.root}/order_lines/fit=false")
+
+
+def split_lines(src: Sources, lake: lk.Lake) -> None:
+    """Write fit and unfit order lines apart in one pass, then replace Silver by the fit ones."""
+    spark = src.spark
+    path = f"{lake.root}/order_lines"
+    classified = classify_lines(src.order_details, src.orders, src.products)
+    classified.withColumn("fit", F.col("reason").isNull()).write.mode("overwrite").partitionBy("fit").parquet(path)
+    for fit in ("true", "false"):  # a side without lines is still a readable table
+        if f"fit={fit}" not in lk.list_names(spark, path):
+            lk.write_replace(classified.limit(0), f"{path}/fit={fit}")
+    lines = lk.read_parquet(spark, f"{path}/fit=true")
+    lk.write_silver(lake, joins.silver_lines(lines, src.orders, src.customers, src.products))
+
+
+ORDER_LINE_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT d.order_id, d.product_id, d.unit_price, d.quantity, d.discount,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM sales_orders o WHERE o.order_id = d.order_id) THEN 'orphan_order'
+         WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = d.product_id) THEN 'orphan_product'
+         WHEN d.quantity IS NULL OR d.unit_price IS NULL OR d.discount IS NULL THEN 'missing_value'
+         WHEN d.quantity < 0 THEN 'negative_quantity' END AS reason
+  FROM order_details d) WHERE reason IS NOT NULL
+"""

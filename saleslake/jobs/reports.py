@@ -14,6 +14,7 @@ from saleslake.functions.money import (
     exact_line_amount,
     half_even_line_total,
     line_total_cents,
+    sum_amounts,
     to_double,
 )
 from saleslake.functions.text import full_name, trim_spaces
@@ -313,24 +314,6 @@ JOIN (SELECT order_id, max(modified_at) AS m FROM sales_orders GROUP BY order_id
 """
 
 
-def order_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined order lines with their first failing reason (no writes)."""
-    src = Sources(spark, source_dir)
-    return ver.classify_lines(src.order_details, src.orders, src.products).where(
-        F.col("reason").isNotNull())
-
-
-ORDER_LINE_QUARANTINE_SQL = """
-SELECT * FROM (
-  SELECT d.order_id, d.product_id, d.unit_price, d.quantity, d.discount,
-    CASE WHEN NOT EXISTS (SELECT 1 FROM sales_orders o WHERE o.order_id = d.order_id) THEN 'orphan_order'
-         WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = d.product_id) THEN 'orphan_product'
-         WHEN d.quantity IS NULL OR d.unit_price IS NULL OR d.discount IS NULL THEN 'missing_value'
-         WHEN d.quantity < 0 THEN 'negative_quantity' END AS reason
-  FROM order_details d) WHERE reason IS NOT NULL
-"""
-
-
 def cursor_missed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order versions written after the batch covering them was committed."""
     src = Sources(spark, source_dir)
@@ -535,10 +518,10 @@ SELECT 'order_details', count(*)::BIGINT,
 # ------------------------------------------------------------ flat extract pieces
 
 def flat_sales_rows(src: Sources) -> DataFrame:
-    """The flat extract's nine columns (before any write)."""
+    """The flat extract's nine columns, once all columns that it needs are there."""
+    quality.require_inputs({t: src.table(t) for t in joins.FLAT_INPUTS}, joins.FLAT_INPUTS)
     flat = joins.flat_sales_lines(src.orders, src.customers, src.employees, src.order_details,
                                   src.products)
-    quality.require_columns(flat, joins.FLAT_COLUMNS)
     dtype = flat.schema["order_date"].dataType
     return flat.select(
         "order_id", to_local_timestamp("order_date", dtype).alias("order_date"), "customer",
@@ -557,6 +540,7 @@ SELECT d.order_id, CAST(o.order_date AS TIMESTAMP) AS order_date, c.company_name
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flat extract's input contract, one row per required column."""
     src = Sources(spark, source_dir)
+    quality.require_inputs({t: src.table(t) for t in joins.FLAT_INPUTS}, joins.FLAT_INPUTS)
     flat = joins.flat_sales_lines(src.orders, src.customers, src.employees, src.order_details,
                                   src.products)
     report = quality.required_columns_report(spark, flat, joins.FLAT_COLUMNS)
@@ -812,3 +796,29 @@ SELECT product_id, product_name,
        CASE WHEN product_id = 38 THEN -10 ELSE units_sold END::BIGINT AS units_sold, total_sales
 FROM sales_by_product
 """
+
+
+def sales_by_team(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of every employee and of the whole team below them, through all levels."""
+    src = Sources(spark, source_dir)
+    own = _silver(src).groupBy(F.col("employee_id").alias("member_id")).agg(
+        sum_amounts("line_total").alias("own_sales"))
+    teams = relational.descendants(src.employees, "employee_id", "reports_to", "member_id").join(
+        own, "member_id", "left")
+    return teams.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("team_size"),
+        F.max(F.when(F.col("member_id") == F.col("employee_id"), F.col("own_sales"))).alias("own_sales"),
+        sum_amounts("own_sales").alias("team_sales"))
+
+
+SALES_BY_TEAM_SQL = "WITH RECURSIVE " + SILVER_CTE + """,
+team(employee_id, member_id) AS (
+  SELECT employee_id, employee_id FROM employees
+  UNION
+  SELECT t.employee_id, e.employee_id FROM team t JOIN employees e ON e.reports_to = t.member_id),
+own AS (SELECT employee_id, sum(line_cents) AS cents FROM silver GROUP BY 1)
+SELECT t.employee_id, count(*) AS team_size,
+       CAST(max(CASE WHEN t.member_id = t.employee_id THEN o.cents END) AS DOUBLE) AS own_sales,
+       CAST(sum(o.cents) AS DOUBLE) AS team_sales
+FROM team t LEFT JOIN own o ON o.employee_id = t.member_id GROUP BY 1
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BATCH_TABLES = ("orders", "order_details")
@@ -155,21 +155,40 @@ def bounded_batches(orders: DataFrame, cursor: int | None, max_ids: int) -> Data
 
 
 def covering_batches(keys: DataFrame, batches: DataFrame, key: str = "order_id",
-                     start: str = "start_key", end: str = "end_key",
-                     block: int | None = None) -> DataFrame:
+                     start: str = "start_key", end: str = "end_key") -> DataFrame:
     """Range join: each key row paired with every batch whose range covers it.
 
-    The join is an equi-join on a key block (``key div block``): each batch
-    range is listed once per block it touches, so no pair outside a shared
-    block is ever formed and no cross product is built.  The block width
-    defaults to the median batch width, which keeps the exploded batch list
-    a small multiple of the batch count.
+    A range is filed under blocks of its own size, the next power of two, of
+    which it touches at most two.  A key looks in the one block it lies in of
+    each size in use (mostly a few, at most 64).  So the join is an equi-join,
+    and neither a very wide range nor many narrow ones blow up either side.
     """
-    if block is None:
-        row = batches.agg(F.percentile_approx(F.col(end) - F.col(start) + 1, 0.5).alias("w")).first()
-        block = max(1, int(row["w"] or 1))
-    b = batches.where(F.col(start) <= F.col(end)).withColumn(
-        "__blk", F.explode(F.sequence(F.floor(F.col(start) / block), F.floor(F.col(end) / block))))
-    k = keys.withColumn("__blk", F.floor(F.col(key) / block))
-    joined = k.join(b, "__blk").where((F.col(key) >= F.col(start)) & (F.col(key) <= F.col(end)))
-    return joined.drop("__blk")
+    size, block = "__size", "__block"
+    filed = batches.where(F.col(start) <= F.col(end)).withColumn(
+        size, F.length(F.bin(F.col(end) - F.col(start))))
+    sizes = [F.lit(r[0]) for r in filed.select(size).distinct().collect()]
+
+    def block_of(c: str) -> Column:
+        return F.call_function("shiftright", F.col(c), F.col(size))
+
+    filed = filed.withColumn(block, F.explode(F.array_distinct(F.array(block_of(start), block_of(end)))))
+    looking = keys.withColumn(size, F.explode(F.array(*sizes).cast("array<int>"))).withColumn(block, block_of(key))
+    return (looking.join(filed, [size, block])
+            .where((F.col(key) >= F.col(start)) & (F.col(key) <= F.col(end))).drop(size, block))
+
+
+def batch_in_charge(batches: DataFrame) -> DataFrame:
+    """Disjoint key ranges ``(low, high)``, each with the batch that counts there.
+
+    Where batches overlap (reruns), the latest ``recorded_at`` wins, ties to the
+    larger ``batch_id``.
+    """
+    from saleslake.operators.relational import with_position
+
+    edges = batches.where(F.col("start_key") <= F.col("end_key")).select(
+        F.explode(F.array(F.col("start_key"), F.col("end_key") + 1)).alias("low")).distinct()
+    numbered = with_position(edges, [F.col("low")], "n")
+    following = numbered.select((F.col("n") - 1).alias("n"), (F.col("low") - 1).alias("high"))
+    winner = F.max_by(F.struct("batch_id", "recorded_at"), F.struct("recorded_at", "batch_id"))
+    return (covering_batches(numbered.join(following, "n"), batches, "low").groupBy("low", "high")
+            .agg(winner.alias("b")).select("low", "high", "b.*"))

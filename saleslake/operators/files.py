@@ -133,6 +133,28 @@ def publish_candidates(listing: DataFrame, marts: Sequence[str]) -> DataFrame:
     )
 
 
+def replaced_runs(listing: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Run folders that a newer complete run of their series has replaced: ``(dataset, files, bytes)``.
+
+    A series is the path before ``/run=``.  Its newest folder that passes the
+    audit stays, and so does everything newer, which may still be written.
+    Series whose last path segment is in ``keep`` hold different rows in every run
+    and are never listed.
+    """
+    series = F.substring_index("dataset", "/run=", 1)
+    runs = listing.where(F.col("dataset").contains("/run=") & ~F.substring_index(series, "/", -1).isin(*keep))
+    folders = (
+        runs.groupBy("dataset", "file_path")
+        .agg(F.max("size_bytes").alias("size"), F.max("modified_at").alias("modified_at"))
+        .groupBy("dataset")
+        .agg(F.count("file_path").alias("files"), F.sum("size").alias("bytes"),
+             F.max("modified_at").alias("latest"))
+        .select("*", series.alias("series"), F.struct("latest", "dataset").alias("age")))
+    complete = audit(runs).where("verdict = 'ok'").select("dataset")
+    newest = folders.join(complete, "dataset", "left_semi").groupBy("series").agg(F.max("age").alias("newest"))
+    return folders.join(newest, "series").where("age < newest").select("dataset", "files", "bytes")
+
+
 def list_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """List the files under each folder (recursively) through Hadoop's FileSystem.
 

@@ -44,6 +44,15 @@ FLAT_COLUMNS = [
     "quantity", "unit_price", "discount",
 ]
 
+# Columns that the flat join needs of each source table.
+FLAT_INPUTS = {
+    "sales_orders": ["order_id", "customer_id", "employee_id", "order_date"],
+    "customers": ["customer_id", "company_name"],
+    "employees": ["employee_id", "first_name", "last_name"],
+    "order_details": ["order_id", "product_id", "unit_price", "quantity", "discount"],
+    "products": ["product_id", "product_name"],
+}
+
 LINE_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "discount"]
 
 

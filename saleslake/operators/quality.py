@@ -38,6 +38,13 @@ def required_columns_report(spark, df: DataFrame, required: Sequence[str]) -> Da
     return spark.createDataFrame(rows, "position int, column_name string, present boolean")
 
 
+def require_inputs(tables: dict[str, DataFrame], required: dict[str, Sequence[str]]) -> None:
+    """Fail naming every column that the tables lack (case-sensitive; extra columns are allowed)."""
+    missing = [f"{t}.{c}" for t, columns in required.items() for c in columns if c not in tables[t].columns]
+    if missing:
+        raise QualityError("missing required columns: " + ", ".join(missing))
+
+
 def require_columns(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Fail naming every missing required column; return ``df`` unchanged."""
     present = set(df.columns)

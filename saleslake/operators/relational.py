@@ -137,6 +137,24 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
 
 
+def descendants(df: DataFrame, key: str, parent: str, name: str) -> DataFrame:
+    """Every ``key`` paired with itself and with all keys below it, as column ``name``.
+
+    Each step joins the pairs with themselves, which doubles the levels they
+    reach, until none is new.  So deep trees take few steps, and circles end.
+    """
+    nodes = df.select(key).where(F.col(key).isNotNull()).distinct()
+    links = df.select(F.col(parent).alias(key), F.col(key).alias(name)).join(nodes, key, "left_semi")
+    checkpoint_root(df.sparkSession)
+    pairs = nodes.select(key, F.col(key).alias(name)).unionByName(links).dropna().distinct().checkpoint()
+    known = 0
+    while (count := pairs.count()) > known:
+        known = count
+        below = pairs.select(F.col(key).alias(name), F.col(name).alias("__below"))
+        pairs = pairs.join(below, name).select(key, F.col("__below").alias(name)).distinct().checkpoint()
+    return pairs
+
+
 def head_by_position(df: DataFrame, n: int, name: str = "position") -> DataFrame:
     """Rows whose position is at most ``n``."""
     return df.where(F.col(name) <= F.lit(n))

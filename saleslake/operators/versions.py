@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.operators.cursor import covering_batches
+from saleslake.operators.cursor import batch_in_charge, covering_batches
 
 
 def latest_versions(df: DataFrame, key: str = "order_id", version: str = "modified_at") -> DataFrame:
@@ -43,16 +43,19 @@ def missed_changes(orders: DataFrame, load_batches: DataFrame) -> DataFrame:
     is the committed 'orders' batch whose inclusive range holds the number;
     among several, the latest commit wins, ties to the larger batch id.
     """
-    versions = orders.select("order_id", "modified_at").distinct()
-    batches = load_batches.where(
-        (F.col("source_table") == "orders") & (F.col("status") == "committed")
-    ).select("batch_id", "start_key", "end_key", "recorded_at")
-    pairs = covering_batches(versions, batches)
-    best = pairs.groupBy("order_id", "modified_at").agg(
-        F.max_by(F.struct("batch_id", "recorded_at"), F.struct("recorded_at", "batch_id")).alias("__b"))
-    return best.where(F.col("modified_at") > F.col("__b.recorded_at")).select(
-        "order_id", "modified_at", F.col("__b.batch_id").alias("batch_id"),
-        F.col("__b.recorded_at").alias("committed_at"))
+    batches = load_batches.where((F.col("source_table") == "orders") & (F.col("status") == "committed"))
+    return (
+        covering_batches(orders.select("order_id", "modified_at"), batch_in_charge(batches), start="low", end="high")
+        .where(F.col("modified_at") > F.col("recorded_at"))
+        .select("order_id", "modified_at", "batch_id", F.col("recorded_at").alias("committed_at"))
+        .distinct())
+
+
+def current_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per order: its newest version in either table, on a tie that of ``changes``."""
+    both = (orders.withColumn("__rank", F.struct("modified_at", F.lit(0)))
+            .unionByName(changes.withColumn("__rank", F.struct("modified_at", F.lit(1)))))
+    return latest_versions(both, version="__rank").drop("__rank")
 
 
 QUARANTINE_REASONS = ("orphan_order", "orphan_product", "missing_value", "negative_quantity")

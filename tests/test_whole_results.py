@@ -12,8 +12,9 @@ from conftest import data_dir
 from saleslake.functions.money import exact_line_amount, line_total_cents
 from saleslake.jobs import files, incremental, pipelines, reports
 from saleslake.operators import joins
+from saleslake.operators.cursor import covering_batches
 from saleslake.operators.quality import QualityError
-from saleslake.operators.relational import with_position
+from saleslake.operators.relational import descendants, with_position
 from saleslake.plans import incremental as inc
 from saleslake.sources import lake as lk
 from saleslake.sources.tables import Sources
@@ -105,3 +106,40 @@ def test_a_passing_refresh_shows_the_whole_silver(spark, tmp_path):
         f"{source}/customers.parquet")
     rows = pipelines.published_totals(spark, source).collect()
     assert len(rows) == 3 and all(r.published_total == r.silver_total > 0 for r in rows)
+
+
+def test_all_missing_input_columns_are_named_before_the_join(spark, mini):
+    src = Sources(spark, mini)
+    src._cache["customers"] = src.customers.drop("company_name")
+    src._cache["products"] = src.products.withColumnRenamed("product_name", "Product_Name")
+    with pytest.raises(QualityError, match="customers.company_name, products.product_name"):
+        reports.flat_sales_rows(src)
+
+
+def test_fit_lines_go_onward_to_silver(spark, mini, tmp_path):
+    src = Sources(spark, mini)
+    lake = lk.Lake(str(tmp_path))
+    pipelines.split_lines(src, lake)  # every line is fit
+    assert lk.read_silver(spark, lake).count() == reports.star_join_left(spark, mini).count()
+    unfit = spark.createDataFrame([(1001, 99, 1.0, 1, 0.0), (1001, 1, None, 1, 0.0)], fixtures.LINES_SCHEMA)
+    src._cache["order_details"] = unfit.unionByName(src.order_details.where("order_id = 1002"))
+    pipelines.split_lines(src, lake)
+    assert {r.order_id for r in lk.read_silver(spark, lake).collect()} == {1002}
+
+
+def test_ranges_of_all_widths_cover_their_keys(spark):
+    ranges = [(-5, 3), (0, 0), (7, 8), (1, 2**40), (63, 64), (9, 4)]
+    batches = spark.createDataFrame([(str(i), *r) for i, r in enumerate(ranges)],
+                                    "batch_id string, start_key bigint, end_key bigint")
+    keys = [-6, -5, 0, 3, 4, 7, 8, 9, 63, 64, 65, 2**40, 2**40 + 1]
+    got = covering_batches(spark.createDataFrame([(k,) for k in keys], "order_id bigint"), batches)
+    assert sorted((r.order_id, int(r.batch_id)) for r in got.collect()) == sorted(
+        (k, i) for k in keys for i, (low, high) in enumerate(ranges) if low <= k <= high)
+
+
+def test_descendants_end_in_circles_and_reach_all_levels(spark):
+    chain = [(i, i - 1) for i in range(1, 12)]  # 0 is unknown
+    people = spark.createDataFrame([*chain, (20, 21), (21, 20), (30, 30), (40, None)], "id long, boss long")
+    got = {(r.id, r.below) for r in descendants(people, "id", "boss", "below").collect()}
+    assert got == {(a, b) for a in range(1, 12) for b in range(a, 12)} | {
+        (a, b) for a in (20, 21) for b in (20, 21)} | {(30, 30), (40, 40)}
