@@ -21,6 +21,8 @@ from saleslake.llm import (
     sharding,
     toxicity,
     warc,
+    whitening,
+    word_lexicon,
 )
 from saleslake.llm.common import held_out, read_table
 from saleslake.session import new_run_folder
@@ -101,3 +103,23 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """The pieces of every document, and whether they decode to its text."""
     return merge_dropout.encode_pieces(read_table(spark, source_dir, "documents"), piece_model(), verify=True)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding on its 16 leading components, one row per component."""
+    rows, fit = whitening.whiten(read_table(spark, source_dir, "embeddings"))
+    explained = [] if fit is None else fit.explained.tolist()
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"),
+        F.lit(0 if fit is None else fit.vectors).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(0.0 if fit is None else fit.identity_error).alias("identity_error"))
+
+
+def word_token_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's word tokens and of what they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = word_lexicon.encode_words(read_table(spark, source_dir, "documents"), path)
+    return word_lexicon.decode_words(encoded, path).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
