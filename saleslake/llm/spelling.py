@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslake.llm.common import stage_table
+from saleslake.llm.common import small_batches, stage_table
 
 #: Letters fall into 32 classes for counting; letters that share a class only add candidates.
 CLASSES = 32
@@ -56,6 +56,11 @@ class _Words:
         ).reshape(-1, CLASSES).astype(np.float32 if self.length.max(initial=0) < 2000 else np.float64)
         self.squares = np.square(self.counts).sum(1, keepdims=True)
         self.starts = np.cumsum(self.length) - self.length
+        self.head, self.tail = (self._three(offset) for offset in (self.starts, self.starts + self.length - 3))
+
+    def _three(self, at: np.ndarray) -> np.ndarray:
+        """Three letters from each place on as one number."""
+        return sum(self.codes[(at + k).clip(0, max(len(self.codes) - 1, 0))].astype(np.int64) << 21 * k for k in range(3))
 
     def letters(self, at: np.ndarray, pad: int, from_end: bool) -> np.ndarray:
         """The first or last letters of the words, padded to one width."""
@@ -74,6 +79,11 @@ def one_edit_apart(a: str, b: str) -> bool:
     return a[at + (len(a) == len(b)):] == b[at + 1:]
 
 
+def _may_be_near(a: _Words, b: _Words, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which candidates agree in three letters at one end, as words of seven letters and more do after one edit."""
+    return (a.head[i] == b.head[j]) | (a.tail[i] == b.tail[j]) | (a.length[i] < 7) | (b.length[j] < 7)
+
+
 def _verified(a: _Words, b: _Words, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """Which candidates are one edit apart: what agrees at both ends leaves at most one letter over."""
     longer = np.maximum(a.length[i], b.length[j])
@@ -89,7 +99,7 @@ def _verified(a: _Words, b: _Words, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the words of each pair of tiles, in both directions."""
-    for batch in batches:
+    for batch in small_batches(batches, 1024):
         a, b = _Words(batch.column(0)), _Words(batch.column(1))
         left = np.hstack([a.counts, a.squares, np.ones_like(a.squares)])
         right = np.hstack([-2 * b.counts, np.ones_like(b.squares), b.squares])
@@ -101,12 +111,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             i, j = np.divmod(np.flatnonzero((rows @ columns.T).ravel() <= 2), max(len(columns), 1))
             if same_tile:
                 i, j = i[i < j], j[i < j]
-            found.append((i + a.ends[k], j + b.ends[k]))
-            waiting += len(i)
-            if waiting > 100_000 or k == last:
+            i, j = i + a.ends[k], j + b.ends[k]
+            likely = _may_be_near(a, b, i, j)
+            found.append((i[likely], j[likely]))
+            waiting += len(found[-1][0])
+            if waiting > 20_000 or k == last:
                 i, j = (np.concatenate(x) for x in zip(*found))
-                near = np.concatenate([np.zeros(0, bool), *(
-                    _verified(a, b, i[s:s + 50_000], j[s:s + 50_000]) for s in range(0, len(i), 50_000))])
+                near = _verified(a, b, i, j)
                 i, j = pa.array(i[near]), pa.array(j[near])
                 for one, other, p, q in ((a, b, i, j), (b, a, j, i)):
                     yield pa.RecordBatch.from_arrays(
