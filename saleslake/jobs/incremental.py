@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.jobs.sql import LINE_CENTS_SQL
+from saleslake.jobs.sql import LINE_CENTS_SQL, SILVER_CTE
 from saleslake.operators import joins
 from saleslake.operators import versions as ver
 from saleslake.operators.cursor import between, bounded_batches, chosen_batch, in_range, next_batch, read_cursor
@@ -166,16 +166,26 @@ def silver_batch_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver up to the cursor, merged with the batch up to the newest order."""
     src = Sources(spark, source_dir)
     lake = _lake(spark, "silver-merge")
+    _load_to_cursor(src, lake)
+    _merge_next_batch(src, lake)
+    return lk.read_silver(spark, lake).select(*joins.SILVER_COLUMNS)
+
+
+def _load_to_cursor(src: Sources, lake: lk.Lake) -> None:
+    """Silver as the committed batches left it."""
     w = read_cursor(src.load_batches)
-    full = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
     if w is not None:
-        lk.write_silver(lake, full.where(F.col("order_id") <= F.lit(w)))
+        lk.write_silver(lake, joins.silver_lines(
+            src.order_details.where(F.col("order_id") <= F.lit(w)), src.orders, src.customers, src.products))
+
+
+def _merge_next_batch(src: Sources, lake: lk.Lake) -> None:
+    spark, w = src.spark, read_cursor(src.load_batches)
     batch = next_batch(src.orders, w)
     if batch is not None:
         batch_rows = joins.silver_lines(in_range(src.order_details, w, batch.end_key), src.orders,
                                         src.customers, src.products)
         inc.merge_range(spark, lake, batch_rows, w, batch.end_key)
-    return lk.read_silver(spark, lake).select(*joins.SILVER_COLUMNS)
 
 
 def incremental_equals_full(spark: SparkSession, source_dir: str, max_ids: int = 5000) -> DataFrame:
@@ -269,7 +279,7 @@ def run_cycle(spark: SparkSession, src: Sources, lake: lk.Lake) -> tuple:
         return (w, b.batch_id, b.start_key, b.end_key, False, w)
     rows = joins.silver_lines(bl, src.orders, customers, products)
     new = inc.merged_blocks(spark, lake, lk.read_current(spark, lake), rows, w, b.end_key)
-    checks = publish.build_and_check(spark, lk.read_blocks(spark, lake, new.silver), lake)
+    checks = publish.build_and_check(spark, publish.current_marts(spark, lake, new), lake)
     if checks.all_passed:
         new = replace(new, marts=dict.fromkeys(MARTS, checks.run))
     else:
@@ -312,15 +322,38 @@ def missed_changes_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     lake = _lake(spark, "repair")
     lk.write_silver(lake, joins.silver_lines(src.order_details, src.orders, src.customers, src.products))
-    newest = ver.current_orders(src.orders, src.table("order_changes"))
-    changed = newest.join(ver.missed_changes(newest, src.load_batches), "order_id", "left_semi").checkpoint()
-    lines = src.order_details.join(changed, "order_id", "left_semi")
-    inc.restate_orders(spark, lake, changed, joins.silver_lines(lines, changed, src.customers, src.products))
+    changed = _repair_missed_changes(src, lake)
     silver = lk.read_silver(spark, lake)
     publish.gold_refresh_publish(spark, silver, lake)
     return silver.join(changed, "order_id", "left_semi").select(*joins.SILVER_COLUMNS)
 
 
+def _repair_missed_changes(src: Sources, lake: lk.Lake) -> DataFrame:
+    """Restate the orders that changed after their batch was committed; returns their newest versions."""
+    newest = ver.current_orders(src.orders, src.table("order_changes"))
+    changed = newest.join(ver.missed_changes(newest, src.load_batches), "order_id", "left_semi").checkpoint()
+    lines = src.order_details.join(changed, "order_id", "left_semi")
+    inc.restate_orders(src.spark, lake, changed, joins.silver_lines(lines, changed, src.customers, src.products))
+    return changed
+
+
+def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published marts after Silver gained a batch and orders were restated.
+
+    Each refresh reads only the Silver blocks that changed since the last one and
+    publishes all three marts or none.  Returns the rows of the marts in one table.
+    """
+    src = Sources(spark, source_dir)
+    lake = _lake(spark, "gold-incremental")
+    _load_to_cursor(src, lake)
+    publish.refresh_marts(spark, lake)
+    _merge_next_batch(src, lake)
+    publish.refresh_marts(spark, lake)
+    _repair_missed_changes(src, lake)
+    publish.refresh_marts(spark, lake)
+    return publish.all_marts(spark, lake)
+
+
 MISSED_CHANGES_REPAIR_SQL = f"""
 WITH v AS (SELECT *, 0 AS later FROM sales_orders UNION ALL SELECT *, 1 FROM order_changes),
 o AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC, later DESC) = 1),
@@ -336,3 +369,23 @@ JOIN b ON b.order_id = o.order_id AND o.modified_at > b.committed_at
 LEFT JOIN customers c ON o.customer_id = c.customer_id
 LEFT JOIN products p ON d.product_id = p.product_id
 """
+
+GOLD_INCREMENTAL_REFRESH_SQL = f"""
+WITH fixed AS ({MISSED_CHANGES_REPAIR_SQL}), {SILVER_CTE},
+now AS (
+  SELECT customer_country, order_date, product_id, product_name, quantity, CAST(line_total AS DECIMAL(38,2)) AS cents
+  FROM (SELECT * FROM fixed UNION ALL
+        SELECT * EXCLUDE line_cents FROM silver
+        WHERE order_id <= (SELECT max(order_id) FROM sales_orders)
+          AND order_id NOT IN (SELECT order_id FROM fixed)))
+SELECT 'sales_by_country' AS mart, customer_country, NULL AS year, NULL AS month, NULL AS product_id,
+       NULL AS product_name, NULL AS units_sold, CAST(sum(cents) AS DOUBLE) AS total_sales
+FROM now GROUP BY customer_country
+UNION ALL
+SELECT 'sales_by_month', NULL, year(order_date), month(order_date), NULL, NULL, NULL, CAST(sum(cents) AS DOUBLE)
+FROM now GROUP BY year(order_date), month(order_date)
+UNION ALL
+SELECT 'sales_by_product', NULL, NULL, NULL, product_id, product_name, CAST(sum(quantity) AS BIGINT),
+       CAST(sum(cents) AS DOUBLE)
+FROM now GROUP BY product_id, product_name
+"""

@@ -211,7 +211,7 @@ def lake_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = full_load.bronze_to_silver(spark, b["orders"], b["order_details"], b["customers"],
                                         b["products"], lake).silver
     status["bronze_to_silver"] = "passed"
-    checks = publish.build_and_check(spark, silver, lake)
+    checks = publish.build_and_check(spark, marts.build_marts(silver, persist=True), lake)
     status["silver_to_gold"] = "passed" if all(checks.reconciled.values()) else "failed"
     status["gold_quality_gate"] = "passed" if all(checks.gate_passed.values()) else "failed"
     status["audit_dataset_files"] = "passed" if all(checks.audit_ok.values()) else "failed"

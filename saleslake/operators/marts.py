@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslake.functions.dates import calendar_month, calendar_year
-from saleslake.functions.money import sum_amounts
+from saleslake.functions.money import CENTS_DECIMAL, as_cents, sum_amounts, sum_cents
 
 MARTS = ("sales_by_country", "sales_by_month", "sales_by_product")
 
@@ -50,6 +50,46 @@ def sales_by_product(silver: DataFrame) -> DataFrame:
     )
 
 
+# The groupings of the marts and of the grand total, by grouping id: its bits follow the
+# columns, most significant first, and are set for columns that a grouping leaves out.
+GROUP_COLUMNS = ["customer_country", "year", "month", "product_id", "product_name"]
+GROUPINGS = {
+    "sales_by_country": 0b01111, "sales_by_month": 0b10011, "sales_by_product": 0b11100, "__total": 0b11111,
+}
+
+
+def mart_parts(silver: DataFrame) -> DataFrame:
+    """What each Silver block adds to each group of each mart, and to the grand total.
+
+    One row per ``version``, ``key_block``, ``mart`` and group, with exact sums; a
+    sum without any value is NULL.  The parts of several blocks add up to the marts of their
+    union, because the sums are exact.
+    """
+    rows = silver.select(
+        "version", "key_block", "customer_country", calendar_year("order_date").alias("year"),
+        calendar_month("order_date").alias("month"), "product_id", "product_name", "quantity",
+        as_cents("line_total").alias("cents"))
+    name = F.create_map(*[F.lit(x) for mart, gid in GROUPINGS.items() for x in (gid, mart)])
+    # Version and block are in every grouping, so their bits, the first ones, are never set.
+    block = ["version", "key_block"]
+    return rows.groupingSets(
+        [[*block, *MART_KEYS[m]] for m in MARTS] + [block], *block, *GROUP_COLUMNS,
+    ).agg(
+        F.element_at(name, F.grouping_id().cast("int")).alias("mart"),
+        F.sum("quantity").cast("bigint").alias("units_sold"), F.sum("cents").cast(CENTS_DECIMAL).alias("cents"))
+
+
+def marts_from_parts(parts: DataFrame) -> dict[str, DataFrame]:
+    """The marts and the grand total, as :func:`build_marts` gives them, from stored parts."""
+    built = {}
+    for mart in MARTS:
+        units = [F.sum("units_sold").cast("bigint").alias("units_sold")] if mart == "sales_by_product" else []
+        built[mart] = (parts.where(F.col("mart") == mart).groupBy(*MART_KEYS[mart])
+                       .agg(*units, sum_cents("cents").alias("total_sales")))
+    built["__total"] = parts.where(F.col("mart") == "__total").agg(sum_cents("cents").alias("silver_total"))
+    return built
+
+
 def build_marts(silver: DataFrame, persist: bool = False) -> dict[str, DataFrame]:
     """All three marts from one scan and one shuffle of Silver.
 

@@ -121,7 +121,14 @@ def silver_to_gold(spark: SparkSession, silver: DataFrame, lake: lk.Lake, run: s
     whose small result is cached for the reconciliation and the writes.
     If any mart does not reconcile, nothing is written and the job fails.
     """
-    built = marts.build_marts(silver, persist=True)
+    return write_marts(marts.build_marts(silver, persist=True), lake, run)
+
+
+def write_marts(built: dict[str, DataFrame], lake: lk.Lake, run: str) -> GoldBuild:
+    """Reconcile the marts with the grand total built with them, then write all three as one run.
+
+    If any mart does not reconcile, nothing is written and the job fails.
+    """
     recon = marts.reconcile(built["__total"], built)
     rows = recon.collect()
     bad = [r for r in rows if not r["ok"]]

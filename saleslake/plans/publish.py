@@ -17,10 +17,17 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.money import sum_amounts
 from saleslake.operators import files, quality
+from saleslake.operators import marts as mt
 from saleslake.operators.marts import MARTS
-from saleslake.plans.full_load import silver_to_gold
+from saleslake.plans.full_load import write_marts
 from saleslake.sources import lake as lk
 
+#: Stored parts of the marts, without the block that their folder names.
+MART_PART_SCHEMA = """
+    customer_country string, year int, month int, product_id long, product_name string, mart string,
+    units_sold long, cents decimal(38,2)
+"""
+
 
 @dataclass
 class MartChecks:
@@ -54,15 +61,46 @@ def gate_marts(marts: dict[str, DataFrame]) -> tuple[list, dict[str, bool]]:
     return rows, passed
 
 
-def build_and_check(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> MartChecks:
-    """Build, reconcile and write the marts, then gate and audit what was written."""
+def current_marts(spark: SparkSession, lake: lk.Lake, current: lk.Current) -> dict[str, DataFrame]:
+    """The marts of the Silver that ``current`` names, reading only blocks that are new to them.
+
+    Block folders never change once they are written.  So what a block adds to
+    the marts is stored once, under the block's own name, and a change of Silver
+    costs a read of the blocks it wrote plus a sum of small stored parts.
+    """
+    known = {f"{v}/{n}" for v in sorted({f.partition("/")[0] for f in current.silver})
+             for n in lk.list_names(spark, f"{lake.mart_parts}/{v}")}
+    new = [f for f in current.silver if f not in known]
+    if new:  # each block's folder appears as a whole, so a stop leaves none half written
+        (mt.mart_parts(lk.read_versions(spark, lake, new)).repartition("version", "key_block")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version", "key_block").parquet(lake.mart_parts))
+    if not current.silver:
+        return mt.marts_from_parts(spark.createDataFrame([], MART_PART_SCHEMA))
+    return mt.marts_from_parts(spark.read.schema(MART_PART_SCHEMA).parquet(
+        *[f"{lake.mart_parts}/{f}" for f in current.silver]))
+
+
+def refresh_marts(spark: SparkSession, lake: lk.Lake) -> str:
+    """Publish the marts of the current Silver, all three or none; returns their run.
+
+    Each mart must reconcile with the Silver total first, or the job stops.  Only
+    Silver blocks written since the last refresh are read, and doing it again
+    changes no mart.
+    """
+    current = lk.read_current(spark, lake)
+    run = new_run_id()
+    write_marts(current_marts(spark, lake, current), lake, run)
+    lk.switch_current(spark, lake, replace(current, marts=dict.fromkeys(MARTS, run)))
+    return run
+
+
+def build_and_check(spark: SparkSession, built: dict[str, DataFrame], lake: lk.Lake) -> MartChecks:
+    """Reconcile and write built marts, then gate and audit what was written."""
     run = new_run_id()
     try:
-        gold = silver_to_gold(spark, silver, lake, run)
+        gold = write_marts(built, lake, run)
     except quality.QualityError:
-        from saleslake.operators import marts as mt
-
-        built = mt.build_marts(silver)
         recon = mt.reconcile(built["__total"], built).collect()
         return MartChecks(run, {r["mart"]: r["mart_rows"] for r in recon},
                           {r["mart"]: bool(r["ok"]) for r in recon}, [],
@@ -109,14 +147,14 @@ def refresh_report(spark: SparkSession, checks: MartChecks, published: bool) ->
 
 def gold_refresh_publish(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> DataFrame:
     """Rebuild Gold from Silver, gate and audit it, publish all marts or none."""
-    checks = build_and_check(spark, silver, lake)
+    checks = build_and_check(spark, mt.build_marts(silver, persist=True), lake)
     published = publish_marts(spark, lake, checks)
     return refresh_report(spark, checks, published)
 
 
 def publish_version(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> DataFrame:
     """Write all marts as one new version (a run); make it current only if all pass."""
-    checks = build_and_check(spark, silver, lake)
+    checks = build_and_check(spark, mt.build_marts(silver, persist=True), lake)
     current = publish_marts(spark, lake, checks)
     rows = []
     for m in MARTS:
@@ -127,6 +165,13 @@ def publish_version(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> Da
         rows, "version string, mart string, mart_rows bigint, passed boolean, current boolean")
 
 
+def all_marts(spark: SparkSession, lake: lk.Lake) -> DataFrame:
+    """The rows of the three published marts in one table; columns that a mart doesn't have are NULL."""
+    parts = [lk.read_mart(spark, lake, m).withColumn("mart", F.lit(m)) for m in MARTS]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        "mart", *mt.GROUP_COLUMNS, "units_sold", "total_sales")
+
+
 def published_totals(spark: SparkSession, silver: DataFrame, lake: lk.Lake) -> DataFrame:
     """The exact total of each published mart beside the total of Silver."""
     total = silver.agg(sum_amounts("line_total").alias("silver_total"))

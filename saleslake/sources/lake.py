@@ -7,6 +7,7 @@
     {root}/silver/sales_fact/version={v}/key_block={n}/   blocks of the Silver fact
     {root}/silver_batches/batch_id={s_e}/                 batch Silver candidates
     {root}/gold/{mart}/run={run}/                         written Gold runs
+    {root}/mart_parts/version={v}/key_block={n}/          what each Silver block adds to the marts
     {root}/current/{seq}                                  what readers see; the last entry counts
     {root}/control/load_batches/                          appended cursor commits
 
@@ -72,6 +73,10 @@ class Lake:
     def silver_batch(self, batch_id: str) -> str:
         return self._p("silver_batches", f"batch_id={batch_id}")
 
+    @property
+    def mart_parts(self) -> str:
+        return self._p("mart_parts")
+
     def gold_run(self, run: str, mart: str) -> str:
         return self._p("gold", mart, f"run={run}")
 
@@ -197,12 +202,17 @@ def read_batch(spark: SparkSession, lake: Lake, table: str, start: int, end: int
     return read_parquet(spark, lake.bronze_batch(table, f"{start}_{end}"))
 
 
-def read_blocks(spark: SparkSession, lake: Lake, folders: list[str]) -> DataFrame:
-    """The Silver rows of some block folders, with their block column."""
+def read_versions(spark: SparkSession, lake: Lake, folders: list[str]) -> DataFrame:
+    """The Silver rows of some block folders, with the block and version that their folder names."""
     if not folders:
-        return spark.createDataFrame([], SILVER_SCHEMA)
+        return spark.createDataFrame([], f"{SILVER_SCHEMA}, version string")
     return (spark.read.schema(SILVER_SCHEMA).option("basePath", lake.silver)
-            .parquet(*[f"{lake.silver}/{f}" for f in folders]).drop("version"))
+            .parquet(*[f"{lake.silver}/{f}" for f in folders]))
+
+
+def read_blocks(spark: SparkSession, lake: Lake, folders: list[str]) -> DataFrame:
+    """The Silver rows of some block folders, with their block column."""
+    return read_versions(spark, lake, folders).drop("version")
 
 
 def read_silver_blocks(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -95,7 +95,7 @@ def test_a_cycle_that_stops_in_gold_changes_nothing(spark, mini, tmp_path, monke
     lake = _loaded_lake(spark, src, str(tmp_path))
     before = lk.read_current(spark, lake)
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(publish, "silver_to_gold", _stop)
+        patched.setattr(publish, "write_marts", _stop)
         incremental.run_cycle(spark, src, lake)
     assert lk.read_current(spark, lake) == before
     assert lk.read_silver(spark, lake).where("order_id > 1020").count() == 0
@@ -114,6 +114,38 @@ def test_a_cycle_without_new_orders_writes_nothing(spark, mini, tmp_path):
     assert sorted(tmp_path.rglob("*")) == before
 
 
+def test_marts_follow_silver_without_reading_unchanged_blocks(spark, mini, tmp_path):
+    src = Sources(spark, mini)
+    lake = lk.Lake(str(tmp_path), key_block=10)
+    silver = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+
+    def published_equal_a_full_build():
+        built = marts.build_marts(lk.read_silver(spark, lake))
+        for mart in marts.MARTS:
+            assert _sorted(lk.read_mart(spark, lake, mart)) == _sorted(built[mart])
+
+    publish.refresh_marts(spark, lake)  # an empty lake has empty marts
+    assert publish.all_marts(spark, lake).count() == 0
+    lk.write_silver(lake, silver.where("order_id <= 1040"))
+    publish.refresh_marts(spark, lake)
+    published_equal_a_full_build()
+    inc.merge_range(spark, lake, silver, 1040, 1060)
+    orders = src.orders.where("order_id in (1001, 1047)")
+    inc.restate_orders(spark, lake, orders, silver.where("order_id = 1001").withColumn("customer_country", F.lit("Chad")))
+    # Blocks that neither change wrote can no longer be read.
+    kept = {f for f in lk.read_current(spark, lake).silver if "key_block=102" in f or "key_block=103" in f}
+    assert kept
+    saved = {p: p.read_bytes() for f in kept for p in tmp_path.joinpath("silver", "sales_fact", f).iterdir()}
+    for path in saved:
+        path.write_bytes(b"")
+    for _ in range(2):
+        publish.refresh_marts(spark, lake)
+    for path, content in saved.items():
+        path.write_bytes(content)
+    published_equal_a_full_build()
+    assert lk.read_mart(spark, lake, "sales_by_country").where("customer_country = 'Chad'").count() == 1
+
+
 def test_catch_up_resumes_after_its_last_committed_step(spark, mini, tmp_path, monkeypatch):
     src = Sources(spark, mini)
     lake = _loaded_lake(spark, src, str(tmp_path))
