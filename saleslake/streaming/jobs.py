@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from saleslake.functions.money import line_total_cents, round_half_up_cents
 from saleslake.operators import joins
+from saleslake.sources.lake import list_names
 
 # Declared schema of arriving order-line files (never inferred).
 ORDER_LINE_SCHEMA = StructType([
@@ -26,6 +27,12 @@ ORDER_LINE_SCHEMA = StructType([
 ])
 
 
+# Order lines as hourly files deliver them.
+ARRIVAL_SCHEMA = StructType([
+    *ORDER_LINE_SCHEMA, StructField("file_name", StringType()), StructField("arrived_at", TimestampType()),
+])
+
+
 def read_arriving(spark: SparkSession, landing: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
@@ -48,6 +55,54 @@ def ingest_order_lines(spark: SparkSession, landing: str, bronze: str, checkpoin
     q.awaitTermination()
 
 
+def landed_lines(spark: SparkSession, table: str) -> DataFrame:
+    """The rows of a table that :func:`land_lines_once` writes."""
+    return spark.read.schema(ARRIVAL_SCHEMA).parquet(table).select(*ARRIVAL_SCHEMA.names)
+
+
+def land_lines_once(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                    remembered: str = "7 days", lateness: str = "1 day") -> None:
+    """Land one row per order and product, its earliest arrival, however often files are delivered again.
+
+    The stream's state holds the keys of arrivals of the last ``remembered`` time
+    or so; a watermark that trails the newest arrival by ``lateness`` closes older
+    ones.  A key that the state doesn't know may still have landed long ago, so
+    only such keys are looked up in the table, in the order numbers that the
+    micro-batch spans.  Arrivals come in order of ``arrived_at``, so what the
+    watermark drops has been delivered before.
+
+    Each micro-batch writes its own folder of the table.  One that is repeated
+    after a stop replaces that folder and doesn't see it, so it lands the same rows.
+    """
+    values = [c for c in ARRIVAL_SCHEMA.names if c not in ("order_id", "product_id")]
+    batch_time = F.current_timestamp()  # one value for all rows of a micro-batch, also when it is repeated
+    recent = (
+        read_arriving(spark, landing, ARRIVAL_SCHEMA).withColumn("batch_time", batch_time)
+        .withWatermark("arrived_at", lateness)
+        .groupBy(F.window("arrived_at", remembered), "order_id", "product_id")
+        .agg(F.min_by(F.struct(*values), "arrived_at").alias("first"),
+             F.min("batch_time").alias("since"), F.max("batch_time").alias("now")))
+
+    def land(batch: DataFrame, number: int) -> None:
+        # A micro-batch may span two windows, so its own keys are collapsed once more.
+        new = (batch.where("since = now").groupBy("order_id", "product_id")
+               .agg(F.min_by("first", "first.arrived_at").alias("first"))
+               .select("order_id", "product_id", "first.*").select(*ARRIVAL_SCHEMA.names).persist())
+        low, high = new.agg(F.min("order_id"), F.max("order_id")).first()
+        if low is not None:
+            rows = new
+            if list_names(batch.sparkSession, table):
+                known = batch.sparkSession.read.schema(ARRIVAL_SCHEMA).parquet(table).where(
+                    (F.col("batch") < number) & F.col("order_id").between(low, high))
+                rows = new.join(known, ["order_id", "product_id"], "left_anti").select(*ARRIVAL_SCHEMA.names)
+            rows.write.mode("overwrite").parquet(f"{table}/batch={number}")
+        new.unpersist()
+
+    q = (recent.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(land).trigger(availableNow=True).start())
+    q.awaitTermination()
+
+
 def country_sales_stream(spark: SparkSession, landing: str, orders: DataFrame, customers: DataFrame,
                          products: DataFrame, mart: str, checkpoint: str) -> None:
     """Keep the country mart current from arriving order lines.
@@ -74,9 +129,6 @@ def country_sales_stream(spark: SparkSession, landing: str, orders: DataFrame, c
     q.awaitTermination()
 
 
-ORDER_SCHEMA_FIELDS = ("order_id", "order_date", "modified_at")
-
-
 def monthly_sales_late_cutoff(spark: SparkSession, landing: str, order_schema: StructType,
                               order_details: DataFrame, sink: str, checkpoint: str,
                               allowed_lateness: str = "45 days") -> None:

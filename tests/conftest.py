@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("sales_orders", "order_details", "customers", "products", "employees",
-          "lake_files", "load_batches", "order_changes")
+          "lake_files", "load_batches", "order_changes", "order_line_arrivals")
 
 
 def data_dir(name: str) -> str:

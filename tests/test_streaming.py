@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from conftest import rows_of_spark
 from saleslake.streaming import jobs as stream
 
@@ -17,3 +19,40 @@ def test_ingest_exactly_once(spark, tmp_path):
     stream.ingest_order_lines(spark, landing, bronze, ckpt)
     got = sorted(rows_of_spark(spark.read.parquet(bronze)), key=str)
     assert got == sorted([tuple(r) for r in rows], key=str)
+
+
+def test_lines_delivered_again_land_once(spark, tmp_path):
+    def arrival(order, product, day, quantity=1):
+        at = dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+        return (order, product, None, quantity, 0.0, f"f{order}", at)
+
+    rounds = [
+        [arrival(1, 1, 0), arrival(1, 1, 0), arrival(2, 1, 0), arrival(2, 1, 1, 7), arrival(1, 1, 9, 8)],
+        [arrival(3, 1, 10), arrival(1, 1, 10, 9), arrival(2, 2, 11)],
+        [arrival(2, 1, 60, 5), arrival(9, 9, 60)],  # long after the watermark has passed the first delivery
+        [arrival(9, 9, 61, 3), arrival(1, 2, 61)],
+    ]
+    want = {(1, 1): 0, (2, 1): 0, (3, 1): 10, (2, 2): 11, (9, 9): 60, (1, 2): 61}
+    for split in (rounds, [sum(rounds, [])]):
+        root = tmp_path / f"rounds-{len(split)}"
+        landing, table, ckpt = (str(root / n) for n in ("in", "lines", "ck"))
+        for rows in [*split, split[0], []]:
+            spark.createDataFrame(rows, stream.ARRIVAL_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+            stream.land_lines_once(spark, landing, table, ckpt)
+        got = stream.landed_lines(spark, table).collect()
+        first = dt.datetime(2024, 1, 1)
+        assert {(r.order_id, r.product_id): (r.arrived_at.date() - first.date()).days for r in got} == want
+        assert len(got) == len(want) and {r.quantity for r in got} == {1}
+
+
+def test_a_repeated_micro_batch_lands_the_same_rows(spark, tmp_path):
+    rows = [(k, 1, 1.0, k, 0.0, "f", dt.datetime(2024, 1, 1 + k, tzinfo=dt.timezone.utc)) for k in range(4)]
+    landing, table, ckpt = (str(tmp_path / n) for n in ("in", "lines", "ck"))
+    for part in (rows[:2], rows[2:]):
+        spark.createDataFrame(part, stream.ARRIVAL_SCHEMA).write.mode("append").parquet(landing)
+        stream.land_lines_once(spark, landing, table, ckpt)
+    last = max(int(p.name) for p in (tmp_path / "ck" / "commits").iterdir() if p.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):  # as if the job had stopped before it recorded the micro-batch
+        (tmp_path / "ck" / "commits" / name).unlink(missing_ok=True)
+    stream.land_lines_once(spark, landing, table, ckpt)
+    assert sorted(r.order_id for r in stream.landed_lines(spark, table).collect()) == [0, 1, 2, 3]
