@@ -120,13 +120,15 @@ def score_quality(
 
     Trees are fitted to the statistics of at most ``max_fit_rows`` labelled
     documents outside the held-out fold.  Null and empty texts are scored by
-    their statistics, which are zeros.  Rows that share an id are scored each.
+    their statistics, which are zeros.  Rows that share an id are scored each;
+    an empty table gives an empty result.
     """
     stats = stage_table(document_statistics(docs, id_col, text_col), "quality-features")
     chosen = fitting_labels(labels.withColumnRenamed(label, "__label").select(id_col, "__label"),
                             id_col, "__label", max_fit_rows)
     fit = (stats.join(F.broadcast(chosen), id_col)
-           .orderBy(F.xxhash64(id_col), id_col).select("label", *FEATURES).toPandas())
+           .orderBy(F.xxhash64(id_col), id_col, *FEATURES).limit(max_fit_rows)
+           .select("label", *FEATURES).toPandas())
     forest = fit_forest(fit[list(FEATURES)].to_numpy(float), fit["label"].to_numpy(float))
     rows = stats.select(F.col(id_col).alias("id"), held_out(id_col).alias("held_out"), *FEATURES)
     out = StructType([rows.schema["id"], rows.schema["held_out"], StructField("score", DoubleType())])

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import zlib
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,6 +23,9 @@ from saleslake.session import new_run_folder
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Leading bits of a key's CRC-32 by which rows are picked before a shuffle.
+MARK_BITS = 26
+
 _shipped: set[str] = set()
 
 
@@ -103,3 +108,43 @@ def fitting_labels(labels: DataFrame, id_col: str, label: str, max_rows: int) ->
         .groupBy(id_col).agg(F.max(label).cast("int").alias("label"))
         .orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
     )
+
+
+def mark(rows: DataFrame, key: str) -> np.ndarray:
+    """One bit for each value of the first 26 bits of a key's CRC-32: whether a row has it.
+
+    The marks have 8 MB however many rows there are.  With more keys than bits
+    they let other rows pass too, which costs time and changes no result.
+    """
+    place = F.shiftright(F.crc32(F.col(key).cast("binary")), 32 - MARK_BITS)
+    words = (
+        rows.groupBy(F.shiftright(place, 5).alias("word"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits"))
+        .toPandas())
+    marks = np.zeros(1 << MARK_BITS - 5, np.uint32)
+    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return marks
+
+
+def marked(marks: np.ndarray, keys: Sequence[bytes]) -> pa.Array:
+    """Whether each key has its mark."""
+    place = np.array([zlib.crc32(k) for k in keys], np.int64) >> 32 - MARK_BITS
+    return pa.array((marks[place >> 5] >> (place % 32).astype(np.uint32)) & 1 == 1)
+
+
+def drop_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, digest: Column) -> DataFrame:
+    """``docs`` without the rows that ``verdicts`` rejects, columns as they are.
+
+    A row is known by its id and the digest of its text, so rows that share an
+    id are judged one by one.  ``verdicts`` has ``id``, ``digest`` and ``kept``
+    for every row.  Of rows that share both, one stays if any is kept.
+    """
+    rows = stage_table(
+        verdicts.groupBy("id", "digest").agg(F.count_if("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+        .where("kept = 0 or rows > 1").select(F.col("id").alias("__id"), F.col("digest").alias("__digest"), "kept"), "verdicts")
+    named = docs.withColumn("__text", digest)
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__digest"))
+    left = named.join(rows, same, "left_anti")
+    again = named.join(rows.where("kept > 0"), same, "left_semi")
+    one = again.withColumn("__id", F.col(f"`{id_col}`")).dropDuplicates(["__id", "__text"])
+    return left.select(docs.columns).unionByName(one.select(docs.columns))

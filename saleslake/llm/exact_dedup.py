@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleslake.llm.common import small_batches, stage_table
+from saleslake.llm.common import drop_rows, mark, marked, small_batches, stage_table
 from saleslake.session import new_run_folder
 
 #: Keep streaming state on disk, without reserving space ahead in every partition's store.
@@ -21,8 +21,6 @@ STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
-#: Leading bits of a digest's checksum by which rows are picked for the comparison of bytes.
-MARK_BITS = 26
 
 
 def lower_ascii(text: str | None) -> bytes:
@@ -34,21 +32,6 @@ def sha256(content: bytes) -> bytes:
     return hashlib.sha256(content).digest()
 
 
-def _marks(hits: DataFrame) -> np.ndarray:
-    """One bit for each value of the first 26 bits of a digest's CRC-32: whether a hit has it.
-
-    The marks have 8 MB however many hits there are.  With more hits than bits
-    they let other rows pass too, which costs time and changes no result.
-    """
-    place = F.shiftright(F.crc32("digest"), 32 - MARK_BITS)
-    words = (
-        hits.groupBy(F.shiftright(place, 5).alias("word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 32).cast("int"))).alias("bits")).toPandas())
-    marks = np.zeros(1 << MARK_BITS - 5, np.uint32)
-    marks[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return marks
-
-
 def _digests(docs: DataFrame, id_col: str, text_col: str, digest: Callable[[bytes], bytes],
              marks: np.ndarray | None = None) -> DataFrame:
     """id and digest of every row; with ``marks`` only of marked digests, and the content too."""
@@ -64,11 +47,9 @@ def _digests(docs: DataFrame, id_col: str, text_col: str, digest: Callable[[byte
             if shared is None:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.binary())], out.names)
                 continue
-            place = np.array([zlib.crc32(d) for d in digests], np.int64) >> 32 - MARK_BITS
-            marked = (shared.value[place >> 5] >> (place % 32).astype(np.uint32)) & 1
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(digests, pa.binary()), pa.array(contents, pa.binary())], out.names,
-            ).filter(pa.array(marked == 1))
+            ).filter(marked(shared.value, digests))
 
     return rows.mapInArrow(run, out)
 
@@ -146,7 +127,7 @@ def deduplicate(
     known = remember(spark, path, found.schema, new_run_folder(spark, "dedup-state"))
     judged = _judge(arrivals, known, "digest")
 
-    contents = _digests(docs, id_col, text_col, digest, _marks(known.where("group_size > 1")))
+    contents = _digests(docs, id_col, text_col, digest, mark(known.where("group_size > 1"), "digest"))
     mixed = stage_table(
         contents.select("digest", "content").distinct()
         .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("digest"),
@@ -163,17 +144,8 @@ def deduplicate(
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without rows whose text another row repeats; columns as they are.
 
-    Rows are told apart by id.  Rows that share an id and text are one document
-    and leave one row; rows without an id all stay.
+    One row of each group of equal texts stays, also if ids are null or repeated.
     """
-    judged = stage_table(deduplicate(docs, id_col, text_col).select(id_col, "kept"), "dedup-verdicts")
-    by_id = judged.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
-        F.count_if("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    repeated = stage_table(by_id.where("rows > 1 and kept > 0").select(id_col, "kept"), "dedup-repeated")
-    left = docs.join(by_id.where("kept = 0 or rows > 1").select(id_col), id_col, "left_anti")
-    if repeated.isEmpty():
-        return left.select(docs.columns)
-    again = docs.join(repeated.select(id_col), id_col, "left_semi")
-    same = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
-    return left.select(docs.columns).unionByName(
-        again.withColumn("__same", same).dropDuplicates([id_col, "__same"]).select(docs.columns))
+    judged = deduplicate(docs, id_col, text_col).select(F.col(f"`{id_col}`").alias("id"), "digest", "kept")
+    lower = F.translate(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), ascii_uppercase, ascii_lowercase)
+    return drop_rows(docs, judged, id_col, F.unhex(F.sha2(lower.cast("binary"), 256)))

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import os
 import re
-from array import array
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,68 +27,104 @@ CUTS = (
     (re.compile(" *[^ ]+| +"), re.compile("[^ ] ")),
 )
 _NEVER = float("inf")
-#: Chunks of up to so many characters are merged without a heap.
-SHORT = 48
-#: Encoded chunks that a worker keeps for each variant.
-CACHE = 150_000
+#: A chunk of n characters has at most 3 * (n - 1) candidate merges, so 64 bits decide all of a chunk
+#: of this length; longer ones take further bits and are merged with a heap.
+SHORT = 22
+#: Encoded chunks that a worker keeps.
+CACHE = 400_000
+#: Binary digits of the skip rate that count.
+DIGITS = 12
+#: Words whose bits are drawn at a time.
+SLICE = 1 << 16
+
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_MIX = np.uint64(0xD6E8FEB86659FD93)
+_DIGIT = np.arange(1, DIGITS + 1, dtype=np.uint64) * _MIX
+#: The lowest n bits.
+_LOW = np.array([(1 << n) - 1 for n in range(64)], np.uint64)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(32)) * _MIX
+    x = (x ^ x >> np.uint64(29)) * _MIX
+    return x ^ x >> np.uint64(32)
 
 
 class PieceEncoder:
     """Encodes with the pieces and merge order of a SentencePiece model of merge (BPE) type.
 
     Candidate merges wait in an agenda by rank.  With ``dropout`` above 0 each
-    one is skipped, when its turn comes, if the byte for its place in a keyed hash
-    of the word is below 256 times ``dropout``.  Characters without a piece become byte pieces, so
-    every segmentation decodes to the same text.
+    one is skipped with that probability when its turn comes.  A hash, keyed by
+    ``seed``, of the text, the word's place in it and the candidate's turn
+    decides, so a word is segmented in many ways across and within texts, and
+    the same text always alike.  Characters without a piece become byte pieces,
+    so every segmentation decodes to the same text.
     """
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         import sentencepiece
 
         m = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.limit, self.seed = round(dropout * 256), seed
+        self.rate, self.seed = round(dropout * (1 << DIGITS)), seed
         self.rank: dict[str, float] = {}
-        self.ids: dict[str, int] = {}
+        self.packed: dict[str, bytes] = {}  # each piece's id as it is stored
         self.bytes: list[bytes] = []
-        self.byte_ids = [0] * 256
+        self.byte_ids = [bytes(4)] * 256
         for i in range(len(m)):
             piece = m.id_to_piece(i)
             if m.is_byte(i):
-                self.byte_ids[int(piece[3:5], 16)] = i
+                self.byte_ids[int(piece[3:5], 16)] = np.int32(i).tobytes()
                 self.bytes.append(bytes([int(piece[3:5], 16)]))
             elif m.is_control(i) or m.is_unknown(i) or m.is_unused(i):
                 self.bytes.append(b"")
             else:
                 self.rank[piece.replace("▁", " ")] = -m.get_score(i)
-                self.ids[piece.replace("▁", " ")] = i
+                self.packed[piece.replace("▁", " ")] = np.int32(i).tobytes()
                 self.bytes.append(piece.replace("▁", " ").encode())
         whole = [chunk for chunk, cut in CUTS if not any(map(cut.search, self.rank))]
         if not whole:
             raise ValueError("the model has pieces that go on after a word's end")
         self.chunks = whole[0].findall
-        self.known: defaultdict[int, dict[str, bytes]] = defaultdict(dict)
+        self.known: dict[tuple[str, int], bytes] = {}
+        self.turns: dict[str, int] = {}  # how many candidates of a chunk usually count
+
+    def skips(self, keys: np.ndarray) -> np.ndarray:
+        """64 bits for each key, each of them set with the probability of a skip."""
+        bits = np.zeros(len(keys), np.uint64)
+        for digit in range(DIGITS):
+            if self.rate >> digit:
+                drawn = _mixed(keys + _DIGIT[digit])
+                bits = drawn | bits if self.rate >> digit & 1 else drawn & bits
+            elif bits.any():
+                bits &= _mixed(keys + _DIGIT[digit])
+        return bits
 
-    def _merge_short(self, chunk: str, noise: bytes) -> list[str]:
-        """The pieces of a short chunk; its agenda is a list with the rank of each pair of neighbours."""
-        rank, limit = self.rank.get, self.limit
-        parts, starts = list(chunk), list(range(len(chunk) + 1))
+    def merge_short(self, chunk: str, skips: int) -> tuple[list[str], int]:
+        """The pieces of a short chunk and the number of candidates whose turn came.
+
+        The agenda is a list with the rank of each pair of neighbours.
+        """
+        rank, turn = self.rank.get, 0
+        parts = list(chunk)
         agenda = [rank(a + b, _NEVER) for a, b in pairwise(parts)]
-        while agenda and (least := min(agenda)) < _NEVER:
+        agenda.append(_NEVER)  # for the last part, which has no right neighbour
+        while (least := min(agenda)) < _NEVER:
             i = agenda.index(least)
-            if noise[5 * starts[i] + starts[i + 2] & 63] < limit:
+            turn += 1
+            if skips >> turn - 1 & 1:
                 agenda[i] = _NEVER
                 continue
-            parts[i] += parts.pop(i + 1)
-            del starts[i + 1], agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank(parts[i] + parts[i + 1], _NEVER)
+            del agenda[i]
+            part = parts[i] = parts[i] + parts.pop(i + 1)
+            if i + 1 < len(parts):
+                agenda[i] = rank(part + parts[i + 1], _NEVER)
             if i:
-                agenda[i - 1] = rank(parts[i - 1] + parts[i], _NEVER)
-        return parts
+                agenda[i - 1] = rank(parts[i - 1] + part, _NEVER)
+        return parts, turn
 
-    def _merge_long(self, chunk: str, noise: bytes) -> list[str]:
-        """The same pieces with a heap as agenda, for chunks of any length."""
-        rank, end = self.rank, len(chunk)
+    def merge_long(self, chunk: str, skips: bytes) -> list[str]:
+        """The same pieces with a heap as agenda and one byte for each turn, for chunks of any length."""
+        rank, end, turns = self.rank, len(chunk), iter(skips)
         size = [1] * end  # characters of the symbol that starts here; 0: merged into one before
         before = list(range(-1, end - 1))
         agenda: list[tuple[float, int, int, int]] = []
@@ -110,7 +143,7 @@ class PieceEncoder:
             _, left, right, stop = heapq.heappop(agenda)
             if left + size[left] != right or not size[right] or right + size[right] != stop:
                 continue  # one of the two has changed since
-            if noise[5 * left + stop & 63] < self.limit:
+            if next(turns):
                 continue
             size[left], size[right] = stop - left, 0
             if stop < end:
@@ -120,28 +153,49 @@ class PieceEncoder:
                 propose(before[left])
         return [chunk[i:i + n] for i, n in enumerate(size) if n]
 
-    def _segment(self, chunk: str, variant: int) -> bytes:
-        """Piece ids of one chunk."""
-        noise = hashlib.blake2b(chunk.encode(), key=b"%d %d" % (self.seed, variant)).digest()
-        merge = self._merge_short if len(chunk) <= SHORT else self._merge_long
-        ids: list[int] = []
-        for piece in merge(chunk, noise):
-            found = self.ids.get(piece)
-            if found is None:
-                ids.extend(self.byte_ids[b] for b in piece.encode())
-            else:
-                ids.append(found)
-        return array("i", ids).tobytes()
+    def _ids(self, pieces: list[str]) -> bytes:
+        try:
+            return b"".join([self.packed[p] for p in pieces])
+        except KeyError:
+            return b"".join([self.packed.get(p) or b"".join([self.byte_ids[b] for b in p.encode()]) for p in pieces])
+
+    def _encode_long(self, chunk: str, key: np.uint64) -> bytes:
+        words = np.arange(3 * len(chunk) // 64 + 1, dtype=np.uint64)
+        skips = self.skips(_mixed(key + words * _STEP))
+        return self._ids(self.merge_long(chunk, np.unpackbits(skips.view(np.uint8)).tobytes()))
+
+    def _encode_short(self, chunk: str, skips: int) -> bytes:
+        """Encode a chunk that isn't known with these skips, and keep the result for the same first skips."""
+        pieces, turns = self.merge_short(chunk, skips)
+        ids = self._ids(pieces)
+        if len(self.known) < CACHE:  # frequent chunks come early
+            plain = not skips & (1 << turns) - 1
+            usual = max(self.turns.get(chunk, 0), turns) if plain else self.turns.get(chunk, turns)
+            self.turns[chunk] = usual
+            if plain:
+                self.known[chunk, 0] = ids
+            elif turns <= usual + 1:
+                self.known[chunk, skips & (2 << usual) - 1] = ids
+        return ids
 
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        """Piece ids of a text.  Texts with different variants drop different merges."""
+    def encode(self, text: str) -> np.ndarray:
+        """Piece ids of a text."""
         chunks = self.chunks(" " + text) if text else []
-        known = self.known[variant]
-        new = {chunk: self._segment(chunk, variant) for chunk in set(chunks).difference(known)}
-        if len(known) < CACHE:  # frequent chunks come early, so those that come later are encoded each time
-            known.update(new)
-            new = known
-        return np.frombuffer(b"".join([known.get(c) or new[c] for c in chunks]), np.int32)
+        start = np.uint64(xxhash.xxh3_64_intdigest(text.encode(), self.seed))
+        out = []
+        for first in range(0, len(chunks), SLICE):
+            part = chunks[first:first + SLICE]
+            keys = _mixed(start + np.arange(first, first + len(part), dtype=np.uint64) * _STEP)
+            skips = self.skips(keys)
+            usual = np.fromiter(map(self.turns.get, part, repeat(0)), np.int64, len(part))
+            # One more candidate may count if one is skipped, and none of them does otherwise.
+            names = np.where(skips & _LOW[usual], skips & _LOW[usual + 1], np.uint64(0)).tolist()
+            found = list(map(self.known.get, zip(part, names)))
+            for i in [i for i, ids in enumerate(found) if ids is None]:
+                found[i] = (self._encode_short(part[i], int(skips[i])) if len(part[i]) <= SHORT
+                            else self._encode_long(part[i], keys[i]))
+            out.append(b"".join(found))
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""
@@ -165,17 +219,17 @@ def encode_pieces(
     model_path: str,
     dropout: float = 0.1,
     seed: int = 0,
-    variants: int = 2,
     verify: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """The id of each document with ``pieces``, the piece ids of its whole text.
 
-    Documents are dealt to ``variants`` by a hash of their text, and each variant
-    segments a word its own way; another ``seed`` gives other segmentations, the
-    same seed the same ones.  Null and empty texts have no pieces.  With
-    ``verify``, ``lossless`` says whether the pieces decode to the text.
+    Each candidate merge of each word is skipped with probability ``dropout``.
+    Another ``seed`` gives other segmentations, the same seed the same ones, and
+    equal texts are segmented alike.  Null and empty texts have no pieces.  With
+    ``verify``, ``lossless`` says whether the pieces decode to the text.  Rows
+    that share an id are encoded one by one; an empty table gives an empty result.
     """
     name = _ship_model(docs, model_path)
     rows = docs.select(
@@ -187,7 +241,7 @@ def encode_pieces(
         encoder = _load(name, dropout, seed)
         for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
-            pieces = [encoder.encode(t, xxhash.xxh32_intdigest(t) % variants) for t in texts]
+            pieces = [encoder.encode(t) for t in texts]
             ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
             columns = [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(pieces))]
             if verify:

@@ -107,7 +107,7 @@ def mix_sources(
         F.sum("words").over(Window.partitionBy("source").orderBy("place", "id")
                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     last = (
-        placed.where(F.col("bucket") == F.col("last_bucket"))
+        placed.where((F.col("bucket") == F.col("last_bucket")) & (F.col("size") > 0))
         .groupBy("source", "place", "id", "left").agg(F.sum("size").alias("words"))
         .withColumn("part", F.greatest(F.lit(0), F.least("words", F.col("left") - before)) / F.col("words"))
         .where("part > 0")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleslake.llm.common import map_texts, stage_table
+from saleslake.llm.common import drop_rows, map_texts, mark, marked, small_batches, stage_table
 
 NGRAM = 5
 #: Different texts that one task compares with each other at a time, and their characters.
@@ -182,6 +182,18 @@ def connect(edges: DataFrame) -> DataFrame:
         edges = live.select("edge", "class").join(moves, "class").select("edge", F.col("next").alias("class")).distinct()
 
 
+def _texts(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key`` and ``text`` of the texts whose keys are ``wanted``; few others are shuffled."""
+    shared = keyed.sparkSession.sparkContext.broadcast(mark(wanted, "key"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield batch.filter(marked(shared.value, [k.encode() for k in batch.column(0).to_pylist()]))
+
+    rows = keyed.select("key", "text")
+    return rows.mapInArrow(run, rows.schema).groupBy("key").agg(F.first("text").alias("text"))
+
+
 def near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -195,15 +207,23 @@ def near_duplicates(
     n-grams is at least ``threshold``; classes are what links connect.  Returns
     the id of every row with ``class_id``, the smallest id of its class, and
     ``n_links``, the number of other rows linked to it.  Documents without words
-    have no links and are classes of their own.
+    have no links and are classes of their own.  Rows that share an id are
+    documents like others; a class whose rows all lack an id has a null
+    ``class_id``.  An empty table gives an empty result.
 
     Documents with equal sets are one text from here on, with a number of
-    copies.  Of all documents only band hashes are shuffled; buckets with one
+    copies.  Of all documents only hashes are shuffled; buckets with one
     text are dropped, as are buckets with the same members as another.  The
     texts left are compared on their full sets within their buckets.  A large
     bucket is cut into blocks, and each pair of blocks is compared by itself, so
     a task holds two blocks at most, and counts leave it instead of pairs.
     """
+    return _judge(docs, threshold, recall, id_col, text_col).select(
+        F.col("id").alias(id_col), "class_id", "n_links")
+
+
+def _judge(docs: DataFrame, threshold: float, recall: float, id_col: str, text_col: str) -> DataFrame:
+    """For every row its id, the ``key`` of its text, class and links, and whether it is ``first`` in its class."""
     bands, rows = choose_bands(threshold, recall)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     keyed = docs.select(F.col(f"`{id_col}`").alias("id"), F.md5(text).alias("key"), text.alias("text"))
@@ -213,9 +233,9 @@ def near_duplicates(
         "near-signatures")
     classes = stage_table(
         signed.where("content is not null").groupBy("content").agg(
-            F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
+            F.min(F.struct(F.isnull("id").alias("none"), "id", "key")).alias("first_row"), F.count(F.lit(1)).alias("copies"),
             F.min(F.struct("key", "chars", "bands")).alias("sample"))
-        .select("content", "first_id", "copies", "sample.*")
+        .select("content", "first_row", "copies", "sample.*")
         .withColumn("class", F.monotonically_increasing_id()), "near-classes")
 
     entries = classes.select("class", "chars", F.posexplode("bands").alias("band", "bucket"))
@@ -233,9 +253,8 @@ def near_duplicates(
         .join(classes.select("class", "key", "copies"), "class"), "near-wanted")
 
     in_band = lambda i: F.get(F.filter("places", lambda p: p["band"] == i), F.lit(0))["bucket"]
-    texts = keyed.groupBy("key").agg(F.first("text").alias("text"))
     members = (
-        texts.join(wanted, "key")
+        _texts(keyed, wanted).join(wanted, "key")
         .withColumn("buckets", F.array(*[F.coalesce(in_band(i), F.lit(0)) for i in range(bands)]))
         .select("class", "copies", "text", "buckets", F.explode("places").alias("at"))
         .select("class", "copies", "text", "buckets", "at.*")
@@ -247,22 +266,28 @@ def near_duplicates(
 
     roots = connect(compared)
     links = compared.groupBy("class").agg(F.sum("links").alias("links"))
-    linked = classes.select("class", "first_id").join(roots, "class")
-    names = linked.groupBy("root").agg(F.min("first_id").alias("root_id"))
+    linked = classes.select("class", "first_row").join(roots, "class")
+    names = linked.groupBy("root").agg(F.min("first_row").alias("root_row"))
     found = stage_table(
-        classes.join(linked.join(names, "root").select("class", "root_id").join(links, "class"), "class", "left")
-        .select("content", F.coalesce("root_id", "first_id").alias("class_id"),
+        classes.join(linked.join(names, "root").select("class", "root_row").join(links, "class"), "class", "left")
+        .select("content", F.coalesce("root_row", "first_row").alias("first_row"),
                 (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "near-found")
-    return signed.select("id", "content").join(found, "content", "left").select(
-        F.col("id").alias(id_col),
-        F.when(F.col("content").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    wordless = F.col("content").isNull()
+    return signed.select("id", "key", "content").join(found, "content", "left").select(
+        "id", "key",
+        F.when(wordless, F.col("id")).otherwise(F.col("first_row.id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (wordless | F.col("id").eqNullSafe(F.col("first_row.id")) & (F.col("key") == F.col("first_row.key")))
+        .alias("first"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the document of the smallest id of each class of near duplicates; columns as they are.
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """``docs`` with one row of each class of near duplicates, that of the smallest id; columns as they are.
 
-    Rows without an id stay.
+    Rows that share an id are judged one by one.  Rows without words stay; of rows
+    with the same id and text one stays.
     """
-    copies = near_duplicates(docs, id_col=id_col, text_col=text_col).where(F.col(id_col) != F.col("class_id"))
-    return docs.join(copies.select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+    judged = _judge(docs, threshold, recall, id_col, text_col)
+    found = judged.select("id", F.col("key").alias("digest"), F.col("first").alias("kept"))
+    return drop_rows(docs, found, id_col, F.md5(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))

@@ -137,14 +137,16 @@ def judge_quality(
     of their words in repeated windows.  Of the others, a decision list learned
     from at most ``max_fit_rows`` labelled documents (label 0: bad) rejects some:
     ``rule`` is the number of the deciding rule, 0 for none.  Null and empty
-    texts fail the limits.  Without labels only the limits decide.
+    texts fail the limits.  Without labels only the limits decide.  Rows that share
+    an id are judged each; an empty table gives an empty result.
     """
     stats = stage_table(document_statistics(docs, id_col, text_col), "quality-statistics")
     chosen = fitting_labels(labels.withColumnRenamed(label, "__label").select(id_col, "__label"),
                             id_col, "__label", max_fit_rows)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     fit = (stats.where(~failed).join(F.broadcast(chosen), id_col)
-           .orderBy(F.xxhash64(id_col), id_col).select("label", *FEATURES).toPandas())
+           .orderBy(F.xxhash64(id_col), id_col, *FEATURES).limit(max_fit_rows)
+           .select("label", *FEATURES).toPandas())
     table = {c: fit[c].to_numpy(float) for c in FEATURES}
     rules = learn_rules(table, fit["label"].to_numpy() == 0) if len(fit) else []
     return (

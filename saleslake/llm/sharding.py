@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ def claim_slots(shards: Sequence[str], table_size: int = TABLE_SIZE) -> list[int
         raise ValueError("shards need distinct names, at least one")
     if len(shards) > table_size:
         raise ValueError("the table needs a slot for every shard")
+    if table_size < 2 or any(table_size % k == 0 for k in range(2, isqrt(table_size) + 1)):
+        raise ValueError("the table size must be prime, or a shard's steps could miss free slots")
     turns = sorted(range(len(shards)), key=lambda i: shards[i])
     at = {i: zlib.crc32(f"offset {shards[i]}".encode()) % table_size for i in turns}
     step = {i: 1 + zlib.crc32(f"step {shards[i]}".encode()) % max(1, table_size - 1) for i in turns}

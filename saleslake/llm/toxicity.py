@@ -19,6 +19,8 @@ BUCKETS = 1 << 17
 WINDOW = 3
 #: Words whose logits a task keeps; beyond that it starts again.
 CACHE = 500_000
+#: Places of a long text from which it is sampled for fitting.
+FIT_PIECES = 50
 
 _words = re.compile(r"\w+").findall
 
@@ -144,15 +146,20 @@ def toxicity_model(
     """A column expression that scores texts from 0 to 1, higher: more toxic.
 
     It is fitted to at most ``max_fit_rows`` labelled documents outside the
-    held-out fold, of at most ``max_fit_chars`` characters each, which bounds
-    what reaches the driver.  Null and empty texts get the score of no words.
+    held-out fold.  Of a text of more than ``max_fit_chars`` characters as many
+    are taken, in pieces from all of its parts, which bounds what reaches the
+    driver.  Whole texts are scored.  Null and empty ones get the score of no words.
     """
     spark = docs.sparkSession
     chosen = fitting_labels(labels.withColumnRenamed(label, "__label").select(id_col, "__label"),
                             id_col, "__label", max_fit_rows)
+    size = F.char_length("text")
+    place = lambda i: (i * size / FIT_PIECES).cast("int") + 1
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(FIT_PIECES - 1)),
+                         lambda i: F.substring("text", place(i), F.lit(max_fit_chars // FIT_PIECES)))
     fit = (
-        docs.select(F.col(id_col), F.col(f"`{text_col}`").alias("text"))
-        .where(F.char_length("text") <= max_fit_chars)
+        docs.select(F.col(id_col), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+        .withColumn("text", F.when(size <= max_fit_chars, F.col("text")).otherwise(F.array_join(pieces, " ")))
         .join(F.broadcast(chosen), id_col)
         .orderBy(F.xxhash64(id_col), id_col).limit(max_fit_rows).select("text", "label").toPandas())
     shared = spark.sparkContext.broadcast(fit_word_logits(list(fit["text"]), fit["label"].to_numpy()))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import zstandard
@@ -15,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saleslake.llm.common import stage_table
+from saleslake.llm.common import small_batches, stage_table
 from saleslake.session import new_run_folder
 
 #: Magic number of the skippable frame that holds the dictionary at the start of an archive.
 DICTIONARY_FRAME = 0x184D2A5D
+ZSTD_MAGIC = b"\x28\xB5\x2F\xFD"
 #: An archive is closed once it has so many compressed bytes.
 ARCHIVE_BYTES = 64 << 20
 DICTIONARY_BYTES = 64 << 10
@@ -39,22 +42,28 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return b""
 
 
+def header_value(text: str) -> str:
+    """A header's value on one line: %, line breaks and outer white space are percent-encoded."""
+    code = lambda m: "".join(f"%{b:02X}" for b in m[0].encode())
+    return re.sub(r"[%\r\n\0]|^\s+|\s+$", code, text)
+
+
 def make_record(page_id: str, url: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """A response record, or a revisit record without the payload if ``refers_to`` names another page."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:page:{header_value(page_id)}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
-        "WARC-Target-URI": url,
+        "WARC-Target-URI": re.sub(r"\s+", lambda m: quote(m[0]), url),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": str(len(block)),
     }
     if refers_to is not None:
         headers["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        headers["WARC-Refers-To"] = f"<urn:page:{refers_to}>"
+        headers["WARC-Refers-To"] = f"<urn:page:{header_value(refers_to)}>"
     head = "".join(f"{k}: {v}\r\n" for k, v in headers.items() if v)
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
@@ -87,7 +96,8 @@ def parse_record(record: bytes) -> dict:
     kind, length = headers["warc-type"], int(http["content-length"])
     if kind == "response" and (len(payload) != length or hashlib.sha256(payload).hexdigest() != digest):
         raise ArchiveError("the payload isn't what its headers say")
-    name = lambda key: headers[key].removeprefix("<urn:page:").removesuffix(">") if key in headers else None
+    name = lambda key: (unquote(headers[key].removeprefix("<urn:page:").removesuffix(">"))
+                        if key in headers else None)
     return {
         "page_id": name("warc-record-id") or None, "url": headers.get("warc-target-uri"), "record_type": kind,
         "payload_bytes": length, "payload_digest": digest, "refers_to": name("warc-refers-to"),
@@ -110,6 +120,8 @@ def read_archive(source: BinaryIO, chunk: int = 1 << 20) -> Iterator[dict]:
     dictionary = source.read(size)
     if len(dictionary) != size:
         raise ArchiveError("the dictionary is cut off")
+    if dictionary.startswith(ZSTD_MAGIC):  # the format allows a dictionary that is compressed itself
+        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
     reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
     data = source.read(chunk)
     while data:
@@ -123,10 +135,20 @@ def read_archive(source: BinaryIO, chunk: int = 1 << 20) -> Iterator[dict]:
         data = data or source.read(chunk)
 
 
+def open_store(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of an address and the path in it; s3a and s3n are names for s3, abfs for abfss."""
+    scheme, colon, rest = address.partition("://")
+    known = {"s3a": "s3", "s3n": "s3", "abfs": "abfss"}
+    return fs.FileSystem.from_uri(known.get(scheme, scheme) + colon + rest)
+
+
 def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                 html_col: str = "html") -> DataFrame:
     """Write one record per page to archives in ``folder`` and return their ``archive`` addresses.
 
+    Line breaks and white space in addresses, and line breaks and % in ids, are
+    percent-encoded; ids are decoded when they are read.  A null address is left out.
+
     Of pages with equal payloads of at least 100 bytes, that with the smallest id
     is a response and the others revisit it.  Null html is an empty payload; rows
     that share the smallest id, or have none, are responses.
@@ -149,10 +171,10 @@ def write_pages(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
         F.when(F.col("order") != F.col("first"), F.col("first").cast("string")).alias("refers_to"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         out, archives, dictionary = None, [], None
-        for batch in batches:
+        for batch in small_batches(batches):
             for r in batch.to_pylist():
                 if dictionary is None:
                     dictionary = train_dictionary([x.as_py()[:DICTIONARY_BYTES] for x in batch.column(2)[:400]])
@@ -189,7 +211,7 @@ def read_pages(archives: DataFrame) -> DataFrame:
                            for f in out])
         for batch in batches:
             for address in batch.column(0).to_pylist():
-                store, path = fs.FileSystem.from_uri(address)
+                store, path = open_store(address)
                 records, size = [], 0
                 with store.open_input_stream(path) as source:
                     for record in read_archive(source):
