@@ -28,6 +28,11 @@ def to_local_timestamp(value: Column | str, source_type: DataType = DateType())
     return c.cast(DateType()).cast(TimestampNTZType())
 
 
+def utc_day(value: Column | str) -> Column:
+    """The calendar day of a timestamp in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(value)) / 86_400).cast("int"))
+
+
 def calendar_year(value: Column | str) -> Column:
     return F.year(_col(value))
 

@@ -156,7 +156,7 @@ def silver_batch_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     again = staged.where(F.col("batch_id") == last["batch_id"])
     again.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "batch_id").parquet(root)
-    back = spark.read.parquet(root)
+    back = spark.read.schema(staged.schema).parquet(root)
     counted = back.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     return bounds.select("batch_id").join(counted, "batch_id", "left").select(
         "batch_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

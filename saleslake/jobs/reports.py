@@ -6,7 +6,7 @@ The ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions.dates import calendar_month, calendar_year, to_local_timestamp
@@ -758,15 +758,13 @@ SELECT row_number() OVER (ORDER BY year ASC NULLS LAST, month ASC NULLS LAST)::B
 """
 
 
-def _country_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = _marts(spark, source_dir)["sales_by_country"]
-    return relational.with_position(
-        m, [F.col("total_sales").desc_nulls_last(), F.col("customer_country").asc_nulls_last()])
+def _best_first() -> list[Column]:
+    return [F.col("total_sales").desc_nulls_last(), F.col("customer_country").asc_nulls_last()]
 
 
 def sort_by_measure_desc(spark: SparkSession, source_dir: str) -> DataFrame:
     """The country mart numbered by total sales, highest first."""
-    return _country_positions(spark, source_dir)
+    return relational.with_position(_marts(spark, source_dir)["sales_by_country"], _best_first())
 
 
 SORT_BY_MEASURE_DESC_SQL = "WITH " + MARTS_CTE + """
@@ -778,7 +776,8 @@ SELECT row_number() OVER (ORDER BY total_sales DESC NULLS LAST,
 
 def preview_head(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the sorted country mart."""
-    return relational.head_by_position(_country_positions(spark, source_dir), n)
+    first = _marts(spark, source_dir)["sales_by_country"].orderBy(*_best_first()).limit(n)
+    return relational.with_position(first, _best_first())
 
 
 PREVIEW_HEAD_SQL = "SELECT * FROM (" + SORT_BY_MEASURE_DESC_SQL.replace("WITH", "WITH", 1) + ") WHERE position <= 20"

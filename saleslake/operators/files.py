@@ -24,8 +24,6 @@ LISTING_SCHEMA = StructType([
     StructField("modified_at", TimestampType()),
 ])
 
-VERDICTS = ("missing", "no_parts", "zero_byte_part", "no_success", "ok")
-
 
 def _direct(listing: DataFrame) -> DataFrame:
     """Files lying directly in their dataset folder, each listed once."""

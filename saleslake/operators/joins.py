@@ -22,7 +22,7 @@ force a broadcast of a table that grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslake.functions.money import exact_line_amount, line_total_cents, to_double
@@ -53,6 +53,9 @@ FLAT_INPUTS = {
     "products": ["product_id", "product_name"],
 }
 
+# Marks of ``silver_lines``: each is true on at most one row of a line.
+HEALTH_COLUMNS = ["counted", "no_order", "no_product"]
+
 LINE_COLUMNS = ["order_id", "product_id", "unit_price", "quantity", "discount"]
 
 
@@ -78,8 +81,13 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return o.join(c, o["customer_id"] == c["__c_id"], "left").drop("__c_id")
 
 
+def _with_first(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Mark one row of each key."""
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(key)) == 1)
+
+
 def silver_lines(order_details: DataFrame, orders: DataFrame, customers: DataFrame,
-                 products: DataFrame) -> DataFrame:
+                 products: DataFrame, health: bool = False) -> DataFrame:
     """The full Silver row set (14 columns) with the half-up line total.
 
     ``lines LEFT JOIN orders LEFT JOIN customers`` equals ``lines LEFT JOIN
@@ -87,9 +95,20 @@ def silver_lines(order_details: DataFrame, orders: DataFrame, customers: DataFra
     the NULLs of a missing order, so the customer join runs on the smaller
     orders table.  Repeated keys on the right multiply lines; orphans keep
     NULLs; nothing is de-duplicated.
+
+    With ``health`` three marks follow (``HEALTH_COLUMNS``).  Counting them gives
+    the lines, those without an order and those without a product, however often
+    repeated keys multiply a line.
     """
     oc = orders_with_customers(orders, customers).withColumnRenamed("order_id", "__o_id")
     p = _product_dim(products)
+    marks = []
+    if health:
+        oc, p = _with_first(oc, "__o_id", "__o_first"), _with_first(p, "__p_id", "__p_first")
+        first_order, first_product = (F.coalesce(c, F.lit(True)) for c in ("__o_first", "__p_first"))
+        marks = [(first_order & first_product).alias("counted"),
+                 (F.col("__o_id").isNull() & first_product).alias("no_order"),
+                 (F.col("__p_id").isNull() & first_order).alias("no_product")]
     lines = order_details.select(*LINE_COLUMNS)
     joined = (
         lines.join(oc, lines["order_id"] == oc["__o_id"], "left")
@@ -99,7 +118,7 @@ def silver_lines(order_details: DataFrame, orders: DataFrame, customers: DataFra
         lines["order_id"], lines["product_id"], "customer_id", "employee_id", "order_date",
         "customer_name", "customer_country", "product_name", "category_id", "supplier_id",
         lines["quantity"], lines["unit_price"], lines["discount"],
-        to_double(line_total_cents("quantity", "unit_price", "discount")).alias("line_total"),
+        to_double(line_total_cents("quantity", "unit_price", "discount")).alias("line_total"), *marks,
     )
 
 

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from saleslake.functions.text import is_blank
 from saleslake.session import checkpoint_root
@@ -113,7 +112,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     one task.  Here a global sort range-partitions the rows, and the sorted
     rows are stored once with their place (partition and row in it).  Offsets
     and positions both come from that stored result: a second run of the sort
-    could cut the ranges elsewhere.  The offsets have one row per partition.
+    could cut the ranges elsewhere.  The offsets have one row per partition, so
+    the join leaves the stored rows in their order.
     """
     place, part = "__place", "__part"
     checkpoint_root(df.sparkSession)
@@ -133,7 +133,6 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         stored.join(F.broadcast(offsets), part)
         .withColumn(name, (F.col("__offset") + in_part + 1).cast("bigint"))
         .select(name, *df.columns)
-        .orderBy(name)
     )
 
 
@@ -155,11 +154,6 @@ def descendants(df: DataFrame, key: str, parent: str, name: str) -> DataFrame:
     return pairs
 
 
-def head_by_position(df: DataFrame, n: int, name: str = "position") -> DataFrame:
-    """Rows whose position is at most ``n``."""
-    return df.where(F.col(name) <= F.lit(n))
-
-
 def project_rename(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
     """Select, reorder and rename columns: ``[(source, target), ...]``."""
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping])
@@ -189,18 +183,8 @@ def set_where(df: DataFrame, column: str, condition: Column, value) -> DataFrame
     return df.withColumn(column, replaced)
 
 
-def empty_frame(spark, schema: StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-REPORT_SCHEMA = StructType([
-    StructField("table", StringType()),
-    StructField("rows", LongType()),
-])

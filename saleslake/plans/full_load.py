@@ -10,7 +10,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators import joins, marts, quality
@@ -67,43 +67,39 @@ def bronze_full_load(spark: SparkSession, sources: Sources, lake: lk.Lake,
 @dataclass
 class SilverBuild:
     silver: DataFrame
-    key_report: DataFrame
-    orphan_report: DataFrame
-
-
-def silver_health_reports(orders: DataFrame, details: DataFrame, customers: DataFrame,
-                          products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    keys = quality.primary_key_report({
-        "orders": (orders, TABLE_KEYS["orders"]),
-        "order_details": (details, TABLE_KEYS["order_details"]),
-        "customers": (customers, TABLE_KEYS["customers"]),
-        "products": (products, TABLE_KEYS["products"]),
-    })
-    orphans = quality.foreign_key_report([
-        ("order_details.order_id -> orders", details, "order_id", orders, "order_id"),
-        ("order_details.product_id -> products", details, "product_id", products, "product_id"),
-        ("orders.customer_id -> customers", orders, "customer_id", customers, "customer_id"),
-    ])
-    return keys, orphans
+    keys: list = field(default_factory=list)
+    orphans: dict[str, int] = field(default_factory=dict)
 
 
 def bronze_to_silver(spark: SparkSession, orders: DataFrame, details: DataFrame,
                      customers: DataFrame, products: DataFrame, lake: lk.Lake,
                      report: bool = True) -> SilverBuild:
-    """Report key health, build the Silver fact, replace it in the lake.
+    """Build the Silver fact, replace it in the lake, report the health of its keys.
 
-    The key and orphan reports are side outputs: they are logged and never
-    stop the job.  Returns Silver as read back from the lake.
+    Lines without an order or product are counted while they are written, and
+    distinct line keys in the written fact, so the lines aren't read again for
+    the reports.  These are side outputs: they are logged and never stop the job.
+    Returns Silver as read back from the lake.
     """
-    keys, orphans = silver_health_reports(orders, details, customers, products)
-    if report:
-        for r in keys.collect():
-            log.info("key health %s", r.asDict())
-        for r in orphans.collect():
-            log.info("orphans %s", r.asDict())
-    silver = joins.silver_lines(details, orders, customers, products)
-    lk.write_silver(lake, silver)
-    return SilverBuild(lk.read_silver(spark, lake), keys, orphans)
+    if not report:
+        lk.write_silver(lake, joins.silver_lines(details, orders, customers, products))
+        return SilverBuild(lk.read_silver(spark, lake))
+    seen = Observation()
+    counts = [F.count_if(c).alias(c) for c in joins.HEALTH_COLUMNS]
+    lk.write_silver(lake, joins.silver_lines(details, orders, customers, products, health=True),
+                    lambda rows: rows.observe(seen, *counts).drop(*joins.HEALTH_COLUMNS))
+    silver = lk.read_silver(spark, lake)
+    tables = {"orders": orders, "order_details": silver, "customers": customers, "products": products}
+    keys = [r.asDict() | ({"rows": seen.get["counted"]} if r.table == "order_details" else {}) for r in
+            quality.primary_key_report({name: (df, TABLE_KEYS[name]) for name, df in tables.items()})
+            .select("table", "rows", "distinct_keys").collect()]
+    customers_missing = quality.foreign_key_report(
+        [("orders.customer_id -> customers", orders, "customer_id", customers, "customer_id")]).first()
+    orphans = {"order_details.order_id -> orders": seen.get["no_order"],
+               "order_details.product_id -> products": seen.get["no_product"],
+               customers_missing.relation: customers_missing.orphans}
+    log.info("key health %s, orphans %s", keys, orphans)
+    return SilverBuild(silver, keys, orphans)
 
 
 @dataclass

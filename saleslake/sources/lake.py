@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,26 +155,31 @@ def fit_key_block(lake: Lake, silver: DataFrame) -> int:
     return lake.key_block if low is None else max(lake.key_block, -(-(high - low + 1) // MAX_BLOCKS))
 
 
-def write_blocks(lake: Lake, silver: DataFrame, key_block: int) -> list[str]:
+def write_blocks(lake: Lake, silver: DataFrame, key_block: int,
+                 watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[str]:
     """Write Silver rows in new block folders, which no reader sees yet, and name them.
 
     The rows are rebalanced by block rather than hash-partitioned: each
     block lands in few files, yet adaptive execution splits a block too
     large for one task across several, so a hot block never becomes a
     single straggler.
+
+    ``watch`` gets the rows as they go into the files, after the last shuffle.
+    Metrics observed there count each row once, also when executors are lost.
     """
     version = f"version=v{uuid.uuid4().hex[:12]}"
-    (silver.withColumn("key_block", F.floor(F.col("order_id") / key_block)).hint("rebalance", "key_block")
-     .write.partitionBy("key_block").parquet(f"{lake.silver}/{version}"))
+    rows = silver.withColumn("key_block", F.floor(F.col("order_id") / key_block)).hint("rebalance", "key_block")
+    (watch(rows).write.partitionBy("key_block").parquet(f"{lake.silver}/{version}"))
     names = list_names(silver.sparkSession, f"{lake.silver}/{version}")
     return [f"{version}/{n}" for n in names if n.startswith("key_block=")]
 
 
-def write_silver(lake: Lake, silver: DataFrame) -> None:
+def write_silver(lake: Lake, silver: DataFrame,
+                 watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Replace the whole Silver fact, in blocks as wide as its order numbers need."""
     spark = silver.sparkSession
     width = fit_key_block(lake, silver)
-    folders = write_blocks(lake, silver, width)
+    folders = write_blocks(lake, silver, width, watch)
     switch_current(spark, lake, replace(read_current(spark, lake), key_block=width, silver=folders))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
-from saleslake.jobs import files, incremental, pipelines, reports, sources
+from saleslake.jobs import analysis, files, incremental, pipelines, reports, sources
 
 CASES = sorted(
-    [(m, n[:-4].lower()) for m in (reports, files, incremental, pipelines, sources) for n in dir(m)
+    [(m, n[:-4].lower()) for m in (analysis, reports, files, incremental, pipelines, sources) for n in dir(m)
      if n.endswith("_SQL") and callable(getattr(m, n[:-4].lower(), None))],
     key=lambda c: c[1],
 )

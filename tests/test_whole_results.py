@@ -14,7 +14,8 @@ from saleslake.jobs import files, incremental, pipelines, reports
 from saleslake.operators import joins
 from saleslake.operators.cursor import covering_batches
 from saleslake.operators.quality import QualityError
-from saleslake.operators.relational import descendants, with_position
+from saleslake.operators.relational import descendants, orphans, with_position
+from saleslake.plans import full_load
 from saleslake.plans import incremental as inc
 from saleslake.sources import lake as lk
 from saleslake.sources.tables import Sources
@@ -143,3 +144,40 @@ def test_descendants_end_in_circles_and_reach_all_levels(spark):
     got = {(r.id, r.below) for r in descendants(people, "id", "boss", "below").collect()}
     assert got == {(a, b) for a in range(1, 12) for b in range(a, 12)} | {
         (a, b) for a in (20, 21) for b in (20, 21)} | {(30, 30), (40, 40)}
+
+
+def _repeated_keys(spark, lines):
+    """Tables with repeated orders, customers and products, and lines that miss one or both partners."""
+    orders = spark.createDataFrame(
+        [(1, "A", 1, None), (1, "A", 1, None), (2, "B", 1, None), (3, None, 1, None), (3, "Z", 1, None)],
+        "order_id long, customer_id string, employee_id long, order_date date")
+    customers = spark.createDataFrame([("A", "a", None), ("A", "b", None), ("B", "c", None)],
+                                      "customer_id string, company_name string, country string")
+    products = spark.createDataFrame([(1, "p", 1, 1), (1, "q", 1, 1), (2, "r", 1, 1), (None, "s", 1, 1)],
+                                     "product_id long, product_name string, category_id long, supplier_id long")
+    details = spark.createDataFrame([(o, p, 1.0, 1, 0.0) for o, p in lines],
+                                    "order_id long, product_id long, unit_price double, quantity long, discount double")
+    return orders, details, customers, products
+
+
+@pytest.mark.parametrize("lines", [[(1, 1), (1, 1), (1, 9), (2, 1), (3, 2), (3, None), (7, 1), (7, 2), (8, 9), (None, 1)], []])
+def test_key_health_is_counted_while_silver_is_written(spark, tmp_path, lines):
+    orders, details, customers, products = _repeated_keys(spark, lines)
+    build = full_load.bronze_to_silver(spark, orders, details, customers, products, lk.Lake(str(tmp_path / "lake")))
+    relations = {"order_details.order_id -> orders": (details, "order_id", orders),
+                 "order_details.product_id -> products": (details, "product_id", products),
+                 "orders.customer_id -> customers": (orders, "customer_id", customers)}
+    want = {name: orphans(child, parent, key).count() for name, (child, key, parent) in relations.items()}
+    assert build.orphans == want
+    keys = {k["table"]: (k["rows"], k["distinct_keys"]) for k in build.keys}
+    assert keys == {"orders": (5, 3), "customers": (3, 2), "products": (4, 3), "order_details": (len(lines), len(set(lines)))}
+    assert build.silver.columns == joins.SILVER_COLUMNS
+    plain = joins.silver_lines(details, orders, customers, products)
+    assert sorted(map(str, build.silver.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_batches_without_lines_have_no_silver_rows(spark, tmp_path):
+    source = fixtures.build(spark, str(tmp_path / "source"))
+    lines = Sources(spark, source).order_details.where("order_id > 1040").toPandas()
+    spark.createDataFrame(lines, fixtures.LINES_SCHEMA).write.mode("overwrite").parquet(f"{source}/order_details.parquet")
+    assert {tuple(r) for r in incremental.silver_batch_sink(spark, source).collect()} == {("1001_1020", 0), ("1021_1030", 0)}
