@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from saleslake.functions.money import line_total_cents, round_half_up_cents
 from saleslake.operators import joins
@@ -33,6 +33,16 @@ ARRIVAL_SCHEMA = StructType([
 ])
 
 
+# What booking needs of arriving order versions.
+ORDER_VERSION_SCHEMA = StructType([
+    StructField("order_id", LongType()), StructField("customer_id", StringType()),
+    StructField("employee_id", LongType()), StructField("order_date", DateType()),
+    StructField("modified_at", TimestampType()),
+])
+
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
 def read_arriving(spark: SparkSession, landing: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
@@ -103,6 +113,52 @@ def land_lines_once(spark: SparkSession, landing: str, table: str, checkpoint: s
     q.awaitTermination()
 
 
+def book_lines(spark: SparkSession, order_landing: str, line_landing: str, table: str, checkpoint: str) -> None:
+    """Book order lines while orders and lines both arrive, whichever of the two comes first.
+
+    The join keeps both sides in its state for good, on disk: a line waits for its
+    order and an order for its lines, however long that takes, and a new version
+    of an order meets the lines that are already booked.  Each micro-batch writes
+    what it found to its own folder of the table, which a repeated micro-batch
+    replaces.  Read the table with :func:`booked_lines`.
+    """
+    orders = read_arriving(spark, order_landing, ORDER_VERSION_SCHEMA).select(
+        "order_id", F.struct("modified_at", "customer_id", "employee_id", "order_date").alias("version"))
+    lines = read_arriving(spark, line_landing, ARRIVAL_SCHEMA).select(
+        F.col("order_id").alias("booked_order"), "product_id",
+        F.struct("arrived_at", "quantity", "unit_price", "discount").alias("arrival"))
+
+    def book(batch: DataFrame, number: int) -> None:
+        _first_and_newest(batch).write.mode("overwrite").parquet(f"{table}/batch={number}")
+
+    before = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        (lines.join(orders, F.col("booked_order") == F.col("order_id")).writeStream.outputMode("append")
+         .option("checkpointLocation", checkpoint).foreachBatch(book).trigger(availableNow=True).start()
+         .awaitTermination())
+    finally:
+        spark.conf.unset(STATE_PROVIDER) if before is None else spark.conf.set(STATE_PROVIDER, before)
+
+
+def _first_and_newest(pairs: DataFrame) -> DataFrame:
+    """Per order and product: the earliest arrival of the line and the newest version of the order."""
+    return pairs.groupBy("order_id", "product_id").agg(
+        F.min_by("arrival", "arrival.arrived_at").alias("arrival"),
+        F.max_by("version", "version.modified_at").alias("version"))
+
+
+def booked_lines(spark: SparkSession, table: str) -> DataFrame:
+    """One row per order and product of a table that :func:`book_lines` writes, with its half-up line total."""
+    schema = ("order_id long, product_id long, "
+              "arrival struct<arrived_at: timestamp, quantity: long, unit_price: double, discount: double>, "
+              "version struct<modified_at: timestamp, customer_id: string, employee_id: long, order_date: date>")
+    return _first_and_newest(spark.read.schema(schema).parquet(table)).select(
+        "order_id", "product_id", "version.customer_id", "version.employee_id", "version.order_date",
+        "version.modified_at", "arrival.quantity", "arrival.unit_price", "arrival.discount",
+    ).withColumn("line_total", line_total_cents("quantity", "unit_price", "discount").cast("double"))
+
+
 def country_sales_stream(spark: SparkSession, landing: str, orders: DataFrame, customers: DataFrame,
                          products: DataFrame, mart: str, checkpoint: str) -> None:
     """Keep the country mart current from arriving order lines.

@@ -56,3 +56,27 @@ def test_a_repeated_micro_batch_lands_the_same_rows(spark, tmp_path):
         (tmp_path / "ck" / "commits" / name).unlink(missing_ok=True)
     stream.land_lines_once(spark, landing, table, ckpt)
     assert sorted(r.order_id for r in stream.landed_lines(spark, table).collect()) == [0, 1, 2, 3]
+
+
+def test_lines_and_orders_are_booked_in_any_order(spark, tmp_path):
+    at = lambda day: dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=day)
+    line = lambda order, product, day, n: (order, product, 2.5, n, 0.1, "f", at(day))
+    order = lambda order, customer, day: (order, customer, 1, at(0).date(), at(day))
+    rounds = [
+        ([], [line(1, 1, 0, 1), line(1, 1, 0, 1), line(2, 1, 3, 4), line(9, 1, 0, 1)]),  # lines before any order
+        ([order(1, "A", 1), order(3, "C", 1)], [line(2, 1, 2, 3)]),
+        ([order(2, "B", 400), order(1, "A2", 2), order(1, "A2", 2)], []),  # long awaited, and a newer version
+        ([order(2, "old", 5)], [line(3, 2, 900, 6), line(1, 2, 900, 7), line(1, 1, 901, 8)]),
+        ([], []),
+    ]
+    want = {(1, 1): ("A2", 1, 2.25), (1, 2): ("A2", 7, 15.75), (2, 1): ("B", 3, 6.75), (3, 2): ("C", 6, 13.5)}
+    for split in (rounds, [(sum((o for o, _ in rounds), []), sum((x for _, x in rounds), []))]):
+        root = tmp_path / f"rounds-{len(split)}"
+        orders, lines, table, ckpt = (str(root / n) for n in ("orders", "lines", "table", "ck"))
+        for new_orders, new_lines in split:
+            spark.createDataFrame(new_orders, stream.ORDER_VERSION_SCHEMA).write.mode("append").parquet(orders)
+            spark.createDataFrame(new_lines, stream.ARRIVAL_SCHEMA).write.mode("append").parquet(lines)
+            stream.book_lines(spark, orders, lines, table, ckpt)
+        got = stream.booked_lines(spark, table).collect()
+        assert {(r.order_id, r.product_id): (r.customer_id, r.quantity, r.line_total) for r in got} == want
+        assert len(got) == len(want)
