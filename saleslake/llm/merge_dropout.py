@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise, repeat
@@ -26,10 +27,13 @@ CUTS = (
     (re.compile(f" *[{_LATIN}]+| *[^ {_LATIN}]+| +"), re.compile(f"[^ ] |[{_LATIN}][^ {_LATIN}]|[^ {_LATIN}][{_LATIN}]")),
     (re.compile(" *[^ ]+| +"), re.compile("[^ ] ")),
 )
-_NEVER = float("inf")
+#: Stands for the result of neighbours that don't merge.
+_NEVER = np.int32(2**31 - 1)
 #: A chunk of n characters has at most 3 * (n - 1) candidate merges, so 64 bits decide all of a chunk
 #: of this length; longer ones take further bits and are merged with a heap.
 SHORT = 22
+#: Chunks up to each of these lengths are merged side by side.
+WIDTHS = (6, 10, SHORT)
 #: Encoded chunks that a worker keeps.
 CACHE = 400_000
 #: Binary digits of the skip rate that count.
@@ -66,7 +70,7 @@ class PieceEncoder:
 
         m = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.rate, self.seed = round(dropout * (1 << DIGITS)), seed
-        self.rank: dict[str, float] = {}
+        scores: dict[str, float] = {}
         self.packed: dict[str, bytes] = {}  # each piece's id as it is stored
         self.bytes: list[bytes] = []
         self.byte_ids = [bytes(4)] * 256
@@ -78,13 +82,27 @@ class PieceEncoder:
             elif m.is_control(i) or m.is_unknown(i) or m.is_unused(i):
                 self.bytes.append(b"")
             else:
-                self.rank[piece.replace("▁", " ")] = -m.get_score(i)
+                scores[piece.replace("▁", " ")] = m.get_score(i)
                 self.packed[piece.replace("▁", " ")] = np.int32(i).tobytes()
                 self.bytes.append(piece.replace("▁", " ").encode())
-        whole = [chunk for chunk, cut in CUTS if not any(map(cut.search, self.rank))]
+        whole = [chunk for chunk, cut in CUTS if not any(map(cut.search, scores))]
         if not whole:
             raise ValueError("the model has pieces that go on after a word's end")
         self.chunks = whole[0].findall
+        # Symbols are numbered from 1: first the results of merges in the order of their ranks, then characters.
+        results = sorted((p for p in scores if len(p) > 1), key=scores.get, reverse=True)
+        characters = sorted(set("".join(scores)))
+        self.rank = {p: n for n, p in enumerate(results, 1)}
+        numbers = self.rank | {c: n for n, c in enumerate(characters, len(results) + 1)}
+        self.symbols = np.zeros(0x110000, np.int32)
+        self.symbols[[ord(c) for c in characters]] = [numbers[c] for c in characters]
+        self.lengths = np.array([1, *map(len, numbers)], np.int64)
+        self.ids = np.array([-1, *[np.frombuffer(self.packed[p], np.int32)[0] if p in self.packed else -1
+                                   for p in numbers]], np.int32)
+        splits = sorted((numbers[p[:i]] << 32 | numbers[p[i:]], n) for p, n in self.rank.items()
+                        for i in range(1, len(p)) if p[:i] in numbers and p[i:] in numbers)
+        self.pairs, self.results = np.array([*splits, (2**63 - 1, 0)], np.int64).T.copy()
+        self.results = self.results.astype(np.int32)
         self.known: dict[tuple[str, int], bytes] = {}
         self.turns: dict[str, int] = {}  # how many candidates of a chunk usually count
 
@@ -99,28 +117,55 @@ class PieceEncoder:
                 bits &= _mixed(keys + _DIGIT[digit])
         return bits
 
-    def merge_short(self, chunk: str, skips: int) -> tuple[list[str], int]:
-        """The pieces of a short chunk and the number of candidates whose turn came.
+    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The symbols that neighbours merge into; ``_NEVER`` where they don't."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.results[at], _NEVER)
 
-        The agenda is a list with the rank of each pair of neighbours.
+    def merge_short(self, chunks: list[str], skips: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Piece ids of short chunks of similar length, and how many candidates' turn came in each.
+
+        All chunks take their turns side by side.  The agenda is a matrix with the
+        result of each pair of neighbours, and the least result is next.
         """
-        rank, turn = self.rank.get, 0
-        parts = list(chunk)
-        agenda = [rank(a + b, _NEVER) for a, b in pairwise(parts)]
-        agenda.append(_NEVER)  # for the last part, which has no right neighbour
-        while (least := min(agenda)) < _NEVER:
-            i = agenda.index(least)
+        count, width = len(chunks), max(map(len, chunks))
+        points = "".join([c.ljust(width + 1, "\0") for c in chunks]).encode("utf-32-le")
+        parts = self.symbols[np.frombuffer(points, np.uint32)].reshape(count, width + 1)
+        agenda = np.full_like(parts, _NEVER)
+        agenda[:, :-1] = self._merged(parts[:, :-1], parts[:, 1:])
+        columns, rows, turn = np.arange(width + 1), np.arange(count), 0
+        merged, turns = np.zeros_like(parts), np.zeros(count, np.int64)
+        while len(rows):
+            at = agenda.argmin(1)
+            result = agenda[np.arange(len(rows)), at]
+            ended = result == _NEVER
+            if ended.any():
+                merged[rows[ended]], turns[rows[ended]] = parts[ended], turn
+                rows, parts, agenda, skips, at, result = (x[~ended] for x in (rows, parts, agenda, skips, at, result))
+            agenda[np.arange(len(rows)), at] = _NEVER
+            row = np.flatnonzero(skips >> np.uint64(turn) & np.uint64(1) == 0)
+            at, result = at[row], result[row]
+            moved = np.minimum(columns + (columns > at[:, None]), width)
+            parts[row] = np.take_along_axis(parts[row], moved, 1)
+            agenda[row] = np.take_along_axis(agenda[row], moved, 1)
+            parts[row, at] = result
+            agenda[row, at] = self._merged(result, parts[row, at + 1])
+            row, at, result = row[at > 0], at[at > 0], result[at > 0]
+            agenda[row, at - 1] = self._merged(parts[row, at - 1], result)
             turn += 1
-            if skips >> turn - 1 & 1:
-                agenda[i] = _NEVER
-                continue
-            del agenda[i]
-            part = parts[i] = parts[i] + parts.pop(i + 1)
-            if i + 1 < len(parts):
-                agenda[i] = rank(part + parts[i + 1], _NEVER)
-            if i:
-                agenda[i - 1] = rank(parts[i - 1] + part, _NEVER)
-        return parts, turn
+        sizes = np.fromiter(map(len, chunks), np.int64, count)
+        # A symbol covers one character or more, so the parts of a chunk end where its characters do.
+        ends = np.cumsum(self.lengths[merged], axis=1)
+        used = ends <= sizes[:, None]
+        ids = self.ids[merged]
+        stops = np.cumsum(used.sum(1) * 4).tolist()
+        packed = ids[used].tobytes()
+        out = [packed[a:b] for a, b in pairwise([0, *stops])]
+        for i in np.flatnonzero((used & (ids < 0)).any(1)).tolist():  # characters without a piece
+            cuts = [0, *ends[i][used[i]].tolist()]
+            out[i] = self._ids([chunks[i][a:b] for a, b in pairwise(cuts)])
+        return out, turns
 
     def merge_long(self, chunk: str, skips: bytes) -> list[str]:
         """The same pieces with a heap as agenda and one byte for each turn, for chunks of any length."""
@@ -164,38 +209,68 @@ class PieceEncoder:
         skips = self.skips(_mixed(key + words * _STEP))
         return self._ids(self.merge_long(chunk, np.unpackbits(skips.view(np.uint8)).tobytes()))
 
-    def _encode_short(self, chunk: str, skips: int) -> bytes:
-        """Encode a chunk that isn't known with these skips, and keep the result for the same first skips."""
-        pieces, turns = self.merge_short(chunk, skips)
-        ids = self._ids(pieces)
+    def _encode_short(self, chunks: list[str], skips: np.ndarray) -> list[bytes]:
+        """Encode chunks that aren't known with these skips, and keep the results for the same first skips."""
+        out, turns = self.merge_short(chunks, skips)
         if len(self.known) < CACHE:  # frequent chunks come early
-            plain = not skips & (1 << turns) - 1
-            usual = max(self.turns.get(chunk, 0), turns) if plain else self.turns.get(chunk, turns)
-            self.turns[chunk] = usual
-            if plain:
-                self.known[chunk, 0] = ids
-            elif turns <= usual + 1:
-                self.known[chunk, skips & (2 << usual) - 1] = ids
-        return ids
+            for chunk, ids, bits, n in zip(chunks, out, skips.tolist(), turns.tolist()):
+                plain = not bits & (1 << n) - 1
+                usual = max(self.turns.get(chunk, 0), n) if plain else self.turns.get(chunk, n)
+                self.turns[chunk] = usual
+                if plain:
+                    self.known[chunk, 0] = ids
+                elif n <= usual + 1:
+                    self.known[chunk, bits & (2 << usual) - 1] = ids
+        return out
+
+    def _encode_chunks(self, chunks: list[str], keys: np.ndarray) -> list[bytes]:
+        skips = self.skips(keys)
+        usual = np.fromiter(map(self.turns.get, chunks, repeat(0)), np.int64, len(chunks))
+        # One more candidate may count if one is skipped, and none of them does otherwise.
+        names = np.where(skips & _LOW[usual], skips & _LOW[usual + 1], np.uint64(0)).tolist()
+        found = list(map(self.known.get, zip(chunks, names)))
+        new: list[list[int]] = [[] for _ in WIDTHS]
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            if len(chunks[i]) > SHORT:
+                found[i] = self._encode_long(chunks[i], keys[i])
+            else:
+                new[bisect_left(WIDTHS, len(chunks[i]))].append(i)
+        for places in filter(None, new):
+            for i, ids in zip(places, self._encode_short([chunks[i] for i in places], skips[places])):
+                found[i] = ids
+        return found
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a text."""
-        chunks = self.chunks(" " + text) if text else []
-        start = np.uint64(xxhash.xxh3_64_intdigest(text.encode(), self.seed))
-        out = []
-        for first in range(0, len(chunks), SLICE):
-            part = chunks[first:first + SLICE]
-            keys = _mixed(start + np.arange(first, first + len(part), dtype=np.uint64) * _STEP)
-            skips = self.skips(keys)
-            usual = np.fromiter(map(self.turns.get, part, repeat(0)), np.int64, len(part))
-            # One more candidate may count if one is skipped, and none of them does otherwise.
-            names = np.where(skips & _LOW[usual], skips & _LOW[usual + 1], np.uint64(0)).tolist()
-            found = list(map(self.known.get, zip(part, names)))
-            for i in [i for i, ids in enumerate(found) if ids is None]:
-                found[i] = (self._encode_short(part[i], int(skips[i])) if len(part[i]) <= SHORT
-                            else self._encode_long(part[i], keys[i]))
-            out.append(b"".join(found))
-        return np.frombuffer(b"".join(out), np.int32)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text.  The chunks of many texts, or a part of a long one's, are handled together."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        chunks: list[str] = []
+        keys: list[np.ndarray] = []
+        owners: list[tuple[int, int]] = []
+
+        def finish() -> None:
+            ids, at = self._encode_chunks(chunks, np.concatenate(keys)), 0
+            for n, size in owners:
+                out[n].append(b"".join(ids[at:at + size]))
+                at += size
+            chunks.clear(), keys.clear(), owners.clear()
+
+        for n, text in enumerate(texts):
+            found = self.chunks(" " + text) if text else []
+            start = np.uint64(xxhash.xxh3_64_intdigest(text.encode(), self.seed))
+            for first in range(0, len(found), SLICE):
+                part = found[first:first + SLICE]
+                chunks += part
+                keys.append(_mixed(start + np.arange(first, first + len(part), dtype=np.uint64) * _STEP))
+                owners.append((n, len(part)))
+                if len(chunks) >= SLICE:
+                    finish()
+        if chunks:
+            finish()
+        return [np.frombuffer(b"".join(parts), np.int32) for parts in out]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the space that encoding puts first."""
@@ -241,7 +316,7 @@ def encode_pieces(
         encoder = _load(name, dropout, seed)
         for batch in small_batches(batches):
             texts = batch.column(1).to_pylist()
-            pieces = [encoder.encode(t) for t in texts]
+            pieces = encoder.encode_all(texts)
             ends = np.cumsum([0, *map(len, pieces)], dtype=np.int32)
             columns = [batch.column(0), pa.ListArray.from_arrays(ends, np.concatenate(pieces))]
             if verify:

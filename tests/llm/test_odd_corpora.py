@@ -87,11 +87,12 @@ def test_skipped_merges_match_a_plain_agenda():
         encoder = merge_dropout.PieceEncoder(f.read(), 0.3, 5)
     rng = np.random.default_rng(6)
     for chunk in (" international", " understanding", " aaaaaaaaaaaa", " 漢é", " x", " misunderstandings"):
-        for _ in range(40):
-            skips = (rng.random(64) < 0.3).astype(np.uint8)
-            want = plain_merges(encoder, chunk, skips)
-            assert encoder.merge_short(chunk, sum(1 << i for i, s in enumerate(skips.tolist()) if s))[0] == want
-            assert encoder.merge_long(chunk, skips.tobytes()) == want
+        skips = (rng.random((40, 64)) < 0.3).astype(np.uint8)
+        want = [plain_merges(encoder, chunk, turns) for turns in skips]
+        assert [encoder.merge_long(chunk, turns.tobytes()) for turns in skips] == want
+        bits = np.packbits(skips, axis=1, bitorder="little").view("<u8").ravel()
+        side_by_side = encoder.merge_short([chunk, *[chunk[:-1]] * 40, *[chunk] * 39], np.insert(bits, 1, bits))[0]
+        assert [side_by_side[0], *side_by_side[41:]] == [encoder._ids(pieces) for pieces in want]
 
 
 def test_a_word_takes_many_segmentations_and_what_is_known_changes_none(monkeypatch):
