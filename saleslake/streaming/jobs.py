@@ -9,13 +9,16 @@ and the sinks see every row exactly once.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from saleslake.functions.money import line_total_cents, round_half_up_cents
 from saleslake.operators import joins
-from saleslake.sources.lake import list_names
+from saleslake.plans.publish import new_run_id
+from saleslake.sources import lake as lk
 
 # Declared schema of arriving order-line files (never inferred).
 ORDER_LINE_SCHEMA = StructType([
@@ -101,7 +104,7 @@ def land_lines_once(spark: SparkSession, landing: str, table: str, checkpoint: s
         low, high = new.agg(F.min("order_id"), F.max("order_id")).first()
         if low is not None:
             rows = new
-            if list_names(batch.sparkSession, table):
+            if lk.list_names(batch.sparkSession, table):
                 known = batch.sparkSession.read.schema(ARRIVAL_SCHEMA).parquet(table).where(
                     (F.col("batch") < number) & F.col("order_id").between(low, high))
                 rows = new.join(known, ["order_id", "product_id"], "left_anti").select(*ARRIVAL_SCHEMA.names)
@@ -160,14 +163,15 @@ def booked_lines(spark: SparkSession, table: str) -> DataFrame:
 
 
 def country_sales_stream(spark: SparkSession, landing: str, orders: DataFrame, customers: DataFrame,
-                         products: DataFrame, mart: str, checkpoint: str) -> None:
-    """Keep the country mart current from arriving order lines.
+                         products: DataFrame, lake: lk.Lake, checkpoint: str) -> None:
+    """Keep the lake's published country mart current from arriving order lines.
 
     Each line is left-joined to its order, customer and product (a
     stream-static join; orphans keep NULLs) and its half-up line total is
     added to its country's exact decimal sum in the state store.  Every
-    micro-batch replaces the mart folder with the current totals, so the
-    folder always holds one consistent version.
+    micro-batch writes the current totals as a new run of the mart and then
+    publishes it in one step, so readers always find one whole version, also
+    after a stop midway.  The other marts stay as published.
     """
     lines = read_arriving(spark, landing, ORDER_LINE_SCHEMA)
     enriched = joins.silver_lines(lines, orders, customers, products).select(
@@ -178,7 +182,10 @@ def country_sales_stream(spark: SparkSession, landing: str, orders: DataFrame, c
     def publish(batch: DataFrame, _epoch: int) -> None:
         out = batch.select("customer_country",
                            round_half_up_cents("__sum").cast("double").alias("total_sales"))
-        out.write.mode("overwrite").parquet(mart)
+        run = new_run_id()  # a repeated micro-batch must not touch the run that readers see
+        out.write.parquet(lake.gold_run(run, "sales_by_country"))
+        current = lk.read_current(spark, lake)
+        lk.switch_current(spark, lake, replace(current, marts=current.marts | {"sales_by_country": run}))
 
     q = (totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(publish).trigger(availableNow=True).start())

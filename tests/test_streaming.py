@@ -3,8 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+import fixtures
 from conftest import rows_of_spark
+from saleslake.operators import joins, marts
+from saleslake.sources import lake as lk
+from saleslake.sources.tables import Sources
 from saleslake.streaming import jobs as stream
 
 
@@ -80,3 +88,44 @@ def test_lines_and_orders_are_booked_in_any_order(spark, tmp_path):
         got = stream.booked_lines(spark, table).collect()
         assert {(r.order_id, r.product_id): (r.customer_id, r.quantity, r.line_total) for r in got} == want
         assert len(got) == len(want)
+
+
+def test_the_country_mart_follows_arriving_lines_and_outlives_a_stop(spark, tmp_path, monkeypatch):
+    src = Sources(spark, fixtures.build(spark, str(tmp_path / "source")))
+    tables = (src.orders, src.customers, src.products)
+    lake, landing, ckpt = lk.Lake(str(tmp_path / "lake")), str(tmp_path / "in"), str(tmp_path / "ck")
+    lk.switch_current(spark, lake, replace(lk.read_current(spark, lake), marts={"sales_by_month": "other"}))
+
+    def arrive(rows):
+        rows.write.mode("append").parquet(landing)
+        stream.country_sales_stream(spark, landing, *tables, lake, ckpt)
+
+    def published():
+        return sorted(rows_of_spark(lk.read_mart(spark, lake, "sales_by_country")), key=str)
+
+    def expected(lines):
+        return sorted(rows_of_spark(marts.sales_by_country(joins.silver_lines(lines, *tables))), key=str)
+
+    early = src.order_details.where("order_id <= 1020")
+    arrive(early)
+    assert published() == expected(early)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(lk, "switch_current", lambda *a: 1 / 0)  # the job stops before it publishes
+        arrive(src.order_details.where("order_id > 1020"))
+    assert published() == expected(early)
+    arrive(src.order_details.limit(0))
+    assert published() == expected(src.order_details)
+    assert lk.read_current(spark, lake).marts["sales_by_month"] == "other"
+
+
+def test_months_close_after_the_allowed_lateness(spark, tmp_path):
+    schema = spark.createDataFrame([], "order_id long, order_date date, modified_at timestamp").schema
+    landing, sink, ckpt = (str(tmp_path / n) for n in ("in", "closed", "ck"))
+    lines = spark.createDataFrame([(k, 1, 1.0, k, 0.0) for k in range(1, 8)], stream.ORDER_LINE_SCHEMA)
+    arrivals = [[(1, 1), (2, 1)], [(1, 1), (3, 2)], [(4, 6)], [(5, 1), (6, 7)], [(7, 12)], []]  # order 5 is too late
+    for orders in arrivals:
+        rows = [(k, dt.date(2024, month, 9), dt.datetime(2024, month, 9)) for k, month in orders]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream.monthly_sales_late_cutoff(spark, landing, schema, lines, sink, ckpt)
+    assert sorted(tuple(r) for r in spark.read.parquet(sink).collect()) == [
+        (2024, 1, 3.0, 2), (2024, 2, 3.0, 1), (2024, 6, 4.0, 1), (2024, 7, 6.0, 1)]
