@@ -1,49 +1,15 @@
-"""Licence notices in documents, found with a suffix automaton of notice texts."""
+"""Licences in documents, found with a suffix automaton of licence texts."""
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
 from saleslake.llm.common import map_texts
-
-#: Phrases that name a licence by themselves wherever their words stand together.
-PHRASES = {
-    "cc by": "cc-by",
-    "general public license": "gpl",
-    "all rights reserved": "reserved",
-}
-
-#: Notices of well-known licences, by label.  A document may hold them with gaps and changes.
-NOTICES = {
-    "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions: The above copyright notice
-        and this permission notice shall be included in all copies or substantial portions of the
-        Software.""",
-    "apache-2.0": """Licensed under the Apache License, Version 2.0""",
-    "apache-2.0-notice": """you may not use this file except in compliance with the License. You may obtain a
-        copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law
-        or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
-        WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
-    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met: Redistributions of source code must retain the above
-        copyright notice, this list of conditions and the following disclaimer.""",
-    "gpl-notice": """This program is free software: you can redistribute it and/or modify it under the terms of
-        the GNU General Public License as published by the Free Software Foundation, either version 3 of the
-        License, or (at your option) any later version.""",
-    "lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of the
-        GNU Lesser General Public License as published by the Free Software Foundation""",
-    "mpl-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
-        the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
-    "cc-notice": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
-}
+from saleslake.llm.license_texts import FULL_TEXTS, MENTIONS, NOTICES, PHRASES
 
 #: Runs of ASCII letters and digits and of all characters beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -66,17 +32,17 @@ class LicenseAutomaton:
     there, that stands somewhere in a template (the matching statistic).
     """
 
-    def __init__(self, templates: Mapping[str, list[str]], phrases: Mapping[str, list[str]]):
+    def __init__(self, templates: Sequence[tuple[str, list[str]]], phrases: Mapping[str, list[str]]):
         self.next: list[dict[str, int]] = [{}]
         self.link, self.length = [-1], [0]
-        self.ends: list[set[tuple[str, int]]] = [set()]
-        self.sizes = {label: len(tokens) for label, tokens in templates.items()}
-        for label, tokens in [*templates.items(), *((None, p) for p in phrases.values())]:
+        self.ends: list[set[tuple[int, int]]] = [set()]  # templates and places in them where a state's runs end
+        self.templates = [(label, len(tokens)) for label, tokens in templates]
+        for t, tokens in [*enumerate(tokens for _, tokens in templates), *((None, p) for p in phrases.values())]:
             last = 0
             for i, token in enumerate(tokens):
                 last = self._extend(last, token)
-                if label:
-                    self.ends[last].add((label, i + 1))
+                if t is not None:
+                    self.ends[last].add((t, i + 1))
         order = sorted(range(1, len(self.link)), key=lambda s: -self.length[s])
         for s in order:
             self.ends[self.link[s]] |= self.ends[s]
@@ -149,57 +115,84 @@ class LicenseAutomaton:
         """The number of words, and the phrase and template spans of a text.
 
         Matches of ``min_match`` tokens or more are chained while they go on in
-        the same template, in order and at most ``max_gap`` tokens apart; a
-        chain that covers ``min_coverage`` of its template is a span.
+        the same template, in order and at most ``max_gap`` tokens apart.  A
+        chain that covers ``min_coverage`` of its template is a span; of spans
+        at the same place only the best stays (see :func:`best_spans`).
         """
+        phrases: list[tuple] = []
         spans: list[tuple] = []
-        chains: dict[str, list[int]] = {}  # label: first word, last word, template end, covered tokens
+        # By template, then by the place in it where a chain ends: covered tokens, first and last word.
+        chains: dict[int, dict[int, tuple[int, int, int]]] = {}
         self.seen = 0
 
-        def close(label: str) -> None:
-            first, last, _, covered = chains.pop(label)
-            if covered >= min_coverage * self.sizes[label]:
-                spans.append((label, False, first, last, min(1.0, covered / self.sizes[label])))
+        def close(template: int, before: float) -> dict[int, tuple[int, int, int]]:
+            """Turn chains that ended before a word into spans; returns the others."""
+            label, size = self.templates[template]
+            alive = {}
+            for end, chain in chains.get(template, {}).items():
+                if chain[2] >= before:
+                    alive[end] = chain
+                elif chain[0] >= min_coverage * size:
+                    spans.append((chain[1], chain[2], chain[0], chain[0] / size, label))
+            return alive
 
         def add(last: int, state: int, length: int) -> None:
-            places = defaultdict(list)
-            for label, end in self.ends[state]:
-                places[label].append(end)
-            for label, ends in places.items():
-                if length < min(min_match, self.sizes[label]):
-                    continue
-                first, chain = last - length + 1, chains.get(label)
-                if chain:
-                    further = [e for e in ends if e > chain[2]]
-                    if further and first - chain[1] <= max_gap:
-                        end = min(further)
-                        chain[1], chain[3] = last, chain[3] + min(length, end - chain[2])
-                        chain[2] = end
-                        continue
-                    close(label)
-                chains[label] = [first, last, min(ends), length]
+            first = last - length + 1
+            found: dict[int, list[int]] = {}
+            for template, end in self.ends[state]:
+                found.setdefault(template, []).append(end)
+            for template, ends in found.items():
+                alive = close(template, first - max_gap)
+                longer = {}
+                for end in ends:
+                    longer[end] = max([(length, first, last), *(
+                        (covered + min(length, end - place, last - stop), start, last)
+                        for place, (covered, start, stop) in alive.items() if place < end)])
+                chains[template] = alive | {e: max(c, alive.get(e, c)) for e, c in longer.items()}
 
         before = (0, 0, 0)
         for now in self.statistics(words(text)):
             i, state, length = now
-            if before[2] and length <= before[2]:  # the match that ended one token ago could not grow
+            if before[2] >= min_match and length <= before[2]:  # the match that ended one token ago could not grow
                 add(*before)
             for label, size in self.phrases[state]:
                 if size <= length:
-                    spans.append((label, True, i - size + 1, i, 1.0))
+                    phrases.append((label, True, i - size + 1, i, 1.0))
             before = now
-        if before[2]:
+        if before[2] >= min_match:
             add(*before)
-        for label in list(chains):
-            close(label)
-        return self.seen, spans
+        for template in chains:
+            close(template, float("inf"))
+        return self.seen, phrases + [(label, False, first, last, coverage)
+                                     for first, last, _, coverage, label in best_spans(spans)]
+
+
+def best_spans(spans: list[tuple]) -> list[tuple]:
+    """One span for each place of a text, in order.
+
+    Licences share sentences, so one passage can cover several templates.  Where
+    two spans share more than half of the shorter one, the one that covers more
+    tokens stays; if they are equal, the one that covers more of its template.
+    """
+    best: list[tuple] = []
+    for span in sorted(spans):
+        if best:
+            first, last, covered, coverage, _ = best[-1]
+            shared = min(last, span[1]) - max(first, span[0]) + 1
+            if 2 * shared > min(last - first, span[1] - span[0]) + 1:
+                if span[2:4] > (covered, coverage):
+                    best[-1] = span
+                continue
+        best.append(span)
+    return best
 
 
 @lru_cache(maxsize=1)
 def license_automaton() -> LicenseAutomaton:
     split = lambda text: list(words(text))
-    return LicenseAutomaton({k: split(v) for k, v in NOTICES.items()},
-                            {label: split(phrase) for phrase, label in PHRASES.items()})
+    return LicenseAutomaton(
+        [(label, split(text)) for texts in (MENTIONS, NOTICES, FULL_TEXTS) for label, text in texts.items()],
+        {label: split(phrase) for phrase, label in PHRASES.items()})
 
 
 def scan_licenses(
@@ -213,9 +206,10 @@ def scan_licenses(
     """Number of words and licence spans of every document.
 
     A span has a label, its first and last word (counted from 0), whether it is
-    a fixed phrase, and the share of the notice that it covers.  Null and empty
-    texts have no words and no spans.  A text is read as a stream of words, so
-    memory grows with its spans only.
+    a fixed phrase, and the share of the licence text that it covers.  Null and
+    empty texts have no words and no spans; repeated rows and ids are scanned row
+    by row, and an empty table gives no rows.  A text is read as a stream of words,
+    so memory grows with its spans only.
     """
     def make():
         automaton = license_automaton()

@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from saleslake.llm import (
-    boosted_trees, exact_dedup, licenses, merge_dropout, mixing, ngram_join, quality_rules, sharding, statistics,
-    toxicity, warc,
+    boosted_trees, exact_dedup, license_texts, licenses, merge_dropout, mixing, ngram_join, quality_rules, sharding,
+    statistics, toxicity, warc,
 )
 
 BASE = "the quick brown fox jumps over the lazy dog while seven wise owls watch from an old oak tree near the river"
@@ -77,6 +77,26 @@ def test_notices_are_found_with_gaps_and_changes():
     assert automaton.scan(" ".join(mit.split()[:20]), 4, 12, 0.6)[1] == []
 
 
+@pytest.mark.parametrize("table", ["MENTIONS", "NOTICES", "FULL_TEXTS"])
+def test_each_license_text_has_one_label(table):
+    automaton = licenses.license_automaton()
+    for label, text in getattr(license_texts, table).items():
+        words = text.split()
+        _, spans = automaton.scan(f"Some words before. {text} Some words after.", 4, 12, 0.6)
+        assert [s[0] for s in spans if not s[1]] == [label]
+        assert [s[2:] for s in spans if not s[1]] == [(3, 2 + len(list(licenses.words(text))), 1.0)]
+        if len(words) > 60:  # every tenth word is another one
+            changed = " ".join("other" if i % 10 == 9 else w for i, w in enumerate(words))
+            assert [s[0] for s in automaton.scan(changed, 4, 12, 0.6)[1] if not s[1]] == [label]
+
+
+def test_licenses_in_a_row_are_told_apart():
+    texts = license_texts.FULL_TEXTS
+    for order in (list(texts), list(texts)[::-1]):
+        _, spans = licenses.license_automaton().scan("\n\n".join(texts[label] for label in order), 4, 12, 0.6)
+        assert [s[0] for s in spans] == order
+
+
 def test_near_duplicates_match_all_pairs(docs, empty, monkeypatch):
     sets = {i: set(ngram_join.ngrams(t or "").tolist()) for i, t in enumerate(TEXTS)}
     links, root = Counter(), {i: i for i in sets}
