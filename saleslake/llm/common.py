@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,13 +139,27 @@ def drop_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, digest: Column)
     A row is known by its id and the digest of its text, so rows that share an
     id are judged one by one.  ``verdicts`` has ``id``, ``digest`` and ``kept``
     for every row.  Of rows that share both, one stays if any is kept.
+
+    Only rows with the mark of a rejected or repeated row are joined, so the
+    texts of all others are never shuffled.
     """
-    rows = stage_table(
+    def name(id_: Column, text: Column) -> Column:
+        return F.concat(F.hex(text), F.coalesce(F.concat(F.lit(":"), id_.cast("string")), F.lit("")))
+
+    doubtful = stage_table(
         verdicts.groupBy("id", "digest").agg(F.count_if("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-        .where("kept = 0 or rows > 1").select(F.col("id").alias("__id"), F.col("digest").alias("__digest"), "kept"), "verdicts")
-    named = docs.withColumn("__text", digest)
-    same = F.col(f"`{id_col}`").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__digest"))
-    left = named.join(rows, same, "left_anti")
-    again = named.join(rows.where("kept > 0"), same, "left_semi")
-    one = again.withColumn("__id", F.col(f"`{id_col}`")).dropDuplicates(["__id", "__text"])
-    return left.select(docs.columns).unionByName(one.select(docs.columns))
+        .where("kept = 0 or rows > 1").select(name(F.col("id"), F.col("digest")).alias("__row"), "kept"), "verdicts")
+    shared = docs.sparkSession.sparkContext.broadcast(mark(doubtful, "__row"))
+
+    @F.pandas_udf("boolean")
+    def is_marked(names: pd.Series) -> pd.Series:
+        return marked(shared.value, [n.encode() for n in names]).to_pandas()
+
+    named = docs.withColumn("__row", name(F.col(f"`{id_col}`"), digest)).withColumn("__marked", is_marked("__row"))
+    suspects = named.where("__marked")
+    left = named.where("not __marked").unionByName(suspects.join(doubtful, "__row", "left_anti").select(named.columns))
+    repeated = doubtful.where("kept > 0")
+    if not repeated.isEmpty():
+        left = left.unionByName(
+            suspects.join(repeated, "__row", "left_semi").dropDuplicates(["__row"]).select(named.columns))
+    return left.select(docs.columns)
