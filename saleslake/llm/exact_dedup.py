@@ -15,11 +15,14 @@ from pyspark.sql.types import StructType
 from saleslake.llm.common import drop_rows, mark, marked, small_batches, stage_table
 from saleslake.session import new_run_folder
 
-#: Keep streaming state on disk, without reserving space ahead in every partition's store.
+#: Keep streaming state on disk, without reserving space ahead in every partition's store.  All stores of an
+#: executor share one limit of memory, however many partitions it holds.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 
 
