@@ -43,6 +43,11 @@ def test_near_copies_are_judged_by_row(docs):
     assert Counter(map(str.lower, others)) == Counter({t.lower() for _, t in ROWS if t and not t.startswith("word0")})
 
 
+def test_dropping_copies_of_an_empty_table(docs):
+    none = docs.where("false")
+    assert exact_dedup.drop_duplicates(none).count() == ngram_join.drop_near_duplicates(none).count() == 0
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_mix_with_empty_texts_matches_plain_sums(spark, seed):
     rng = np.random.default_rng(seed)
