@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from saleslake.sources.tables import check_identifier, read_table
 
@@ -78,8 +77,3 @@ def run_source_query(spark: SparkSession, source, query: str, tables: tuple[str,
     for t in tables:
         read_table(spark, source, t).createOrReplaceTempView(check_identifier(t))
     return spark.sql(query)
-
-
-def order_lines_range(df: DataFrame, low_exclusive: int | None, high_inclusive: int) -> DataFrame:
-    out = df.where(F.col("order_id") <= high_inclusive)
-    return out if low_exclusive is None else out.where(F.col("order_id") > low_exclusive)
