@@ -158,14 +158,18 @@ def covering_batches(keys: DataFrame, batches: DataFrame, key: str = "order_id",
                      start: str = "start_key", end: str = "end_key") -> DataFrame:
     """Range join: each key row paired with every batch whose range covers it.
 
-    A range is filed under blocks of its own size, the next power of two, of
-    which it touches at most two.  A key looks in the one block it lies in of
-    each size in use (mostly a few, at most 64).  So the join is an equi-join,
-    and neither a very wide range nor many narrow ones blow up either side.
+    A range is filed under blocks at least as long as itself, of which it touches
+    at most two.  Block lengths are powers of 16, so that a key looks in few
+    blocks (one of each length in use, at most 16) and a block holds few disjoint
+    ranges.  So the join is an equi-join, and neither a very wide range nor many
+    narrow ones blow up either side.
+
+    Both sides are shuffled: Spark's size estimate leaves out that each key looks in
+    several blocks, so it could send all keys to every executor.
     """
     size, block = "__size", "__block"
     filed = batches.where(F.col(start) <= F.col(end)).withColumn(
-        size, F.length(F.bin(F.col(end) - F.col(start))))
+        size, F.least(F.ceil(F.length(F.bin(F.col(end) - F.col(start))) / 4) * 4, F.lit(63)).cast("int"))
     sizes = [F.lit(r[0]) for r in filed.select(size).distinct().collect()]
 
     def block_of(c: str) -> Column:
@@ -173,7 +177,7 @@ def covering_batches(keys: DataFrame, batches: DataFrame, key: str = "order_id",
 
     filed = filed.withColumn(block, F.explode(F.array_distinct(F.array(block_of(start), block_of(end)))))
     looking = keys.withColumn(size, F.explode(F.array(*sizes).cast("array<int>"))).withColumn(block, block_of(key))
-    return (looking.join(filed, [size, block])
+    return (looking.join(filed.hint("shuffle_hash"), [size, block])
             .where((F.col(key) >= F.col(start)) & (F.col(key) <= F.col(end))).drop(size, block))
 
 

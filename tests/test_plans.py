@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 from saleslake.jobs import reports
+from saleslake.operators.cursor import covering_batches
 
 
 def _plan(df) -> str:
@@ -24,3 +25,10 @@ def test_silver_has_no_python_and_no_cartesian(spark):
 def test_country_mart_reads_only_needed_columns(spark):
     plan = _plan(reports.sales_by_country(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<order_id:bigint,customer_id:string>" in plan
+
+
+def test_keys_looking_for_their_batch_are_not_broadcast(spark):
+    keys = spark.createDataFrame([(5,)], "order_id long")
+    batches = spark.createDataFrame([("a", 1, 9)], "batch_id string, start_key long, end_key long")
+    plan = _plan(covering_batches(keys, batches))
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
