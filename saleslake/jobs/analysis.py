@@ -68,7 +68,7 @@ def orphan_customer_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     ids = src.customers.select("customer_id")
     orphans = (src.orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-               .agg(F.count_distinct("order_id").alias("orders")).join(ids, "customer_id", "left_anti"))
+               .agg(F.count_distinct("order_id").alias("orders")).join(ids.hint("merge"), "customer_id", "left_anti"))
     return matching.nearest_ids(orphans, ids).join(
         orphans.withColumnRenamed("customer_id", "orphan_id"), "orphan_id").select(
         "orphan_id", "candidate_id", "distance", "orders")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from conftest import data_dir
 from saleslake.jobs import reports
+from saleslake.operators import matching
 from saleslake.operators.cursor import covering_batches
 
 
@@ -32,3 +33,9 @@ def test_keys_looking_for_their_batch_are_not_broadcast(spark):
     batches = spark.createDataFrame([("a", 1, 9)], "batch_id string, start_key long, end_key long")
     plan = _plan(covering_batches(keys, batches))
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_shortened_ids_are_not_broadcast(spark):
+    ids = spark.createDataFrame([("ALFKI",)], "id string")
+    plan = _plan(matching.nearest_ids(ids, ids))
+    assert "SortMergeJoin [part" in plan and "BroadcastHashJoin [part" not in plan
