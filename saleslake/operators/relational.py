@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from saleslake.functions.text import is_blank
 from saleslake.session import checkpoint_root
 
+#: Keys that ``join_keys`` sends to every executor, at most (8 bytes each for numbers).
+MAX_SENT_KEYS = 2_000_000
+
 
 def row_count_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``(table, rows)``, repeated rows included.
@@ -95,14 +98,24 @@ def key_set_difference(left: DataFrame, right: DataFrame, key: str,
                        left_side: str, right_side: str) -> DataFrame:
     """Distinct non-NULL keys found on one side only, labelled by side.
 
-    Each direction is an anti join of distinct keys, so both sides shuffle
-    once on the key and nothing is collected.
+    One grouping of both sides' keys: each side is read and shuffled once, repeats
+    are combined before the shuffle, and no task sorts or holds keys twice.
+    """
+    both = left.select(key, F.lit(True).alias("__left")).unionByName(right.select(key, F.lit(False).alias("__left")))
+    found = both.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.bool_or("__left").alias("__in_left"), F.bool_and("__left").alias("__only_left"))
+    return found.where(F.col("__in_left") == F.col("__only_left")).select(
+        F.when(F.col("__in_left"), left_side).otherwise(right_side).alias("side"), key)
+
+
+def join_keys(df: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys`` (``left_semi``) or is not (``left_anti``).
+
+    ``keys`` is counted, so it should be stored.  Up to ``MAX_SENT_KEYS`` rows, its keys go
+    to every executor and the rows of ``df`` stay where they are; more are shuffled.
     """
-    lk = left.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    rk = right.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    only_left = lk.join(rk, key, "left_anti").select(F.lit(left_side).alias("side"), key)
-    only_right = rk.join(lk, key, "left_anti").select(F.lit(right_side).alias("side"), key)
-    return only_left.unionByName(only_right)
+    wanted = keys.select(key)
+    return df.join(F.broadcast(wanted) if wanted.count() <= MAX_SENT_KEYS else wanted, key, how)
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

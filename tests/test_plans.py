@@ -6,6 +6,7 @@ from conftest import data_dir
 from saleslake.jobs import reports
 from saleslake.operators import matching
 from saleslake.operators.cursor import covering_batches
+from saleslake.operators.relational import key_set_difference
 
 
 def _plan(df) -> str:
@@ -39,3 +40,9 @@ def test_shortened_ids_are_not_broadcast(spark):
     ids = spark.createDataFrame([("ALFKI",)], "id string")
     plan = _plan(matching.nearest_ids(ids, ids))
     assert "SortMergeJoin [part" in plan and "BroadcastHashJoin [part" not in plan
+
+
+def test_key_sets_are_compared_in_one_shuffle(spark):
+    keys = spark.range(5).withColumnRenamed("id", "order_id")
+    plan = _plan(key_set_difference(keys, keys, "order_id", "left", "right"))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
