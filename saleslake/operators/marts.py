@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions.dates import calendar_month, calendar_year
 from saleslake.functions.money import CENTS_DECIMAL, as_cents, sum_amounts, sum_cents
+from saleslake.session import checkpoint_root
 
 MARTS = ("sales_by_country", "sales_by_month", "sales_by_product")
 
@@ -97,14 +98,14 @@ def build_marts(silver: DataFrame, persist: bool = False) -> dict[str, DataFrame
     grand total together; partial aggregates are combined map-side, so the
     shuffle carries one row per group and map task.  The small result is
     split into the marts by grouping id.  With ``persist`` the small
-    aggregate is cached, so reconciling and writing the marts scan Silver
-    once (a lost cache block is recomputed from its lineage).
+    aggregate is stored at once, so checking, reconciling and writing the marts
+    scan Silver once.
     """
     base = silver.select(
         "customer_country",
         calendar_year("order_date").alias("year"),
         calendar_month("order_date").alias("month"),
-        "product_id", "product_name", "quantity", "line_total",
+        "product_id", "product_name", "quantity", as_cents("line_total").alias("cents"),
     )
     agg = base.groupingSets(
         [["customer_country"], ["year", "month"], ["product_id", "product_name"], []],
@@ -112,10 +113,11 @@ def build_marts(silver: DataFrame, persist: bool = False) -> dict[str, DataFrame
     ).agg(
         F.grouping_id().alias("__gid"),
         F.sum("quantity").cast("bigint").alias("units_sold"),
-        sum_amounts("line_total").alias("total_sales"),
+        sum_cents("cents").alias("total_sales"),
     )
     if persist:
-        agg = agg.cache()
+        checkpoint_root(silver.sparkSession)
+        agg = agg.checkpoint()
     # grouping_id bits follow the column list: customer_country, year,
     # month, product_id, product_name (most significant first).
     gid_country = 0b01111

@@ -46,3 +46,8 @@ def test_key_sets_are_compared_in_one_shuffle(spark):
     keys = spark.range(5).withColumnRenamed("id", "order_id")
     plan = _plan(key_set_difference(keys, keys, "order_id", "left", "right"))
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_checks_of_marts_build_them_once(spark):
+    plan = _plan(reports.check_required_values(spark, data_dir("sf0.01")))
+    assert "FileScan" not in plan and "Expand" not in plan
