@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from saleslake.jobs.sql import LINE_CENTS_SQL, SILVER_CTE
 from saleslake.operators import joins
 from saleslake.operators import versions as ver
-from saleslake.operators.cursor import between, bounded_batches, chosen_batch, in_range, next_batch, read_cursor
+from saleslake.operators.cursor import (
+    between,
+    bounded_batches,
+    chosen_batch,
+    covering_batches,
+    in_range,
+    next_batch,
+    read_cursor,
+)
 from saleslake.operators.marts import MARTS
 from saleslake.plans import incremental as inc
 from saleslake.plans import publish
@@ -138,25 +146,23 @@ def silver_batch_sink(spark: SparkSession, source_dir: str) -> DataFrame:
               .groupBy("batch_id").agg(F.min("start_key").alias("start_key"),
                                        F.max("end_key").alias("end_key"))
               .checkpoint(eager=True))
-    last = bounds.orderBy(F.desc("end_key"), F.desc("batch_id")).select("batch_id").first()
+    last = bounds.orderBy(F.desc("end_key"), F.desc("batch_id")).first()
     if last is None:
         return spark.createDataFrame([], "batch_id string, rows bigint")
-    # Rows of every batch come from one join: each order and line is tagged
-    # with every batch range that covers it, so overlapping batches each
-    # keep their own rows, and one partitioned write gives each batch its
-    # own folder.  The batch list itself stays distributed.
-    from saleslake.operators.cursor import covering_batches
-
+    # Rows of every batch come from one join: each order is tagged with every
+    # batch range that covers it, and its lines, which have the same order
+    # number, follow it there.  So overlapping batches each keep their own rows.
+    # The rows are brought together by batch before one partitioned write, which
+    # gives each batch its own folder with few files.
     orders = covering_batches(src.orders, bounds).drop("start_key", "end_key")
-    lines = covering_batches(src.order_details, bounds).drop("start_key", "end_key")
-    tagged = joins.batch_silver_lines(orders, lines, src.customers, src.products, tag="batch_id")
-    staged = tagged.checkpoint(eager=True)
+    rows = joins.batch_silver_lines(orders, src.order_details, src.customers, src.products, tag="batch_id")
     root = f"{lake.root}/silver_batches"
-    staged.write.mode("overwrite").partitionBy("batch_id").parquet(root)
-    again = staged.where(F.col("batch_id") == last["batch_id"])
-    again.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch_id").parquet(root)
-    back = spark.read.schema(staged.schema).parquet(root)
+    rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(root)
+    again = joins.batch_silver_lines(*[between(t, last["start_key"], last["end_key"])
+                                       for t in (src.orders, src.order_details)], src.customers, src.products)
+    again.withColumn("batch_id", F.lit(last["batch_id"])).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(root)
+    back = spark.read.schema(rows.schema).parquet(root)
     counted = back.groupBy("batch_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     return bounds.select("batch_id").join(counted, "batch_id", "left").select(
         "batch_id", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

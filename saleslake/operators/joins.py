@@ -128,23 +128,18 @@ def batch_silver_lines(batch_orders: DataFrame, batch_lines: DataFrame, customer
 
     Batch orders inner-join batch lines on ``order_id`` (orphans on either
     side drop out, repeats multiply), then customers and products are
-    left-joined.  With ``tag`` (a column on both inputs, such as a batch
-    id) many batches are built at once: orders and lines join within the
-    same tag, and the tag is kept as a last column.
+    left-joined.  With ``tag`` (a column of the orders, such as a batch id) many
+    batches are built at once: lines join every tagged row of their order, and
+    the tag is kept as a last column.
     """
     o = batch_orders.select("order_id", "customer_id", "order_date", *([tag] if tag else []))
     c = _customer_dim(customers)
     o = o.join(c, o["customer_id"] == c["__c_id"], "left").drop("__c_id").withColumnRenamed(
         "order_id", "__o_id")
-    if tag:
-        o = o.withColumnRenamed(tag, "__o_tag")
-    lines = batch_lines.select(*LINE_COLUMNS, *([tag] if tag else []))
+    lines = batch_lines.select(*LINE_COLUMNS)
     p = _product_dim(products, with_ids=False)
-    cond = lines["order_id"] == o["__o_id"]
-    if tag:
-        cond = cond & (lines[tag] == o["__o_tag"])
     joined = (
-        lines.join(o, cond, "inner")
+        lines.join(o, lines["order_id"] == o["__o_id"], "inner")
         .join(p, lines["product_id"] == p["__p_id"], "left")
     )
     return joined.select(
@@ -152,7 +147,7 @@ def batch_silver_lines(batch_orders: DataFrame, batch_lines: DataFrame, customer
         lines["product_id"], "product_name", lines["quantity"], lines["unit_price"],
         lines["discount"],
         to_double(exact_line_amount("quantity", "unit_price", "discount")).alias("line_total"),
-        *([lines[tag]] if tag else []),
+        *([tag] if tag else []),
     )
 
 

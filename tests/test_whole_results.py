@@ -181,3 +181,10 @@ def test_batches_without_lines_have_no_silver_rows(spark, tmp_path):
     lines = Sources(spark, source).order_details.where("order_id > 1040").toPandas()
     spark.createDataFrame(lines, fixtures.LINES_SCHEMA).write.mode("overwrite").parquet(f"{source}/order_details.parquet")
     assert {tuple(r) for r in incremental.silver_batch_sink(spark, source).collect()} == {("1001_1020", 0), ("1021_1030", 0)}
+
+
+def test_lines_follow_their_order_into_every_batch(spark):
+    orders, details, customers, products = _repeated_keys(spark, [(2, 2), (2, 2), (3, 2)])
+    tagged = orders.where("order_id = 2").crossJoin(spark.createDataFrame([("a",), ("b",)], "batch_id string"))
+    rows = joins.batch_silver_lines(tagged, details, customers, products, tag="batch_id").collect()
+    assert sorted((r.batch_id, r.order_id) for r in rows) == [("a", 2), ("a", 2), ("b", 2), ("b", 2)]
