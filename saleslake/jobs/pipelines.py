@@ -98,12 +98,15 @@ def bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_sink(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write Silver twice; what a reader then sees: rows and exact total."""
+    """Write Silver twice; what a reader then sees: rows and exact total.
+
+    The rows are built once: the second write takes them from the first.
+    """
     lake = _lake(spark, "silver-sink")
     src = Sources(spark, source_dir)
     silver = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
     lk.write_silver(lake, silver)
-    lk.write_silver(lake, silver)
+    lk.rewrite_silver(spark, lake)
     back = lk.read_silver(spark, lake)
     return back.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
                     sum_amounts("line_total").alias("total"))

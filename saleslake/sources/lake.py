@@ -156,7 +156,7 @@ def fit_key_block(lake: Lake, silver: DataFrame) -> int:
 
 
 def write_blocks(lake: Lake, silver: DataFrame, key_block: int,
-                 watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> list[str]:
+                 watch: Callable[[DataFrame], DataFrame] = lambda rows: rows, stored: bool = False) -> list[str]:
     """Write Silver rows in new block folders, which no reader sees yet, and name them.
 
     The rows are rebalanced by block rather than hash-partitioned: each
@@ -166,9 +166,14 @@ def write_blocks(lake: Lake, silver: DataFrame, key_block: int,
 
     ``watch`` gets the rows as they go into the files, after the last shuffle.
     Metrics observed there count each row once, also when executors are lost.
+
+    Rows read from blocks of the same width (``stored``) lie together already and
+    are not shuffled.
     """
     version = f"version=v{uuid.uuid4().hex[:12]}"
-    rows = silver.withColumn("key_block", F.floor(F.col("order_id") / key_block)).hint("rebalance", "key_block")
+    rows = silver.withColumn("key_block", F.floor(F.col("order_id") / key_block))
+    if not stored:
+        rows = rows.hint("rebalance", "key_block")
     (watch(rows).write.partitionBy("key_block").parquet(f"{lake.silver}/{version}"))
     names = list_names(silver.sparkSession, f"{lake.silver}/{version}")
     return [f"{version}/{n}" for n in names if n.startswith("key_block=")]
@@ -183,6 +188,13 @@ def write_silver(lake: Lake, silver: DataFrame,
     switch_current(spark, lake, replace(read_current(spark, lake), key_block=width, silver=folders))
 
 
+def rewrite_silver(spark: SparkSession, lake: Lake) -> None:
+    """Replace the whole Silver fact by its own rows, in new files."""
+    current = read_current(spark, lake)
+    folders = write_blocks(lake, read_silver(spark, lake), current.key_block, stored=True)
+    switch_current(spark, lake, replace(current, silver=folders))
+
+
 def write_silver_batch(lake: Lake, batch_id: str, df: DataFrame) -> str:
     path = lake.silver_batch(batch_id)
     write_replace(df, path)

@@ -224,3 +224,14 @@ def test_batch_with_orphan_line_fails(spark, mini, tmp_path):
 def test_upsert_is_newest_version_and_idempotent(spark, mini):
     got = incremental.bronze_orders_upsert(spark, mini)
     assert _sorted(got) == _sorted(reports.latest_order_versions(spark, mini))
+
+
+def test_silver_is_replaced_by_its_own_rows(spark, mini, tmp_path):
+    src = Sources(spark, mini)
+    silver = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+    lake = lk.Lake(str(tmp_path), key_block=10)
+    lk.write_silver(lake, silver)
+    old = lk.read_current(spark, lake).silver
+    lk.rewrite_silver(spark, lake)
+    assert _sorted(lk.read_silver(spark, lake)) == _sorted(silver)
+    assert not set(old) & set(lk.read_current(spark, lake).silver)
