@@ -6,7 +6,7 @@ from conftest import data_dir
 from saleslake.jobs import reports
 from saleslake.operators import matching
 from saleslake.operators.cursor import covering_batches
-from saleslake.operators.relational import key_set_difference
+from saleslake.operators.relational import join_keys, key_set_difference
 
 
 def _plan(df) -> str:
@@ -51,3 +51,8 @@ def test_key_sets_are_compared_in_one_shuffle(spark):
 def test_checks_of_marts_build_them_once(spark):
     plan = _plan(reports.check_required_values(spark, data_dir("sf0.01")))
     assert "FileScan" not in plan and "Expand" not in plan
+
+
+def test_rows_stay_in_place_when_few_keys_are_looked_up(spark):
+    rows, keys = (spark.range(n).withColumnRenamed("id", "order_id") for n in (9, 3))
+    assert "Exchange hashpartitioning" not in _plan(join_keys(rows.repartition(3), keys.repartition(3), "order_id", "left_anti"))
