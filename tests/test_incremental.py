@@ -235,3 +235,10 @@ def test_silver_is_replaced_by_its_own_rows(spark, mini, tmp_path):
     lk.rewrite_silver(spark, lake)
     assert _sorted(lk.read_silver(spark, lake)) == _sorted(silver)
     assert not set(old) & set(lk.read_current(spark, lake).silver)
+
+
+def test_rows_of_all_steps_are_joined_once(spark, mini, monkeypatch):
+    built, build = [], joins.silver_lines
+    monkeypatch.setattr(joins, "silver_lines", lambda *tables: built.append(1) or build(*tables))
+    r = incremental.incremental_equals_full(spark, mini, max_ids=15).first()
+    assert (r["batches"], r["equal"], len(built)) == (3, True, 2)  # the full build and the steps
