@@ -34,8 +34,8 @@ _NEVER = np.int32(2**31 - 1)
 SHORT = 22
 #: Chunks up to each of these lengths are merged side by side.
 WIDTHS = (6, 10, SHORT)
-#: Encoded chunks that a worker keeps.
-CACHE = 400_000
+#: Encoded chunks that a worker keeps, also between jobs: about 30 MB.  More of them save hardly any time.
+CACHE = 100_000
 #: Binary digits of the skip rate that count.
 DIGITS = 12
 #: Words whose bits are drawn at a time.

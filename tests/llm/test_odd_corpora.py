@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -117,6 +118,21 @@ def test_a_word_takes_many_segmentations_and_what_is_known_changes_none(monkeypa
     assert [fresh.encode(t).tolist() for t in texts] == found
 
 
+def test_an_encoder_keeps_little_of_a_large_vocabulary():
+    with open(MODEL, "rb") as f:
+        encoder = merge_dropout.PieceEncoder(f.read(), 0.1, 1)
+    # Words made up for this test, all of them different.
+    letters = np.random.default_rng(4).integers(ord("a"), ord("z") + 1, (250_000, 7), dtype=np.uint8)
+    words = [w.tobytes().decode() for w in letters]
+    tracemalloc.start()
+    try:
+        for i in range(0, len(words), 10_000):
+            encoder.encode(" ".join(words[i:i + 10_000]))
+        assert tracemalloc.get_traced_memory()[0] < 45e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_addresses_with_line_breaks_survive_the_archives(spark, tmp_path):
     rows = [("a\r\nb", "http://h/1\r\nX: y", "z" * 200), ("100%25", None, "z" * 200), (" c ", "http://h/\n", None)]
     pages = spark.createDataFrame(rows, "page_id string, url string, html string")
