@@ -104,8 +104,7 @@ def silver_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lake = _lake(spark, "silver-sink")
     src = Sources(spark, source_dir)
-    silver = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
-    lk.write_silver(lake, silver)
+    full_load.load_silver(lake, src.order_details, src.orders, src.customers, src.products)
     lk.rewrite_silver(spark, lake)
     back = lk.read_silver(spark, lake)
     return back.agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -268,7 +267,7 @@ def split_lines(src: Sources, lake: lk.Lake) -> None:
         if f"fit={fit}" not in lk.list_names(spark, path):
             lk.write_replace(classified.limit(0), f"{path}/fit={fit}")
     lines = lk.read_parquet(spark, f"{path}/fit=true")
-    lk.write_silver(lake, joins.silver_lines(lines, src.orders, src.customers, src.products))
+    full_load.load_silver(lake, lines, src.orders, src.customers, src.products)
 
 
 ORDER_LINE_QUARANTINE_SQL = """

@@ -45,7 +45,8 @@ def missed_changes(orders: DataFrame, load_batches: DataFrame) -> DataFrame:
     """
     batches = load_batches.where((F.col("source_table") == "orders") & (F.col("status") == "committed"))
     return (
-        covering_batches(orders.select("order_id", "modified_at"), batch_in_charge(batches), start="low", end="high")
+        covering_batches(orders.select("order_id", "modified_at"), batch_in_charge(batches).checkpoint(),
+                         start="low", end="high", stored=True)
         .where(F.col("modified_at") > F.col("recorded_at"))
         .select("order_id", "modified_at", "batch_id", F.col("recorded_at").alias("committed_at"))
         .distinct())

@@ -7,6 +7,7 @@ layer and a lost executor only recomputes work of the current stage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -71,6 +72,13 @@ class SilverBuild:
     orphans: dict[str, int] = field(default_factory=dict)
 
 
+def load_silver(lake: lk.Lake, details: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
+                health: bool = False, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Replace the whole Silver fact by the given lines, each joined in the task that writes its block."""
+    width, group = lk.block_groups(lake, details)
+    lk.write_silver(lake, joins.silver_lines(details, orders, customers, products, health, group), watch, width)
+
+
 def bronze_to_silver(spark: SparkSession, orders: DataFrame, details: DataFrame,
                      customers: DataFrame, products: DataFrame, lake: lk.Lake,
                      report: bool = True) -> SilverBuild:
@@ -82,12 +90,12 @@ def bronze_to_silver(spark: SparkSession, orders: DataFrame, details: DataFrame,
     Returns Silver as read back from the lake.
     """
     if not report:
-        lk.write_silver(lake, joins.silver_lines(details, orders, customers, products))
+        load_silver(lake, details, orders, customers, products)
         return SilverBuild(lk.read_silver(spark, lake))
     seen = Observation()
     counts = [F.count_if(c).alias(c) for c in joins.HEALTH_COLUMNS]
-    lk.write_silver(lake, joins.silver_lines(details, orders, customers, products, health=True),
-                    lambda rows: rows.observe(seen, *counts).drop(*joins.HEALTH_COLUMNS))
+    load_silver(lake, details, orders, customers, products, True,
+                lambda rows: rows.observe(seen, *counts).drop(*joins.HEALTH_COLUMNS))
     silver = lk.read_silver(spark, lake)
     tables = {"orders": orders, "order_details": silver, "customers": customers, "products": products}
     keys = [r.asDict() | ({"rows": seen.get["counted"]} if r.table == "order_details" else {}) for r in

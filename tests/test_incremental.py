@@ -242,3 +242,44 @@ def test_rows_of_all_steps_are_joined_once(spark, mini, monkeypatch):
     monkeypatch.setattr(joins, "silver_lines", lambda *tables: built.append(1) or build(*tables))
     r = incremental.incremental_equals_full(spark, mini, max_ids=15).first()
     assert (r["batches"], r["equal"], len(built)) == (3, True, 2)  # the full build and the steps
+
+
+def test_marts_are_kept_from_one_row_of_sums_per_group(spark, mini, tmp_path):
+    src = Sources(spark, mini)
+    lake = lk.Lake(str(tmp_path), key_block=5)
+    silver = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+    lk.write_silver(lake, silver.where("order_id <= 1040"))
+    publish.refresh_marts(spark, lake)
+    inc.merge_range(spark, lake, silver, 1040, 1060)
+    publish.refresh_marts(spark, lake)
+    groups = publish.all_marts(spark, lake).count() + 1  # and the grand total
+    for stored in tmp_path.glob("mart_*/*"):  # however many blocks Silver has
+        assert spark.read.parquet(str(stored)).count() <= groups
+
+
+def test_sums_follow_missing_values_and_groups_that_end(spark, mini):
+    src = Sources(spark, mini)
+    silver = joins.silver_lines(src.order_details, src.orders, src.customers, src.products)
+    # Made up for the test: product 3 has no quantities, and one country has a single line.
+    empty = F.when(F.col("product_id") != 3, F.col("quantity"))
+    old = silver.withColumn("quantity", empty).withColumn("line_total", F.when(empty.isNotNull(), F.col("line_total")))
+    single = old.where("order_id = 1002 and product_id = 1").withColumn("customer_country", F.lit("Chad"))
+    before, added, removed = old.unionByName(single), old.where("product_id = 3"), single
+    sums = marts.added_sums(marts.mart_sums(before).unionByName(marts.mart_sums(added, removed)))
+    got, want = marts.marts_from_sums(sums), marts.build_marts(old.unionByName(added))
+    for name in (*marts.MARTS, "__total"):
+        assert _sorted(got[name]) == _sorted(want[name])
+
+
+@pytest.mark.parametrize("key_block", [7, 100_000])
+def test_lines_joined_by_block_equal_the_plain_join(spark, mini, tmp_path, key_block):
+    src = Sources(spark, mini)
+    # Made up for the test: lines and an order without a number, and a line without an order.
+    lines = src.order_details.unionByName(spark.createDataFrame(
+        [(None, 1, 1.0, 1, 0.0), (None, 9, 1.0, 1, 0.0), (-5, 1, 1.0, 1, 0.0)], fixtures.LINES_SCHEMA))
+    orders = src.orders.unionByName(spark.createDataFrame([fixtures.order(None, "C1", 3)], fixtures.ORDERS_SCHEMA))
+    lake = lk.Lake(str(tmp_path), key_block)
+    for some in (lines, lines.limit(0)):
+        full_load.load_silver(lake, some, orders, src.customers, src.products)
+        plain = joins.silver_lines(some, orders, src.customers, src.products)
+        assert _sorted(lk.read_silver(spark, lake)) == _sorted(plain)

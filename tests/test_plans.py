@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import fixtures
 from conftest import data_dir
 from saleslake.jobs import reports
-from saleslake.operators import matching
+from saleslake.operators import joins, matching
 from saleslake.operators.cursor import covering_batches
 from saleslake.operators.relational import join_keys, key_set_difference
+from saleslake.sources import lake as lk
+from saleslake.sources.tables import Sources
 
 
 def _plan(df) -> str:
@@ -56,3 +59,10 @@ def test_checks_of_marts_build_them_once(spark):
 def test_rows_stay_in_place_when_few_keys_are_looked_up(spark):
     rows, keys = (spark.range(n).withColumnRenamed("id", "order_id") for n in (9, 3))
     assert "Exchange hashpartitioning" not in _plan(join_keys(rows.repartition(3), keys.repartition(3), "order_id", "left_anti"))
+
+
+def test_lines_meet_their_orders_where_their_block_is_written(spark, tmp_path):
+    src = Sources(spark, fixtures.build(spark, str(tmp_path / "source")))
+    _, group = lk.block_groups(lk.Lake(str(tmp_path)), src.order_details)
+    plan = _plan(joins.silver_lines(src.order_details, src.orders, src.customers, src.products, group=group))
+    assert plan.count("Exchange hashpartitioning") == 1
