@@ -132,7 +132,10 @@ def book_lines(spark: SparkSession, order_landing: str, line_landing: str, table
         F.struct("arrived_at", "quantity", "unit_price", "discount").alias("arrival"))
 
     def book(batch: DataFrame, number: int) -> None:
-        _first_and_newest(batch).write.mode("overwrite").parquet(f"{table}/batch={number}")
+        # Spark knows the joined rows to lie together by the lines' key only.  Grouped by that
+        # column, not by its equal of the orders, they are not shuffled again.
+        pairs = batch.drop("order_id").withColumnRenamed("booked_order", "order_id")
+        _first_and_newest(pairs).write.mode("overwrite").parquet(f"{table}/batch={number}")
 
     before = spark.conf.get(STATE_PROVIDER, None)
     spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

@@ -90,6 +90,28 @@ def test_lines_and_orders_are_booked_in_any_order(spark, tmp_path):
         assert len(got) == len(want)
 
 
+def test_booked_lines_are_grouped_where_they_were_joined(spark, tmp_path, monkeypatch):
+    plans, group = [], stream._first_and_newest
+
+    def watched(pairs):
+        plans.append(group(pairs)._jdf.queryExecution().executedPlan().toString())
+        return group(pairs)
+
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    orders, lines, table, ckpt = (str(tmp_path / n) for n in ("orders", "lines", "table", "ck"))
+    versions = [(1, None, None, None, at), (1, None, None, None, at), (None, "A", 1, at.date(), at)]
+    arrivals = [(1, 1, None, 2, 0.0, "f", at), (1, 1, None, 2, 0.0, "f", at), (1, None, 2.0, 2, 0.0, "f", at),
+                (None, 1, 1.0, 1, 0.0, "f", at)]  # a line or order without an order number matches nothing
+    spark.createDataFrame(versions, stream.ORDER_VERSION_SCHEMA).write.parquet(orders)
+    spark.createDataFrame(arrivals, stream.ARRIVAL_SCHEMA).write.parquet(lines)
+    with monkeypatch.context() as patched:
+        patched.setattr(stream, "_first_and_newest", watched)
+        stream.book_lines(spark, orders, lines, table, ckpt)
+    assert plans and not any("Exchange" in p for p in plans)
+    got = stream.booked_lines(spark, table).select("order_id", "product_id", "customer_id", "line_total").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, None, None), (1, None, None, 4.0)]
+
+
 def test_the_country_mart_follows_arriving_lines_and_outlives_a_stop(spark, tmp_path, monkeypatch):
     src = Sources(spark, fixtures.build(spark, str(tmp_path / "source")))
     tables = (src.orders, src.customers, src.products)
