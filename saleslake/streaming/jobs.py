@@ -43,7 +43,13 @@ ORDER_VERSION_SCHEMA = StructType([
     StructField("modified_at", TimestampType()),
 ])
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# A streamed join keeps its state on disk, both sides in one store for each partition (Spark's
+# older format takes four).  A stream goes on with the format it began with.
+JOIN_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 def read_arriving(spark: SparkSession, landing: str, schema: StructType,
@@ -137,14 +143,16 @@ def book_lines(spark: SparkSession, order_landing: str, line_landing: str, table
         pairs = batch.drop("order_id").withColumnRenamed("booked_order", "order_id")
         _first_and_newest(pairs).write.mode("overwrite").parquet(f"{table}/batch={number}")
 
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    before = {key: spark.conf.get(key, None) for key in JOIN_STATE}
+    for key, value in JOIN_STATE.items():
+        spark.conf.set(key, value)
     try:
         (lines.join(orders, F.col("booked_order") == F.col("order_id")).writeStream.outputMode("append")
          .option("checkpointLocation", checkpoint).foreachBatch(book).trigger(availableNow=True).start()
          .awaitTermination())
     finally:
-        spark.conf.unset(STATE_PROVIDER) if before is None else spark.conf.set(STATE_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _first_and_newest(pairs: DataFrame) -> DataFrame:

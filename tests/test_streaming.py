@@ -112,6 +112,26 @@ def test_booked_lines_are_grouped_where_they_were_joined(spark, tmp_path, monkey
     assert sorted(map(tuple, got), key=str) == [(1, 1, None, None), (1, None, None, 4.0)]
 
 
+@pytest.mark.parametrize("begun_with", ["3", "2"])
+def test_a_join_keeps_one_store_and_goes_on_from_the_older_format(spark, tmp_path, monkeypatch, begun_with):
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    orders, lines, table, ckpt = (str(tmp_path / n) for n in ("orders", "lines", "table", "ck"))
+
+    def arrive(versions, arrivals):
+        spark.createDataFrame(versions, stream.ORDER_VERSION_SCHEMA).write.mode("append").parquet(orders)
+        spark.createDataFrame(arrivals, stream.ARRIVAL_SCHEMA).write.mode("append").parquet(lines)
+        stream.book_lines(spark, orders, lines, table, ckpt)
+
+    with monkeypatch.context() as patched:
+        patched.setitem(stream.JOIN_STATE, "spark.sql.streaming.join.stateFormatVersion", begun_with)
+        arrive([(2, "B", 1, at.date(), at)], [(1, 1, 2.0, 3, 0.0, "f", at)])
+    arrive([(1, "A", 1, at.date(), at)], [(2, 1, 2.0, 4, 0.0, "f", at)])
+    got = stream.booked_lines(spark, table).collect()
+    assert sorted((r.order_id, r.customer_id, r.line_total) for r in got) == [(1, "A", 6.0), (2, "B", 8.0)]
+    stores = {p.parent for p in (tmp_path / "ck" / "state" / "0" / "0").rglob("*.zip")}
+    assert len(stores) == {"3": 1, "2": 4}[begun_with]
+
+
 def test_the_country_mart_follows_arriving_lines_and_outlives_a_stop(spark, tmp_path, monkeypatch):
     src = Sources(spark, fixtures.build(spark, str(tmp_path / "source")))
     tables = (src.orders, src.customers, src.products)
