missed_changes_repair: read orders once and Silver once less

Symptom: the repair read all order versions twice, and all of Silver once more at its end to return the repaired rows.
Evidence: a first pass over both order tables found the missed orders and a second one their newest versions. The result joined the whole of Silver with the repaired orders, although their rows had just been written to files of their own.
Fix: missed versions keep the columns that the repair needs, so the newest version is picked from them alone: if any version of an order was missed, its newest was. The repair returns the rows it stored.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1565 -> 1432 s, shuffle 3.87 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.30 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 7605 -> 7679 s, shuffle 25.02 -> 25.05 GB, spill 4.36 -> 4.14 GB, read 30.54 -> 20.58 GB, longest task 41 -> 50 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 1 GB of input CPU 1462 -> 1376 s, shuffle 3.53 -> 3.45 GB, spill 1.00 -> 1.46 GB, read 4.78 -> 3.11 GB, longest task 47 -> 54 s, peak JVM execution memory of a task 2852 -> 1208 MB.

@@ -330,24 +330,24 @@ def missed_changes_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     lake = _lake(spark, "repair")
     full_load.load_silver(lake, src.order_details, src.orders, src.customers, src.products)
-    changed = _repair_missed_changes(src, lake)
-    silver = lk.read_silver(spark, lake)
-    publish.gold_refresh_publish(spark, silver, lake)
-    return join_keys(silver, changed, "order_id", "left_semi").select(*joins.SILVER_COLUMNS)
+    restated = _repair_missed_changes(src, lake)
+    publish.gold_refresh_publish(spark, lk.read_silver(spark, lake), lake)
+    return restated.select(*joins.SILVER_COLUMNS)
 
 
 def _repair_missed_changes(src: Sources, lake: lk.Lake) -> DataFrame:
-    """Restate the orders that changed after their batch was committed; returns their newest versions."""
+    """Restate the orders that changed after their batch was committed; returns their new Silver rows."""
     columns = ["order_id", "customer_id", "employee_id", "order_date", "modified_at"]
     versions = [t.select(*columns) for t in (src.orders, src.table("order_changes"))]
-    # An order's newest version was missed if any was.  So the orders are chosen first,
-    # and newest versions are built of these alone.
-    missed = (ver.missed_changes(versions[0].unionByName(versions[1]), src.load_batches)
-              .select("order_id").distinct().checkpoint())
-    changed = ver.current_orders(*[join_keys(v, missed, "order_id", "left_semi") for v in versions]).checkpoint()
+    # An order's newest version was missed if any was.  So the missed versions, found in one
+    # pass over all, are enough to pick it from.
+    tagged = [v.withColumn("source", F.lit(k)) for k, v in enumerate(versions)]
+    missed = ver.missed_changes(tagged[0].unionByName(tagged[1]), src.load_batches,
+                                keep=["customer_id", "employee_id", "order_date", "source"]).checkpoint()
+    changed = ver.current_orders(*[missed.where(F.col("source") == k).select(*columns) for k in (0, 1)]).checkpoint()
     lines = join_keys(src.order_details, changed, "order_id", "left_semi")
-    inc.restate_orders(src.spark, lake, changed, joins.silver_lines(lines, changed, src.customers, src.products))
-    return changed
+    return inc.restate_orders(src.spark, lake, changed,
+                              joins.silver_lines(lines, changed, src.customers, src.products))
 
 
 def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ key cursor misses, and the quarantine of unfit order lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +38,20 @@ def upsert(current: DataFrame, changes: DataFrame, key: str = "order_id",
     return latest_versions(current.unionByName(newest), key, version)
 
 
-def missed_changes(orders: DataFrame, load_batches: DataFrame) -> DataFrame:
+def missed_changes(orders: DataFrame, load_batches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Order versions written after the batch covering their number committed.
 
-    ``(order_id, modified_at, batch_id, committed_at)``.  The covering batch
-    is the committed 'orders' batch whose inclusive range holds the number;
-    among several, the latest commit wins, ties to the larger batch id.
+    ``(order_id, modified_at, batch_id, committed_at)``, then the columns of
+    ``orders`` to ``keep``.  The covering batch is the committed 'orders' batch
+    whose inclusive range holds the number; among several, the latest commit
+    wins, ties to the larger batch id.
     """
     batches = load_batches.where((F.col("source_table") == "orders") & (F.col("status") == "committed"))
     return (
-        covering_batches(orders.select("order_id", "modified_at"), batch_in_charge(batches).checkpoint(),
+        covering_batches(orders.select("order_id", "modified_at", *keep), batch_in_charge(batches).checkpoint(),
                          start="low", end="high", stored=True)
         .where(F.col("modified_at") > F.col("recorded_at"))
-        .select("order_id", "modified_at", "batch_id", F.col("recorded_at").alias("committed_at"))
+        .select("order_id", "modified_at", "batch_id", F.col("recorded_at").alias("committed_at"), *keep)
         .distinct())
 
 

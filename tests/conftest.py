@@ -42,6 +42,7 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
+            path += "/*.parquet" if os.path.isdir(path) else ""
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import fixtures
-from conftest import rows_of_spark
+from conftest import assert_same_rows, duck, rows_of_spark
 from saleslake.jobs import incremental, reports
 from saleslake.operators import joins, marts
 from saleslake.operators.cursor import Batch, read_cursor
@@ -146,6 +146,28 @@ def test_marts_follow_silver_without_reading_unchanged_blocks(spark, mini, tmp_p
     assert lk.read_mart(spark, lake, "sales_by_country").where("customer_country = 'Chad'").count() == 1
 
 
+def test_a_repair_reads_orders_once_and_returns_the_rows_it_stored(spark, tmp_path, monkeypatch):
+    source = fixtures.build(spark, str(tmp_path))
+    tied, untimed = fixtures.order(1005, "C3", 400), fixtures.order(1007, "C3", 400)[:-1] + (None,)
+    changes = [
+        tied, tied, fixtures.order(1005, "C1", 300),  # repeated, and an older change
+        fixtures.order(1006, None, 400), fixtures.order(1008, "nobody", 401), untimed,
+        fixtures.order(1009, "C2", 8),  # known when its batch was committed
+        fixtures.order(999, "C1", 400), fixtures.order(1060, "C1", 400),  # in no committed batch
+    ]
+    spark.createDataFrame(changes, fixtures.ORDERS_SCHEMA).write.parquet(f"{source}/order_changes.parquet")
+    spark.createDataFrame([fixtures.order(1005, "C2", 400)], fixtures.ORDERS_SCHEMA).write.mode("append").parquet(
+        f"{source}/sales_orders.parquet")
+    read, join = [], incremental.join_keys
+    monkeypatch.setattr(incremental, "join_keys", lambda df, *rest: read.extend(df.inputFiles()) or join(df, *rest))
+    got = incremental.missed_changes_repair(spark, source)
+    assert_same_rows(got, duck(source), incremental.MISSED_CHANGES_REPAIR_SQL)
+    assert {(r.order_id, r.customer_id) for r in got.collect()} >= {(1005, "C3"), (1006, None), (1008, "nobody")}
+    assert read and not any("sales_orders" in f for f in read)
+    stored = spark.read.parquet(*got.inputFiles())
+    assert stored.count() == got.count()
+
+
 def test_catch_up_resumes_after_its_last_committed_step(spark, mini, tmp_path, monkeypatch):
     src = Sources(spark, mini)
     lake = _loaded_lake(spark, src, str(tmp_path))
