@@ -42,8 +42,12 @@ REPORT_SCHEMA = ("batch_id string, start_key bigint, end_key bigint, order_rows
                  "passed boolean")
 
 
-def _lake(spark: SparkSession, purpose: str) -> lk.Lake:
-    return lk.Lake(new_run_folder(spark, purpose))
+#: Lines in a block of Silver, on average and at least, for jobs that restate orders all over it.
+BLOCK_LINES = 100_000
+
+
+def _lake(spark: SparkSession, purpose: str, block_lines: int = 0) -> lk.Lake:
+    return lk.Lake(new_run_folder(spark, purpose), block_lines=block_lines)
 
 
 def bronze_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -328,7 +332,7 @@ def missed_changes_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     newest version.  The marts are built again from the restated Silver.
     """
     src = Sources(spark, source_dir)
-    lake = _lake(spark, "repair")
+    lake = _lake(spark, "repair", BLOCK_LINES)
     full_load.load_silver(lake, src.order_details, src.orders, src.customers, src.products)
     restated = _repair_missed_changes(src, lake)
     publish.gold_refresh_publish(spark, lk.read_silver(spark, lake), lake)
@@ -357,7 +361,7 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     and each publishes all three marts or none.  Returns the rows of the marts in one table.
     """
     src = Sources(spark, source_dir)
-    lake = _lake(spark, "gold-incremental")
+    lake = _lake(spark, "gold-incremental", BLOCK_LINES)
     _load_to_cursor(src, lake)
     publish.refresh_marts(spark, lake)
     _merge_next_batch(src, lake)

@@ -56,8 +56,15 @@ SILVER_SCHEMA = """
 
 @dataclass(frozen=True)
 class Lake:
+    """A lake's folder and the least width of its Silver blocks, in order numbers.
+
+    Where few numbers are in use, such blocks hold few lines.  ``block_lines`` widens the blocks of
+    a full build until they hold that many on average.
+    """
+
     root: str
     key_block: int = DEFAULT_KEY_BLOCK
+    block_lines: int = 0
 
     def _p(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
@@ -165,8 +172,8 @@ def block_groups(lake: Lake, lines: DataFrame) -> tuple[int, Column]:
     busy, and wide ones so that no task gets more than ``MAX_GROUP`` order numbers, however
     unevenly they lie.
     """
-    low, high = lines.agg(F.min("order_id"), F.max("order_id")).first()
-    width = _width(lake, low, high)
+    low, high, _ = bounds = _bounds(lines)
+    width = _width(lake, *bounds)
     blocks = 1 if low is None else high // width - low // width + 1
     parts = min(width, max(-(-MIN_GROUPS // blocks), -(-width // MAX_GROUP)))
     number = F.col("order_id")
@@ -176,11 +183,19 @@ def block_groups(lake: Lake, lines: DataFrame) -> tuple[int, Column]:
 
 def fit_key_block(lake: Lake, silver: DataFrame) -> int:
     """A block width that gives the order numbers of ``silver`` a bounded number of blocks."""
-    return _width(lake, *silver.agg(F.min("order_id"), F.max("order_id")).first())
+    return _width(lake, *_bounds(silver))
+
+
+def _bounds(lines: DataFrame) -> tuple[int | None, int | None, int]:
+    """The smallest and largest order number of some lines, and how many lines have one."""
+    return tuple(lines.agg(F.min("order_id"), F.max("order_id"), F.count("order_id")).first())
 
 
-def _width(lake: Lake, low: int | None, high: int | None) -> int:
-    return lake.key_block if low is None else max(lake.key_block, -(-(high - low + 1) // MAX_BLOCKS))
+def _width(lake: Lake, low: int | None, high: int | None, lines: int) -> int:
+    if low is None:
+        return lake.key_block
+    numbers = high - low + 1
+    return max(lake.key_block, -(-numbers // MAX_BLOCKS), -(-numbers * lake.block_lines // lines))
 
 
 def write_blocks(lake: Lake, silver: DataFrame, key_block: int,

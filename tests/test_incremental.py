@@ -168,6 +168,18 @@ def test_a_repair_reads_orders_once_and_returns_the_rows_it_stored(spark, tmp_pa
     assert stored.count() == got.count()
 
 
+def test_blocks_hold_enough_lines_where_few_order_numbers_are_used(spark, tmp_path):
+    lake = lk.Lake(str(tmp_path), key_block=10, block_lines=20)
+    near = spark.range(100).withColumnRenamed("id", "order_id")
+    far = near.select((F.col("order_id") * 100).alias("order_id")).union(spark.createDataFrame([(None,)], "order_id long"))
+    assert lk.fit_key_block(lake, far.where("order_id is null")) == 10
+    assert lk.fit_key_block(lk.Lake(str(tmp_path), key_block=10), far) == 10
+    assert lk.fit_key_block(lake, near.unionByName(near)) == 10
+    width, _ = lk.block_groups(lake, far)
+    per_block = far.dropna().groupBy(F.floor(F.col("order_id") / width)).count().collect()
+    assert [r["count"] for r in per_block] == [20] * 5
+
+
 def test_catch_up_resumes_after_its_last_committed_step(spark, mini, tmp_path, monkeypatch):
     src = Sources(spark, mini)
     lake = _loaded_lake(spark, src, str(tmp_path))
